@@ -2,9 +2,7 @@
 
 Counts and sums are fixed-width hash aggregates: Spark combines them map-side, so a
 market holding a third of all rows still reaches the shuffle as one partial row per
-task. Modes and exact medians are taken from value histograms (one row per group and
-distinct value, also combined map-side), which keeps the data behind them compact
-however many vendors answer.
+task.
 """
 
 from __future__ import annotations
@@ -66,28 +64,6 @@ def unpivot_items(rows: DataFrame, keys, items: dict[str, dict[str, Column]]) ->
     return rows.select(*[col(k) for k in keys], F.inline(F.array(*structs)))
 
 
-def value_counts(long: DataFrame, group, value: str) -> DataFrame:
-    """Histogram: one row per group and distinct value (NULL included), with its ``count``."""
-    return long.groupBy(*[col(g) for g in group], col(value)).agg(F.count(F.lit(1)).alias("count"))
-
-
-def median_from_counts(counts: DataFrame, group, value: str, out: str, n_out: str) -> DataFrame:
-    """Exact median of a histogram; even counts average the middle two; NULL values ignored."""
-    return counts.groupBy(*[col(g) for g in group]).agg(
-        F.percentile(col(value), F.lit(0.5), F.col("count")).alias(out),
-        F.coalesce(F.sum(F.when(col(value).isNotNull(), F.col("count"))), F.lit(0)).cast("long").alias(n_out),
-    )
-
-
-def mode_from_counts(counts: DataFrame, group, value: str, out: str, n_out: str) -> DataFrame:
-    """Most frequent non-NULL value; ties go to the smallest value; NULL if none."""
-    best = F.min(F.when(col(value).isNotNull(), F.struct((-F.col("count")).alias("neg"), col(value).alias("v"))))
-    return counts.groupBy(*[col(g) for g in group]).agg(
-        best.getField("v").alias(out),
-        F.coalesce(F.sum(F.when(col(value).isNotNull(), F.col("count"))), F.lit(0)).cast("long").alias(n_out),
-    )
-
-
 def merge_on_keys(frames, keys) -> DataFrame:
     """Combine per-group tables that each hold one row per group and distinct columns.
 

@@ -13,24 +13,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketscore.functions.expressions import answer_flag, band_score, col, rescale, row_total
+from marketscore.functions.expressions import answer_flag, band_score, col, row_total
 from marketscore.operators.aggregates import (
     any_vendor,
     flag_counts,
-    median_from_counts,
     merge_on_keys,
     share_of_all,
     share_of_answered,
     share_strict,
-    value_counts,
 )
 from marketscore.operators.columns import SurveyLayout, survey_layout
 from marketscore.operators.flags import flag_columns
-from marketscore.operators.items import (
-    market_item_availability,
-    market_item_price_scores,
-    restock_long,
-)
+from marketscore.operators.items import item_indicators
 from marketscore.spec import (
     DEFAULT_SPEC,
     FACILITY_BANDS,
@@ -201,33 +195,17 @@ def payment_options(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC) -> DataFr
 
 def item_availability(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
     """Sum over items of the points of each item's modal availability answer."""
-    per_item = market_item_availability(survey, spec, layout)
-    return per_item.groupBy(*[col(k) for k in spec.keys]).agg(
-        F.coalesce(F.sum("points"), F.lit(0.0)).alias("availability_score")
-    )
+    return item_indicators(survey, spec, layout, prices=False, restock=False)
 
 
 def price_level(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
     """Market median prices against national medians, summed and rescaled to 0-12."""
-    layout = _layout(survey, spec, layout)
-    n = layout.n_price_items
-    per_item = market_item_price_scores(survey, spec, layout)
-    summed = per_item.groupBy(*[col(k) for k in spec.keys]).agg(
-        F.coalesce(F.sum("price_points"), F.lit(0.0)).alias("afford_price_sum")
-    )
-    return summed.withColumn(
-        "afford_price_score", rescale(F.col("afford_price_sum"), -2 * n, 2 * n, spec.price_scale)
-    )
+    return item_indicators(survey, spec, layout, availability=False, restock=False)
 
 
 def restock_resilience(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
     """Sum over stocked items of the market median of vendors' restock points."""
-    keys = list(spec.keys)
-    counts = value_counts(restock_long(survey, spec, layout), keys + ["item"], "points")
-    medians = median_from_counts(counts, keys + ["item"], "points", "median_points", "n_scored")
-    return medians.groupBy(*[col(k) for k in keys]).agg(
-        F.coalesce(F.sum("median_points"), F.lit(0.0)).alias("resil_restock_score")
-    )
+    return item_indicators(survey, spec, layout, availability=False, prices=False)
 
 
 # Column order of the wide indicator table.
@@ -254,19 +232,14 @@ INDICATOR_TABLE_TAIL: tuple[str, ...] = (
 def market_indicator_table(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC) -> DataFrame:
     """Every indicator value and score of every market in one wide row.
 
-    Four aggregates over the same scan (counts, availability, prices, restock),
-    each reading only its own columns, merged with a single shuffle of
-    market-level rows.
+    Three grouped aggregates, each reading only its own columns: the answer
+    counts per market, the item statistics per market and the national price
+    baselines. Both market-level results are already partitioned by the market
+    key, so merging them adds no shuffle.
     """
     layout = survey_layout(survey.columns, spec)
-    counts = count_indicators(survey, COUNT_INDICATORS, spec, layout)
     merged = merge_on_keys(
-        [
-            counts,
-            item_availability(survey, spec, layout),
-            price_level(survey, spec, layout),
-            restock_resilience(survey, spec, layout),
-        ],
+        [count_indicators(survey, COUNT_INDICATORS, spec, layout), item_indicators(survey, spec, layout)],
         list(spec.keys),
     )
     columns = list(INDICATOR_TABLE_COLUMNS) + list(layout.singles) + list(INDICATOR_TABLE_TAIL)

@@ -1,27 +1,28 @@
 """Item-level operators: availability modes, price medians and restock medians.
 
-Each item family is unpivoted to ``(keys, item, value)`` so one expression serves
-every item, then reduced to a value histogram before any grouping that needs all
-of a group's values. The histogram is what crosses the network, never the vendors.
+All item statistics of a market come from one grouped aggregate over the wide
+survey rows: a mode per availability column, an exact median per price column and
+per restock score. Spark's ``mode`` and ``percentile`` keep a count per distinct
+value and combine those counts map-side, so what crosses the network is at most
+one entry per distinct answer or price per market and task, never the vendor rows,
+however many of them one market holds. The market-level result is then unpivoted
+to one row per item, a table whose size is set by markets and items, not vendors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketscore.functions.expressions import (
     category_score,
     col,
     price_level_score,
+    rescale,
     restock_margin_score,
+    row_total,
 )
-from marketscore.operators.aggregates import (
-    median_from_counts,
-    mode_from_counts,
-    unpivot_items,
-    value_counts,
-)
+from marketscore.operators.aggregates import unpivot_items
 from marketscore.operators.columns import SurveyLayout, quote, survey_layout
 from marketscore.spec import AVAILABILITY_POINTS, DEFAULT_SPEC, ScoreSpec
 
@@ -30,88 +31,137 @@ def _layout(survey: DataFrame, spec: ScoreSpec, layout: SurveyLayout | None) ->
     return layout if layout is not None else survey_layout(survey.columns, spec)
 
 
-def availability_long(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
+def restock_points(stock: str, duration: str) -> Column:
+    return restock_margin_score(col(stock).cast("double"), col(duration).cast("double"))
+
+
+def item_stat_aggregates(layout: SurveyLayout, availability=True, prices=True, restock=True) -> list[Column]:
+    """Per-item aggregates, named ``<stat>__<index>`` after the item's position in its family."""
+    aggs: list[Column] = []
+    if availability:
+        for i, (_, c) in enumerate(layout.availability):
+            aggs += [F.mode(col(c), True).alias(f"modal_answer__{i}"), F.count(col(c)).alias(f"n_answers__{i}")]
+    if prices:
+        for i, (_, c) in enumerate(layout.prices):
+            price = col(c).cast("double")
+            aggs += [F.median(price).alias(f"market_median__{i}"), F.count(price).alias(f"n_prices__{i}")]
+    if restock:
+        for i, (_, stock, duration) in enumerate(layout.stocks):
+            points = restock_points(stock, duration)
+            aggs += [F.median(points).alias(f"median_points__{i}"), F.count(points).alias(f"n_scored__{i}")]
+    return aggs
+
+
+def market_item_stats(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None,
+                      availability=True, prices=True, restock=True) -> DataFrame:
+    """One row per market with the item statistics of the requested families."""
     layout = _layout(survey, spec, layout)
-    items = {item: {"answer": col(c)} for item, c in layout.availability}
-    return unpivot_items(survey, spec.keys, items)
+    aggs = item_stat_aggregates(layout, availability, prices, restock)
+    return survey.groupBy(*[col(k) for k in spec.keys]).agg(*aggs)
 
 
-def price_long(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None, keys=None) -> DataFrame:
+def national_price_medians(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
+    """One row per country and round: the median of every item's prices over all its vendors."""
     layout = _layout(survey, spec, layout)
-    items = {item: {"price": col(c).cast("double")} for item, c in layout.prices}
-    return unpivot_items(survey, keys or spec.keys, items)
+    aggs = []
+    for i, (_, c) in enumerate(layout.prices):
+        price = col(c).cast("double")
+        aggs += [F.median(price).alias(f"national_median__{i}"), F.count(price).alias(f"n_national__{i}")]
+    return survey.groupBy(*[col(k) for k in spec.national_keys]).agg(*aggs)
 
 
-def restock_long(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
+def attach_national(market: DataFrame, national: DataFrame, spec: ScoreSpec = DEFAULT_SPEC) -> DataFrame:
+    """Put each market's national baselines on its row.
+
+    The national table has one row per country and round, so its size is set by
+    the calendar, not by the number of vendors, and it is broadcast.
+    """
+    m, n = market.alias("m"), F.broadcast(national).alias("n")
+    cond = [F.col(f"m.{quote(k)}").eqNullSafe(F.col(f"n.{quote(k)}")) for k in spec.national_keys]
+    extra = [F.col(f"n.{quote(c)}") for c in national.columns if c not in spec.national_keys]
+    return m.join(n, cond, "left").select("m.*", *extra)
+
+
+def item_score_columns(layout: SurveyLayout, spec: ScoreSpec = DEFAULT_SPEC,
+                       availability=True, prices=True, restock=True) -> list[Column]:
+    """Market-level item indicators from a row of ``market_item_stats`` (plus baselines)."""
+    out: list[Column] = []
+    if availability:
+        points = [category_score(F.col(f"modal_answer__{i}"), AVAILABILITY_POINTS)
+                  for i in range(layout.n_availability_items)]
+        out.append(row_total(points, skip_nulls=True).alias("availability_score"))
+    if prices:
+        n = layout.n_price_items
+        points = [price_level_score(F.col(f"market_median__{i}"), F.col(f"national_median__{i}")) for i in range(n)]
+        total = row_total(points, skip_nulls=True)
+        out += [total.alias("afford_price_sum"), rescale(total, -2 * n, 2 * n, spec.price_scale).alias("afford_price_score")]
+    if restock:
+        medians = [F.col(f"median_points__{i}") for i in range(layout.n_stock_items)]
+        out.append(row_total(medians, skip_nulls=True).alias("resil_restock_score"))
+    return out
+
+
+def item_indicators(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None,
+                    availability=True, prices=True, restock=True) -> DataFrame:
+    """availability_score, afford_price_sum/score and resil_restock_score per market."""
     layout = _layout(survey, spec, layout)
-    items = {
-        item: {"points": restock_margin_score(col(stock).cast("double"), col(duration).cast("double"))}
-        for item, stock, duration in layout.stocks
-    }
-    return unpivot_items(survey, spec.keys, items)
+    stats = market_item_stats(survey, spec, layout, availability, prices, restock)
+    if prices:
+        stats = attach_national(stats, national_price_medians(survey, spec, layout), spec)
+    return stats.select(*[col(k) for k in spec.keys],
+                        *item_score_columns(layout, spec, availability, prices, restock))
 
 
 def market_item_availability(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
     """Modal availability answer per market and item, its answer count and its points."""
-    keys = list(spec.keys)
-    counts = value_counts(availability_long(survey, spec, layout), keys + ["item"], "answer")
-    modes = mode_from_counts(counts, keys + ["item"], "answer", "modal_answer", "n_answers")
-    return modes.withColumn("points", category_score(F.col("modal_answer"), AVAILABILITY_POINTS))
-
-
-def price_counts(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
-    """Price histogram per market and item; shared by market and national medians."""
-    keys = list(spec.keys)
-    return value_counts(price_long(survey, spec, layout), keys + ["item"], "price")
+    layout = _layout(survey, spec, layout)
+    stats = market_item_stats(survey, spec, layout, prices=False, restock=False)
+    items = {item: {"modal_answer": F.col(f"modal_answer__{i}"), "n_answers": F.col(f"n_answers__{i}")}
+             for i, (item, _) in enumerate(layout.availability)}
+    long = unpivot_items(stats, spec.keys, items)
+    return long.withColumn("points", category_score(F.col("modal_answer"), AVAILABILITY_POINTS))
 
 
-def market_median_prices(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None, counts=None) -> DataFrame:
+def market_median_prices(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
     """Exact median unit price per market and item, and the number of prices behind it."""
-    counts = counts if counts is not None else price_counts(survey, spec, layout)
-    return median_from_counts(counts, list(spec.keys) + ["item"], "price", "market_median", "n_prices")
+    layout = _layout(survey, spec, layout)
+    stats = market_item_stats(survey, spec, layout, availability=False, restock=False)
+    items = {item: {"market_median": F.col(f"market_median__{i}"), "n_prices": F.col(f"n_prices__{i}")}
+             for i, (item, _) in enumerate(layout.prices)}
+    return unpivot_items(stats, spec.keys, items)
 
 
-def national_median_prices(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None, counts=None) -> DataFrame:
+def national_median_prices(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
     """Exact median unit price per country, round and item over all vendor rows.
 
-    It is the median of the vendors' prices, not of the market medians, so it is
-    taken from the market histograms summed per national group.
+    The median of the vendors' prices, not of the market medians.
     """
-    national = list(spec.national_keys)
-    counts = counts if counts is not None else price_counts(survey, spec, layout)
-    pooled = counts.groupBy(*[col(k) for k in national], "item", "price").agg(F.sum("count").alias("count"))
-    return median_from_counts(pooled, national + ["item"], "price", "national_median", "n_prices")
+    layout = _layout(survey, spec, layout)
+    national = national_price_medians(survey, spec, layout)
+    items = {item: {"national_median": F.col(f"national_median__{i}"), "n_prices": F.col(f"n_national__{i}")}
+             for i, (item, _) in enumerate(layout.prices)}
+    return unpivot_items(national, spec.national_keys, items)
 
 
 def market_item_price_scores(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
-    """Per market and item: market median, national median and price level points.
-
-    The national table has one row per country, round and item, so its size is set
-    by the calendar and the item list, not by the number of vendors; it is broadcast.
-    """
-    national_keys = list(spec.national_keys)
-    counts = price_counts(survey, spec, layout)
-    market = market_median_prices(survey, spec, layout, counts).drop("n_prices")
-    national = national_median_prices(survey, spec, layout, counts).drop("n_prices")
-    # Null-safe keys keep both sides of the shared histogram identical, so Spark
-    # reuses its exchange instead of scanning the prices twice.
-    m, n = market.alias("m"), F.broadcast(national).alias("n")
-    cond = [F.col(f"m.{k}").eqNullSafe(F.col(f"n.{k}")) for k in national_keys + ["item"]]
-    joined = m.join(n, cond, "left")
-    return joined.select(
-        *[F.col(f"m.{quote(k)}").alias(k) for k in spec.keys],
-        F.col("m.item").alias("item"),
-        F.col("m.market_median").alias("market_median"),
-        F.col("n.national_median").alias("national_median"),
-        price_level_score(F.col("m.market_median"), F.col("n.national_median")).alias("price_points"),
-    )
+    """Per market and item: market median, national median and price level points."""
+    layout = _layout(survey, spec, layout)
+    stats = market_item_stats(survey, spec, layout, availability=False, restock=False)
+    stats = attach_national(stats, national_price_medians(survey, spec, layout), spec)
+    items = {}
+    for i, (item, _) in enumerate(layout.prices):
+        m, b = F.col(f"market_median__{i}"), F.col(f"national_median__{i}")
+        items[item] = {"market_median": m, "national_median": b, "price_points": price_level_score(m, b)}
+    return unpivot_items(stats, spec.keys, items)
 
 
 def market_item_restock_scores(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
     """Median of the vendors' stock-versus-restock points per market and stocked item."""
-    keys = list(spec.keys)
-    counts = value_counts(restock_long(survey, spec, layout), keys + ["item"], "points")
-    return median_from_counts(counts, keys + ["item"], "points", "median_points", "n_scored")
+    layout = _layout(survey, spec, layout)
+    stats = market_item_stats(survey, spec, layout, availability=False, prices=False)
+    items = {item: {"median_points": F.col(f"median_points__{i}"), "n_scored": F.col(f"n_scored__{i}")}
+             for i, (item, _, _) in enumerate(layout.stocks)}
+    return unpivot_items(stats, spec.keys, items)
 
 
 def interview_item_measures(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC) -> DataFrame:

@@ -18,11 +18,9 @@ from marketscore.operators.indicators import (
     SHARE_INDICATORS,
     SOCIAL_MAX,
     count_indicators,
-    item_availability,
     market_indicator_table,
-    price_level,
-    restock_resilience,
 )
+from marketscore.operators.items import item_indicators
 from marketscore.spec import (
     COUNTY_KEYS,
     DEFAULT_SPEC,
@@ -112,8 +110,9 @@ def _one_pillar(survey: DataFrame, name: str, spec: ScoreSpec, counts=(), items=
     frames = []
     if counts:
         frames.append(count_indicators(survey, counts, spec, layout))
-    item_jobs = {"availability": item_availability, "price": price_level, "restock": restock_resilience}
-    frames += [item_jobs[i](survey, spec, layout) for i in items]
+    if items:
+        frames.append(item_indicators(survey, spec, layout, availability="availability" in items,
+                                      prices="price" in items, restock="restock" in items))
     merged = frames[0] if len(frames) == 1 else merge_on_keys(frames, list(spec.keys))
     return merged.select(*[col(k) for k in spec.keys], pillar_columns(layout, spec)[name].alias(name))
 
