@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketscore.operators import approx, diagnostics, items, versions
 from marketscore.operators import indicators as ind
-from marketscore.operators import items
 from marketscore.operators.flags import vendor_flags
-from marketscore.plans import scoring
-from marketscore.sources.survey import read_survey
+from marketscore.plans import geometry, map_layers, reports, scoring
+from marketscore.session import read_table, table_path
+from marketscore.sources import exports, ingest
+from marketscore.sources.survey import read_survey, read_survey_columns
+from marketscore.streaming import incremental, progress
 
 
 def _survey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,3 +147,162 @@ def interview_item_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_indicator_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendor_flags(_survey(spark, data_dir))
+
+
+# Interview versions and data quality --------------------------------------------
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, data_dir, name)
+
+
+def latest_interview_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.latest_interview_versions(_survey(spark, data_dir))
+
+
+def repeated_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.repeated_submissions(_survey(spark, data_dir))
+
+
+def score_markets_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.score_markets(versions.current_versions(_survey(spark, data_dir)))
+
+
+def market_sample_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.market_sample_sizes(_survey(spark, data_dir))
+
+
+def answer_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.answer_code_audit(_survey(spark, data_dir))
+
+
+def null_score_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.null_score_diagnosis(_survey(spark, data_dir))
+
+
+def published_score_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.published_score_check(_table(spark, data_dir, "published_scores"))
+
+
+def unlocated_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.unlocated_markets(_survey(spark, data_dir), _table(spark, data_dir, "market_locations"))
+
+
+def survey_column_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.survey_column_families(spark, read_survey_columns(spark, data_dir))
+
+
+# Reports ----------------------------------------------------------------------------
+
+def country_round_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.country_round_summary(score_markets(spark, data_dir))
+
+
+def score_change_between_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.score_change_between_rounds(score_markets(spark, data_dir))
+
+
+def lowest_scoring_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.lowest_scoring_markets(score_markets(spark, data_dir))
+
+
+def approx_national_median_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_national_median_prices(_survey(spark, data_dir))
+
+
+def approx_market_median_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_market_median_prices(_survey(spark, data_dir))
+
+
+# Publication ------------------------------------------------------------------------
+
+def export_scores_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows ``exports.write_scores_csv`` publishes, in their published order."""
+    return exports.publication_table(score_markets(spark, data_dir))
+
+
+def publish_scores_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.merge_into_archive(_table(spark, data_dir, "published_scores"), score_markets(spark, data_dir))
+
+
+def ingest_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine of an export: one row per submission and broken rule."""
+    return ingest.quarantine(_survey(spark, data_dir))
+
+
+# Maps ---------------------------------------------------------------------------------
+
+def market_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return map_layers.market_points(_table(spark, data_dir, "market_locations"))
+
+
+def clean_market_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return map_layers.clean_market_labels(_table(spark, data_dir, "market_locations"))
+
+
+def overall_score_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return map_layers.overall_score_map_layer(
+        _table(spark, data_dir, "published_scores"), _table(spark, data_dir, "market_locations"))
+
+
+def pillar_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return map_layers.pillar_map_layers(
+        _table(spark, data_dir, "published_scores"), _table(spark, data_dir, "market_locations"))
+
+
+# Boundaries ---------------------------------------------------------------------------
+
+# Map settings of the published country maps.
+HOME_ISO3 = "KVR"
+MAP_PAD = 0.5
+DISPUTED_LABEL = "Disputed area"
+SHORT_NAMES = {"United Provinces of Orrin": "UPO", "Free State of Quillan": "FSQ"}
+COUNTY_MAP_BOX = geometry.Box(21.0, 3.0, 25.0, 7.0)
+
+
+def tidy_area_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geometry.tidy_area_names(_table(spark, data_dir, "boundary_features"), DISPUTED_LABEL, SHORT_NAMES)
+
+
+def disputed_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geometry.disputed_areas(_table(spark, data_dir, "boundary_features"),
+                                   _table(spark, data_dir, "boundary_vertices"))
+
+
+def layer_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geometry.layer_extent(_table(spark, data_dir, "boundary_vertices"), MAP_PAD)
+
+
+def crop_to_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geometry.crop_to_extent(_table(spark, data_dir, "boundary_vertices"), "county", COUNTY_MAP_BOX)
+
+
+def area_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geometry.area_centroids(_table(spark, data_dir, "boundary_vertices"))
+
+
+def boundary_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geometry.boundary_rings(_table(spark, data_dir, "boundary_vertices"))
+
+
+def neighbour_country_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geometry.neighbour_country_labels(
+        _table(spark, data_dir, "boundary_features"), _table(spark, data_dir, "boundary_vertices"),
+        HOME_ISO3, MAP_PAD, DISPUTED_LABEL, SHORT_NAMES)
+
+
+# Streams and incremental scoring --------------------------------------------------------
+
+def stream_interview_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = incremental.new_state_root(spark, "stream_interview_counts")
+    return progress.stream_interview_counts(spark, table_path(data_dir, "vendor_interviews"), root)
+
+
+def stream_market_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = incremental.new_state_root(spark, "stream_market_scores")
+    return incremental.stream_market_scores(spark, table_path(data_dir, "vendor_interviews"), root)
+
+
+def score_markets_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = incremental.new_state_root(spark, "score_markets_incremental")
+    batches = incremental.export_batches(spark, table_path(data_dir, "vendor_interviews"))
+    return incremental.score_batches(spark, batches, root)

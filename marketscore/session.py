@@ -21,8 +21,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> Da
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
+    """The shared folder for job state: ``spark.checkpoint.dir``, else one under the warehouse.
+
+    Both name storage every executor reaches; state is never put in a
+    machine-local temporary folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return root
+
+
+def stream_reader(spark: SparkSession, path: str, schema, files_per_batch: int = 1):
+    """A file stream over ``path``: a folder of files, or one file read from its folder.
+
+    Each micro-batch takes up to ``files_per_batch`` new files.
+    """
+    from pyarrow import fs as pafs
+
+    filesystem, local = pafs.FileSystem.from_uri(path if "://" in path else "file://" + os.path.abspath(path))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if filesystem.get_file_info(local).type == pafs.FileType.File:
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
