@@ -309,3 +309,51 @@ MARKET_ITEM_AVAILABILITY_SQL = INDICATOR_CTES + (
     f"SELECT {_KEYS}, item, modal_answer, n_answers, points FROM avail_points")
 MARKET_ITEM_RESTOCK_SCORES_SQL = INDICATOR_CTES + (
     f"SELECT {_KEYS}, item, median_points, n_scored FROM restock_items")
+
+# The same scores over the current upload of each interview only.
+_CURRENT_ROWS = """WITH current_rows AS (
+  SELECT * FROM vendor_interviews
+  QUALIFY row_number() OVER (PARTITION BY interview_uuid ORDER BY submission_time DESC, submission_id DESC) = 1
+),
+flags AS"""
+SCORE_MARKETS_DEDUPLICATED_SQL = (
+    SCORE_MARKETS_SQL.replace("FROM vendor_interviews", "FROM current_rows").replace("WITH flags AS", _CURRENT_ROWS, 1)
+)
+
+EXPORT_SCORES_CSV_SQL = SCORE_MARKETS_SQL
+
+VENDOR_INDICATOR_FLAGS_SQL = """
+SELECT submission_id, country, survey_round, state, county, location,
+  CAST(CASE WHEN accessibility_physical_curfew IS NULL OR accessibility_physical_checkpoints IS NULL
+         OR accessibility_physical_flooding IS NULL OR accessibility_physical_long_distance IS NULL
+         OR accessibility_physical_insecurity_route IS NULL OR accessibility_physical_prefer_not_answer IS NULL
+       THEN NULL WHEN greatest(accessibility_physical_curfew, accessibility_physical_checkpoints,
+         accessibility_physical_flooding, accessibility_physical_long_distance,
+         accessibility_physical_insecurity_route, accessibility_physical_prefer_not_answer) = 1 THEN 1 ELSE 0 END
+    AS INTEGER) AS physical_barrier,
+  accessibility_physical_hazardous_roads AS road_hazard,
+  CAST(accessibility_social_access = 'yes' AS INTEGER) AS social_yes,
+  CAST(CASE WHEN accessibility_safety_theft IS NULL OR accessibility_safety_violence IS NULL
+         OR accessibility_safety_harassment IS NULL OR accessibility_safety_armed_presence IS NULL THEN NULL
+       WHEN greatest(accessibility_safety_theft, accessibility_safety_violence, accessibility_safety_harassment,
+         accessibility_safety_armed_presence) = 1 THEN 1 ELSE 0 END AS INTEGER) AS safety_issue,
+  CAST(CASE WHEN affordability_financial_no_credit IS NULL OR affordability_financial_high_fees IS NULL
+         OR affordability_financial_no_bank_access IS NULL OR affordability_financial_cash_shortage IS NULL THEN NULL
+       WHEN greatest(affordability_financial_no_credit, affordability_financial_high_fees,
+         affordability_financial_no_bank_access, affordability_financial_cash_shortage) = 1 THEN 1 ELSE 0 END
+    AS INTEGER) AS financial_barrier,
+  CAST(affordability_price_volatility = 'yes' AS INTEGER) AS price_volatile,
+  CAST(CASE WHEN resilience_supply_chain_transport_cost IS NULL OR resilience_supply_chain_fuel_shortage IS NULL
+         OR resilience_supply_chain_border_closure IS NULL OR resilience_supply_chain_supplier_shortage IS NULL
+       THEN NULL WHEN greatest(resilience_supply_chain_transport_cost, resilience_supply_chain_fuel_shortage,
+         resilience_supply_chain_border_closure, resilience_supply_chain_supplier_shortage) = 1 THEN 1 ELSE 0 END
+    AS INTEGER) AS supply_difficulty,
+  accessibility_physical_hazardous_buildings AS building_hazard,
+  CAST(infrastructure_storage IN ('no_store_facility_outside', 'no_store_at_home', 'other', 'prefer_not_answer')
+    AS INTEGER) AS no_market_storage,
+  CAST(CASE WHEN modalities_which_mobile_money IS NULL OR modalities_which_bank_transfer IS NULL
+         OR modalities_which_voucher IS NULL OR modalities_which_credit IS NULL THEN NULL
+       WHEN greatest(modalities_which_mobile_money, modalities_which_bank_transfer, modalities_which_voucher,
+         modalities_which_credit) = 1 THEN 1 ELSE 0 END AS INTEGER) AS non_cash_payment
+FROM vendor_interviews
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -31,14 +32,17 @@ def _norm(v):
         if isinstance(v, (list, tuple)):
             return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     try:
         if pd.isna(v):
             return None
     except (TypeError, ValueError):
         pass
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        v = pd.Timestamp(v)
+        return v.tz_convert(None) if v.tzinfo else v
     return v
 
 
