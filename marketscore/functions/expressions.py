@@ -1,15 +1,19 @@
 """Column expressions shared by every indicator.
 
 All of them are built-in Spark expressions, so they stay inside whole-stage code
-generation. NULL handling is explicit: ``F.sum`` and ``F.greatest`` skip NULLs and
-``when(...).otherwise(0)`` turns NULL into 0, and either would silently change a
-market's score.
+generation. Each is written as Spark SQL text and turned into a Column with one
+``F.expr`` call: composing the same expression from Column objects costs one
+round trip to the JVM per node, which for the wide scoring plan (hundreds of
+CASE branches) took longer than scoring a small survey.
+
+NULL handling is explicit: ``sum`` and ``greatest`` skip NULLs and
+``CASE ... ELSE 0`` turns NULL into 0, and either would silently change a market's
+score. Inputs are column names; numbers are written as double literals (``1.5D``)
+so comparisons happen in doubles.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,95 +26,117 @@ def col(name: str) -> Column:
     return F.col(quote(name))
 
 
-def any_selected(columns) -> Column:
-    """1 when any option column is 1, 0 when none is, NULL when any is NULL."""
-    cols = [col(c) for c in columns]
+def num(value: float) -> str:
+    """A double literal."""
+    return f"{float(value)!r}D"
+
+
+def text(value: str) -> str:
+    """A string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def any_selected_sql(columns) -> str:
+    cols = [quote(c) for c in columns]
     if not cols:
         raise ValueError("any_selected needs at least one option column")
-    any_null = reduce(lambda a, b: a | b, [c.isNull() for c in cols])
-    hits = [(c == 1).cast("int") for c in cols]
-    hit = hits[0] if len(hits) == 1 else F.greatest(*hits)
-    return F.when(~any_null, hit).cast("int")
+    nulls = " OR ".join(f"{c} IS NULL" for c in cols)
+    hits = " OR ".join(f"{c} = 1" for c in cols)
+    return f"CASE WHEN {nulls} THEN CAST(NULL AS INT) WHEN {hits} THEN 1 ELSE 0 END"
+
+
+def any_selected(columns) -> Column:
+    """1 when any option column is 1, 0 when none is, NULL when any is NULL."""
+    return F.expr(any_selected_sql(columns))
 
 
 def answer_flag(column: str, codes) -> Column:
     """1 when the answer is exactly one of ``codes``, 0 for other text, NULL for NULL."""
     if isinstance(codes, str):
         codes = [codes]
-    return col(column).isin(list(codes)).cast("int")
+    return F.expr(f"CAST({quote(column)} IN ({', '.join(text(c) for c in codes)}) AS INT)")
 
 
-def rounded_percent(k: Column, n: Column) -> Column:
+def rounded_percent_sql(k: str, n: str) -> str:
     """100 * k / n rounded to one decimal, halves to even, exactly; NULL when n is 0.
 
-    Works in integer tenths, so 4.95 rounds to 5.0 and 6.25 to 6.2 without binary
-    floating point error.
+    Works in integer tenths (``q = 1000k div n``, remainder ``r``), so 4.95 rounds
+    to 5.0 and 6.25 to 6.2 without binary floating point error.
     """
-    k = k.cast("long")
-    n = n.cast("long")
-    scaled = k * F.lit(1000)
-    r = F.pmod(scaled, n)
-    q = ((scaled - r) / n).cast("long")
-    up = (F.lit(2) * r > n) | ((F.lit(2) * r == n) & (q % 2 == 1))
-    tenths = q + F.when(up, 1).otherwise(0)
-    return F.when(n > 0, tenths / F.lit(10.0))
-
-
-def band_score(p: Column, bands: Bands) -> Column:
-    """Points for a percentage; NULL stays NULL."""
-    expr = None
-    for cut, points in zip(bands.cuts, bands.points):
-        cond = (p < F.lit(cut)) if bands.direction == "below" else (p > F.lit(cut))
-        expr = F.when(cond, F.lit(float(points))) if expr is None else expr.when(cond, F.lit(float(points)))
-    return expr.when(p.isNotNull(), F.lit(float(bands.otherwise)))
-
-
-def category_score(value: Column, mapping) -> Column:
+    scaled = f"(CAST({k} AS BIGINT) * 1000)"
+    n = f"CAST({n} AS BIGINT)"
+    q, r = f"({scaled} div {n})", f"({scaled} % {n})"
+    up = f"(2 * {r} > {n} OR (2 * {r} = {n} AND {q} % 2 = 1))"
+    return f"CASE WHEN {n} > 0 THEN ({q} + CASE WHEN {up} THEN 1 ELSE 0 END) / 10.0D END"
+
+
+def rounded_percent(k: str, n: str) -> Column:
+    return F.expr(rounded_percent_sql(quote(k), quote(n)))
+
+
+def band_sql(p: str, bands: Bands) -> str:
+    """Points for a percentage held in column ``p``; NULL stays NULL."""
+    ref = quote(p)
+    op = "<" if bands.direction == "below" else ">"
+    arms = " ".join(f"WHEN {ref} {op} {num(cut)} THEN {num(points)}" for cut, points in zip(bands.cuts, bands.points))
+    return f"CASE {arms} WHEN {ref} IS NOT NULL THEN {num(bands.otherwise)} END"
+
+
+def band_score(p: str, bands: Bands) -> Column:
+    return F.expr(band_sql(p, bands))
+
+
+def category_sql(value: str, mapping) -> str:
     """Points for a category; unknown categories and NULL give NULL."""
-    expr = None
-    for code, points in mapping:
-        cond = value == F.lit(code)
-        expr = F.when(cond, F.lit(float(points))) if expr is None else expr.when(cond, F.lit(float(points)))
-    return expr
+    arms = " ".join(f"WHEN {text(code)} THEN {num(points)}" for code, points in mapping)
+    return f"CASE {quote(value)} {arms} END"
+
+
+def category_score(value: str, mapping) -> Column:
+    return F.expr(category_sql(value, mapping))
 
 
-def price_level_score(price: Column, baseline: Column) -> Column:
+def price_level_sql(price: str, baseline: str) -> str:
     """-2 to 2 points for a market price against its national baseline.
 
     Compares ``price > baseline * factor`` in doubles, as written, rather than a
     ratio, so a zero baseline is handled and edges fall the same way everywhere.
     """
-    expr = None
-    for factor, points in PRICE_FACTORS:
-        cond = price > baseline * F.lit(factor)
-        expr = F.when(cond, F.lit(points)) if expr is None else expr.when(cond, F.lit(points))
-    return expr.when(price.isNotNull() & baseline.isNotNull(), F.lit(PRICE_FLOOR_POINTS))
+    m, b = quote(price), quote(baseline)
+    arms = " ".join(f"WHEN {m} > {b} * {num(f)} THEN {num(p)}" for f, p in PRICE_FACTORS)
+    return f"CASE {arms} WHEN {m} IS NOT NULL AND {b} IS NOT NULL THEN {num(PRICE_FLOOR_POINTS)} END"
 
 
-def restock_margin_score(stock: Column, duration: Column) -> Column:
+def price_level_score(price: str, baseline: str) -> Column:
+    return F.expr(price_level_sql(price, baseline))
+
+
+def restock_margin_sql(stock: str, duration: str) -> str:
     """3 if stock outlasts restocking by more than 3 days, 2 if by more than 0, 1 if even, 0 if short."""
-    d = stock - duration
-    return (
-        F.when(d > 3, F.lit(3.0))
-        .when(d > 0, F.lit(2.0))
-        .when(d == 0, F.lit(1.0))
-        .when(d < 0, F.lit(0.0))
-    )
+    d = f"(CAST({quote(stock)} AS DOUBLE) - CAST({quote(duration)} AS DOUBLE))"
+    return f"CASE WHEN {d} > 3.0D THEN 3.0D WHEN {d} > 0.0D THEN 2.0D WHEN {d} = 0.0D THEN 1.0D WHEN {d} < 0.0D THEN 0.0D END"
+
+
+def restock_margin_score(stock: str, duration: str) -> Column:
+    return F.expr(restock_margin_sql(stock, duration))
+
+
+def row_total_sql(terms, skip_nulls: bool) -> str:
+    """Sum across a row of SQL terms: skipping NULLs (all-NULL gives 0) or strict (any NULL gives NULL)."""
+    terms = [f"coalesce({t}, 0.0D)" if skip_nulls else f"({t})" for t in terms]
+    return "(" + " + ".join(terms) + ")"
 
 
 def row_total(columns, skip_nulls: bool) -> Column:
-    """Sum across a row: skipping NULLs (all-NULL gives 0) or strict (any NULL gives NULL)."""
-    cols = [c if isinstance(c, Column) else col(c) for c in columns]
-    if skip_nulls:
-        cols = [F.coalesce(c, F.lit(0.0)) for c in cols]
-    return reduce(lambda a, b: a + b, cols)
+    """Sum across the named columns."""
+    return F.expr(row_total_sql([quote(c) for c in columns], skip_nulls))
 
 
-def rescale(x: Column, lo: float, hi: float, scale: float) -> Column:
+def rescale_sql(x: str, lo: float, hi: float, scale: float) -> str:
     """(x - lo) * scale / (hi - lo) on fixed bounds, without clamping."""
-    return (x - F.lit(float(lo))) * F.lit(float(scale)) / F.lit(float(hi - lo))
+    return f"(({x} - {num(lo)}) * {num(scale)} / {num(hi - lo)})"
 
 
-def weighted(total: Column, maximum: float, weight: float) -> Column:
+def weighted_sql(total: str, maximum: float, weight: float) -> str:
     """A pillar: its indicator total as a share of the maximum, times the weight."""
-    return total / F.lit(float(maximum)) * F.lit(float(weight))
+    return f"({total} / {num(maximum)} * {num(weight)})"

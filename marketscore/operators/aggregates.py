@@ -12,27 +12,30 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketscore.functions.expressions import col, rounded_percent
+from marketscore.functions.expressions import col, rounded_percent_sql
+from marketscore.operators.columns import quote
 
 
 def share_strict(flag: str, n_rows: str = "n_rows") -> Column:
     """Percent of all rows flagged; NULL if any row's flag is NULL (inputs from ``flag_counts``)."""
-    return F.when(F.col(f"{flag}__n") == F.col(n_rows), rounded_percent(F.col(f"{flag}__k"), F.col(n_rows)))
+    n, k, rows = quote(f"{flag}__n"), quote(f"{flag}__k"), quote(n_rows)
+    return F.expr(f"CASE WHEN {n} = {rows} THEN {rounded_percent_sql(k, rows)} END")
 
 
 def share_of_all(flag: str, n_rows: str = "n_rows") -> Column:
     """Percent of all rows flagged; a NULL flag counts as not flagged."""
-    return rounded_percent(F.col(f"{flag}__k"), F.col(n_rows))
+    return F.expr(rounded_percent_sql(quote(f"{flag}__k"), quote(n_rows)))
 
 
 def share_of_answered(flag: str) -> Column:
     """Percent of the non-NULL answers that are flagged; NULL when nobody answered."""
-    return rounded_percent(F.col(f"{flag}__k"), F.col(f"{flag}__n"))
+    return F.expr(rounded_percent_sql(quote(f"{flag}__k"), quote(f"{flag}__n")))
 
 
 def any_vendor(flag: str, n_rows: str = "n_rows") -> Column:
     """Whether any row is flagged; NULL if any flag is NULL, even beside a yes."""
-    return F.when(F.col(f"{flag}__n") == F.col(n_rows), F.col(f"{flag}__k") > 0)
+    n, k, rows = quote(f"{flag}__n"), quote(f"{flag}__k"), quote(n_rows)
+    return F.expr(f"CASE WHEN {n} = {rows} THEN {k} > 0 END")
 
 
 def flag_counts(rows: DataFrame, keys, flags) -> DataFrame:

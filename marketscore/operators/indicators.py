@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketscore.functions.expressions import answer_flag, band_score, col, row_total
+from marketscore.functions.expressions import answer_flag, band_score, band_sql, col, num, row_total_sql
 from marketscore.operators.aggregates import (
     any_vendor,
     flag_counts,
@@ -114,18 +114,18 @@ def count_indicator_columns(names, spec: ScoreSpec = DEFAULT_SPEC, layout: Surve
             ind = SHARE_INDICATORS[name]
             share = share_strict(ind.flag) if ind.policy == "strict" else share_of_all(ind.flag)
             values.append(share.alias(ind.value))
-            scores += [F.col(ind.value), band_score(F.col(ind.value), ind.bands).alias(ind.score)]
+            scores += [F.col(ind.value), band_score(ind.value, ind.bands).alias(ind.score)]
         elif name == "social_access":
             values.append(any_vendor("social_yes").alias("social__any"))
-            anyone = F.col("social__any")
-            scores.append(F.when(anyone, F.lit(0.0)).when(~anyone, F.lit(SOCIAL_MAX)).alias("social_access_score"))
+            scores.append(F.expr(f"CASE WHEN social__any THEN 0.0D WHEN NOT social__any THEN {num(SOCIAL_MAX)} END")
+                          .alias("social_access_score"))
         elif name == "supplier_diversity":
             banded = []
             for c in layout.singles:
                 values.append(share_of_answered(_single_flag(c)).alias(_single_flag(c)))
-                banded.append(band_score(F.col(_single_flag(c)), SINGLE_SUPPLIER_BANDS))
-            scores += [b.alias(c) for b, c in zip(banded, layout.singles)]
-            scores.append(row_total(banded, skip_nulls=True).alias("resil_supply_diverse_score"))
+                banded.append(band_sql(_single_flag(c), SINGLE_SUPPLIER_BANDS))
+            scores += [F.expr(b).alias(c) for b, c in zip(banded, layout.singles)]
+            scores.append(F.expr(row_total_sql(banded, skip_nulls=True)).alias("resil_supply_diverse_score"))
     return values, scores
 
 

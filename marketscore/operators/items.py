@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from marketscore.functions.expressions import (
     category_score,
+    category_sql,
     col,
     price_level_score,
-    rescale,
+    price_level_sql,
+    rescale_sql,
     restock_margin_score,
-    row_total,
+    row_total_sql,
 )
 from marketscore.operators.aggregates import unpivot_items
 from marketscore.operators.columns import SurveyLayout, quote, survey_layout
@@ -32,7 +34,7 @@ def _layout(survey: DataFrame, spec: ScoreSpec, layout: SurveyLayout | None) ->
 
 
 def restock_points(stock: str, duration: str) -> Column:
-    return restock_margin_score(col(stock).cast("double"), col(duration).cast("double"))
+    return restock_margin_score(stock, duration)
 
 
 def item_stat_aggregates(layout: SurveyLayout, availability=True, prices=True, restock=True) -> list[Column]:
@@ -87,17 +89,17 @@ def item_score_columns(layout: SurveyLayout, spec: ScoreSpec = DEFAULT_SPEC,
     """Market-level item indicators from a row of ``market_item_stats`` (plus baselines)."""
     out: list[Column] = []
     if availability:
-        points = [category_score(F.col(f"modal_answer__{i}"), AVAILABILITY_POINTS)
-                  for i in range(layout.n_availability_items)]
-        out.append(row_total(points, skip_nulls=True).alias("availability_score"))
+        points = [category_sql(f"modal_answer__{i}", AVAILABILITY_POINTS) for i in range(layout.n_availability_items)]
+        out.append(F.expr(row_total_sql(points, skip_nulls=True)).alias("availability_score"))
     if prices:
         n = layout.n_price_items
-        points = [price_level_score(F.col(f"market_median__{i}"), F.col(f"national_median__{i}")) for i in range(n)]
-        total = row_total(points, skip_nulls=True)
-        out += [total.alias("afford_price_sum"), rescale(total, -2 * n, 2 * n, spec.price_scale).alias("afford_price_score")]
+        points = [price_level_sql(f"market_median__{i}", f"national_median__{i}") for i in range(n)]
+        total = row_total_sql(points, skip_nulls=True)
+        out += [F.expr(total).alias("afford_price_sum"),
+                F.expr(rescale_sql(total, -2 * n, 2 * n, spec.price_scale)).alias("afford_price_score")]
     if restock:
-        medians = [F.col(f"median_points__{i}") for i in range(layout.n_stock_items)]
-        out.append(row_total(medians, skip_nulls=True).alias("resil_restock_score"))
+        medians = [f"median_points__{i}" for i in range(layout.n_stock_items)]
+        out.append(F.expr(row_total_sql(medians, skip_nulls=True)).alias("resil_restock_score"))
     return out
 
 
@@ -119,7 +121,7 @@ def market_item_availability(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC,
     items = {item: {"modal_answer": F.col(f"modal_answer__{i}"), "n_answers": F.col(f"n_answers__{i}")}
              for i, (item, _) in enumerate(layout.availability)}
     long = unpivot_items(stats, spec.keys, items)
-    return long.withColumn("points", category_score(F.col("modal_answer"), AVAILABILITY_POINTS))
+    return long.withColumn("points", category_score("modal_answer", AVAILABILITY_POINTS))
 
 
 def market_median_prices(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
@@ -150,8 +152,8 @@ def market_item_price_scores(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC,
     stats = attach_national(stats, national_price_medians(survey, spec, layout), spec)
     items = {}
     for i, (item, _) in enumerate(layout.prices):
-        m, b = F.col(f"market_median__{i}"), F.col(f"national_median__{i}")
-        items[item] = {"market_median": m, "national_median": b, "price_points": price_level_score(m, b)}
+        m, b = f"market_median__{i}", f"national_median__{i}"
+        items[item] = {"market_median": F.col(m), "national_median": F.col(b), "price_points": price_level_score(m, b)}
     return unpivot_items(stats, spec.keys, items)
 
 
@@ -173,10 +175,11 @@ def interview_item_measures(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC) -
     for item, c in layout.prices:
         items.setdefault(item, {})["price"] = col(c).cast("double")
     for item, stock, duration in layout.stocks:
-        s, d = col(stock).cast("double"), col(duration).cast("double")
-        items.setdefault(item, {}).update(
-            {"stock": s, "restock_duration": d, "restock_points": restock_margin_score(s, d)}
-        )
+        items.setdefault(item, {}).update({
+            "stock": col(stock).cast("double"),
+            "restock_duration": col(duration).cast("double"),
+            "restock_points": restock_margin_score(stock, duration),
+        })
     ordered = {item: items[item] for item in layout.items()}
     for measures in ordered.values():
         measures.setdefault("available", F.lit(None).cast("string"))

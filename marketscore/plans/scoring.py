@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from marketscore.functions.expressions import col, row_total, weighted
-from marketscore.operators.columns import SurveyLayout, survey_layout
+from pyspark.sql import functions as F
+
+from marketscore.functions.expressions import col, row_total, row_total_sql, weighted_sql
+from marketscore.operators.columns import SurveyLayout, quote, survey_layout
 from marketscore.operators.aggregates import merge_on_keys
 from marketscore.operators.indicators import (
     SHARE_INDICATORS,
@@ -72,21 +74,22 @@ def pillar_columns(layout: SurveyLayout, spec: ScoreSpec = DEFAULT_SPEC) -> dict
     """Weighted pillars from indicator scores; any NULL indicator makes its pillar NULL."""
     m = pillar_maxima(layout, spec)
     w = spec.weights
+
+    def pillar(names, name):
+        total = row_total_sql([quote(c) for c in names], skip_nulls=False)
+        return F.expr(weighted_sql(total, m[name], w[name]))
+
     return {
-        "mfs_accessibility_pillar_score": weighted(
-            row_total(["physical_access_score", "physical_roads_access_score",
-                       "social_access_score", "safety_access_score"], skip_nulls=False),
-            m["accessibility"], w["accessibility"]),
-        "mfs_availability_pillar_score": weighted(col("availability_score"), m["availability"], w["availability"]),
-        "mfs_affordability_pillar_score": weighted(
-            row_total(["afford_price_score", "afford_finance_score", "afford_price_vol_score"], skip_nulls=False),
-            m["affordability"], w["affordability"]),
-        "mfs_resilience_pillar_score": weighted(
-            row_total(["resil_restock_score", "resil_supply_diverse_score", "resil_supply_score"], skip_nulls=False),
-            m["resilience"], w["resilience"]),
-        "mfs_infrastructure_pillar_score": weighted(
-            row_total(["infra_facilities_score", "infra_storage_score", "infra_payment_score"], skip_nulls=False),
-            m["infrastructure"], w["infrastructure"]),
+        "mfs_accessibility_pillar_score": pillar(
+            ["physical_access_score", "physical_roads_access_score", "social_access_score", "safety_access_score"],
+            "accessibility"),
+        "mfs_availability_pillar_score": pillar(["availability_score"], "availability"),
+        "mfs_affordability_pillar_score": pillar(
+            ["afford_price_score", "afford_finance_score", "afford_price_vol_score"], "affordability"),
+        "mfs_resilience_pillar_score": pillar(
+            ["resil_restock_score", "resil_supply_diverse_score", "resil_supply_score"], "resilience"),
+        "mfs_infrastructure_pillar_score": pillar(
+            ["infra_facilities_score", "infra_storage_score", "infra_payment_score"], "infrastructure"),
     }
 
 

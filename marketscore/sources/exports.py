@@ -34,7 +34,8 @@ def write_scores_csv(scores: DataFrame, path: str, keys=SCORE_KEYS) -> None:
     """Overwrite ``path`` with headed CSV part files in key order; NA marks missing values.
 
     Spark writes doubles in their shortest round-trip form, so the file reads back
-    to the same numbers. A global sort range-partitions the rows, so each part file
+    to the same numbers; white space around names is kept, because keys compare
+    as exact text. A global sort range-partitions the rows, so each part file
     holds a contiguous key range and the parts in name order are the table in order.
     """
     (
@@ -44,6 +45,8 @@ def write_scores_csv(scores: DataFrame, path: str, keys=SCORE_KEYS) -> None:
         .option("nullValue", MISSING)
         .option("emptyValue", "")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -55,6 +58,8 @@ def read_scores_csv(spark: SparkSession, path: str, keys=SCORE_KEYS) -> DataFram
         .option("header", True)
         .option("nullValue", MISSING)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -12,7 +12,8 @@ from marketscore.spec import PAYMENT_BANDS, ROAD_BANDS
     (1, 2000, 0.0), (3, 2000, 0.2), (1, 8, 12.5), (1, 3, 33.3), (2, 3, 66.7),
 ])
 def test_rounded_percent_is_exact_half_even(spark, k, n, expected):
-    got = spark.range(1).select(rounded_percent(F.lit(k), F.lit(n)).alias("p")).first()["p"]
+    df = spark.createDataFrame([(k, n)], "k long, n long")
+    got = df.select(rounded_percent("k", "n").alias("p")).first()["p"]
     assert got == expected
 
 
@@ -20,25 +21,28 @@ def test_rounded_percent_matches_decimal_rounding_exhaustively(spark):
     from decimal import ROUND_HALF_EVEN, Decimal
 
     pairs = spark.range(1, 121).withColumnRenamed("id", "n").crossJoin(spark.range(0, 121).withColumnRenamed("id", "k"))
-    rows = pairs.where(F.col("k") <= F.col("n")).select("k", "n", rounded_percent(F.col("k"), F.col("n")).alias("p"))
+    rows = pairs.where(F.col("k") <= F.col("n")).select("k", "n", rounded_percent("k", "n").alias("p"))
     for r in rows.collect():
         exact = (Decimal(100 * r["k"]) / Decimal(r["n"])).quantize(Decimal("0.1"), rounding=ROUND_HALF_EVEN)
         assert Decimal(str(r["p"])) == exact, (r["k"], r["n"])
 
 
 def test_zero_denominator_is_null(spark):
-    assert spark.range(1).select(rounded_percent(F.lit(0), F.lit(0)).alias("p")).first()["p"] is None
+    df = spark.createDataFrame([(0, 0)], "k long, n long")
+    assert df.select(rounded_percent("k", "n").alias("p")).first()["p"] is None
 
 
 @pytest.mark.parametrize("p,points", [(4.9, 4.0), (5.0, 3.0), (9.9, 3.0), (10.0, 2.0), (49.9, 1.0), (50.0, 0.0), (None, None)])
 def test_lower_closed_bands(spark, p, points):
-    got = spark.range(1).select(band_score(F.lit(p).cast("double"), ROAD_BANDS).alias("s")).first()["s"]
+    df = spark.createDataFrame([(p,)], "p double")
+    got = df.select(band_score("p", ROAD_BANDS).alias("s")).first()["s"]
     assert got == points
 
 
 @pytest.mark.parametrize("p,points", [(75.0, 2.0), (75.1, 3.0), (25.0, 0.0), (25.1, 1.0), (None, None)])
 def test_upper_closed_bands(spark, p, points):
-    got = spark.range(1).select(band_score(F.lit(p).cast("double"), PAYMENT_BANDS).alias("s")).first()["s"]
+    df = spark.createDataFrame([(p,)], "p double")
+    got = df.select(band_score("p", PAYMENT_BANDS).alias("s")).first()["s"]
     assert got == points
 
 
@@ -58,5 +62,6 @@ def test_answer_flag_is_case_sensitive(spark):
     (90.0, 100.0, 1.0), (50.0, 100.0, 2.0), (50.01, 100.0, 1.5), (0.0, 0.0, 2.0), (None, 100.0, None),
 ])
 def test_price_level_points(spark, m, b, points):
-    row = spark.range(1).select(price_level_score(F.lit(m).cast("double"), F.lit(b).cast("double")).alias("s")).first()
+    df = spark.createDataFrame([(m, b)], "m double, b double")
+    row = df.select(price_level_score("m", "b").alias("s")).first()
     assert row["s"] == points
