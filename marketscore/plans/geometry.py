@@ -17,6 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 POINT = "struct<x:double,y:double>"
+# Areas at or below this many square degrees count as no area: clipping a shape
+# that only touches the box's edge leaves a degenerate ring with rounding dust.
+AREA_TOLERANCE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -240,7 +243,7 @@ def crop_to_extent(vertices: DataFrame, layer: str, box: Box) -> DataFrame:
         F.min("p.x").alias("xmin"), F.min("p.y").alias("ymin"), F.max("p.x").alias("xmax"), F.max("p.y").alias("ymax")
     )
     return (
-        measured.where(F.col("area") > 0)
+        measured.where(F.col("area") > AREA_TOLERANCE)
         .join(bounds, "feature_id")
         .select("feature_id", "area", "xmin", "ymin", "xmax", "ymax")
     )
@@ -288,7 +291,7 @@ def neighbour_country_labels(features: DataFrame, vertices: DataFrame, home_iso3
         .join(F.broadcast(extent), "_extent")
     )
     box = Box(F.col("_xmin"), F.col("_ymin"), F.col("_xmax"), F.col("_ymax"))
-    measured = feature_measures(crop_rings(rings, box)).where(F.col("area") > 0)
+    measured = feature_measures(crop_rings(rings, box)).where(F.col("area") > AREA_TOLERANCE)
     named = tidy_area_names(features, default_label, aliases)
     home_label = named.where(F.col("iso3") == home_iso3).select(F.max("map_lab")).scalar()
     return (
