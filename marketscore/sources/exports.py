@@ -51,6 +51,25 @@ def write_scores_csv(scores: DataFrame, path: str, keys=SCORE_KEYS) -> None:
     )
 
 
+def write_score_table(scores: DataFrame, path: str) -> None:
+    """Store scores as Parquet partitioned by country and round, replacing only the rounds present.
+
+    Dynamic partition overwrite leaves every other round's files untouched, so
+    scoring one month again replaces that month and nothing else.
+    """
+    (
+        scores.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("country", "survey_round")
+        .parquet(path)
+    )
+
+
+def read_score_table(spark: SparkSession, path: str, keys=SCORE_KEYS) -> DataFrame:
+    """A score table written by ``write_score_table``, columns in publication order."""
+    return spark.read.schema(score_schema(keys)).parquet(path).select(*keys, *SCORE_COLUMNS)
+
+
 def read_scores_csv(spark: SparkSession, path: str, keys=SCORE_KEYS) -> DataFrame:
     """Read a score CSV written by ``write_scores_csv`` (or by hand) with NA as missing."""
     return (

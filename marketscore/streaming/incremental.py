@@ -6,9 +6,12 @@ is handled by rescoring exactly the rounds it touches:
 1. the batch's rows are stored under ``received/``, partitioned by country, round
    and batch id; writing a batch again replaces only its own partitions;
 2. every touched round is scored over all rows received for it so far;
-3. those rounds' partitions of ``scores/`` are replaced (dynamic partition
-   overwrite), so markets that vanished from a round vanish from the table;
-4. the batch id is appended to ``batches/``, the log a restart consults.
+3. the rescored rows are written once to ``updates/batch_id=<id>``, the change
+   feed of that batch (every market of a touched round, so every market whose
+   score changed is in it);
+4. those rounds' partitions of ``scores/`` are replaced from the feed (dynamic
+   partition overwrite), so markets that vanished from a round vanish too;
+5. the batch id is appended to ``batches/``, the log a restart consults.
 
 Each step is idempotent, so a batch that is run twice, or rerun after a stop,
 leaves the same tables. Late rows for an old round simply rescore that round.
@@ -26,7 +29,7 @@ from pyspark.sql import types as T
 
 from marketscore.plans.scoring import score_markets
 from marketscore.session import checkpoint_root, stream_reader
-from marketscore.sources.exports import SCORE_KEYS, score_schema
+from marketscore.sources.exports import SCORE_KEYS, score_schema, write_score_table
 from marketscore.sources.survey import survey_schema
 from marketscore.spec import DEFAULT_SPEC, SCORE_COLUMNS, ScoreSpec
 
@@ -60,6 +63,19 @@ class IncrementalScores:
     def log_path(self) -> str:
         return f"{self.root}/batches"
 
+    @property
+    def updates_path(self) -> str:
+        return f"{self.root}/updates"
+
+    def updates(self, batch_id: int | None = None) -> DataFrame:
+        """Rows emitted by one batch (or by all), with the batch id."""
+        schema = T.StructType(list(score_schema().fields) + [T.StructField("batch_id", T.LongType())])
+        try:
+            feed = self.spark.read.schema(schema).parquet(self.updates_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        return feed if batch_id is None else feed.where(F.col("batch_id") == batch_id)
+
     def _received_schema(self) -> T.StructType:
         return T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
 
@@ -91,9 +107,10 @@ class IncrementalScores:
         ])
         received = self.spark.read.schema(self._received_schema()).parquet(self.received_path).where(wanted)
         rescored = score_markets(received.drop("batch_id"), self.spec)
-        (rescored.select(*SCORE_KEYS, *SCORE_COLUMNS)
+        (rescored.select(*SCORE_KEYS, *SCORE_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("country", "survey_round").parquet(self.scores_path))
+         .partitionBy("batch_id").parquet(self.updates_path))
+        write_score_table(self.updates(batch_id).drop("batch_id"), self.scores_path)
         self._log(batch_id)
 
     def _log(self, batch_id: int) -> None:

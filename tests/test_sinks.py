@@ -83,3 +83,51 @@ def test_quarantine_reasons(spark):
     got = sorted((r["submission_id"], r["reason"]) for r in quarantine(df).collect())
     assert got == [(2, "missing_key"), (3, "bad_option"), (4, "negative_number"), (5, "bad_round"),
                    (6, "negative_number")]
+
+
+def test_score_table_replaces_only_rounds_written(spark, data_root, scratch_dir):
+    from marketscore.sources.exports import read_score_table, write_score_table
+
+    scores = jobs.score_markets(spark, os.path.join(data_root, "sf0.001"))
+    path = os.path.join(scratch_dir, "scores")
+    write_score_table(scores, path)
+    one_round = scores.where(F.col("survey_round") == "2024-05").withColumn("mfs_score", F.lit(-1.0))
+    write_score_table(one_round, path)
+    back = read_score_table(spark, path)
+    assert back.count() == scores.count()
+    changed = back.where(F.col("mfs_score") == -1.0)
+    assert changed.count() == one_round.count()
+    assert changed.where(F.col("survey_round") != "2024-05").count() == 0
+
+
+def test_current_version_upsert(spark, data_root, scratch_dir):
+    from marketscore.operators.versions import latest_interview_versions, upsert_current_versions
+
+    survey = read_survey(spark, os.path.join(data_root, "odd"))
+    root = os.path.join(scratch_dir, "current")
+    early = survey.where(F.col("survey_round") < "2025-01")
+    late = survey.where(F.col("survey_round") >= "2025-01")
+    upsert_current_versions(spark, root, late)
+    upsert_current_versions(spark, root, early)
+    first = spark.read.parquet(latest_version(spark, root)).toPandas()
+    upsert_current_versions(spark, root, early)  # rerun with the same input
+    second = spark.read.parquet(latest_version(spark, root)).toPandas()
+    assert_same_rows(first, second)
+    assert_same_rows(second, latest_interview_versions(survey).toPandas())
+
+
+def test_points_quarantine_and_layer_rejection(spark, data_root):
+    from marketscore.plans.geometry import validated_vertices
+    from marketscore.plans.map_layers import split_market_points
+
+    locations = spark.read.parquet(os.path.join(data_root, "odd", "market_locations.parquet"))
+    points, held = split_market_points(locations)
+    assert points.count() + held.count() == locations.count()
+    assert held.where(F.col("x").isNotNull() & F.col("y").isNotNull()).count() == 0
+    assert held.where(F.col("location").isNull()).count() == 0
+    vertices = spark.read.parquet(os.path.join(data_root, "odd", "boundary_vertices.parquet"))
+    # Made-up damage for the test: drop one vertex from the middle of one county ring.
+    victim = vertices.where((F.col("layer") == "county")).agg(F.min("feature_id")).first()[0]
+    damaged = vertices.where(~((F.col("feature_id") == victim) & (F.col("ring_id") == 0) & (F.col("seq") == 1)))
+    kept = {r["layer"] for r in validated_vertices(damaged).select("layer").distinct().collect()}
+    assert kept == {"country", "state"}
