@@ -2,8 +2,6 @@
 
 import os
 
-import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
