@@ -21,6 +21,22 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def select_family(df, keys, contains=(), ends_with=(), exclude=()):
+    """The key columns and the columns matching a name pattern, in schema order.
+
+    A column matches when it contains one of ``contains`` or ends with one of
+    ``ends_with``, and contains none of ``exclude``; tests are exact and
+    case-sensitive.
+    """
+    names = [
+        c for c in df.columns
+        if c not in keys
+        and (any(p in c for p in contains) or any(c.endswith(p) for p in ends_with))
+        and not any(x in c for x in exclude)
+    ]
+    return df.select(*[quote(c) for c in list(keys) + names])
+
+
 def option_columns(columns, family: OptionFamily, spec: ScoreSpec = DEFAULT_SPEC) -> list[str]:
     """Option columns of a select-many family, in schema order."""
     marker = family.prefix + spec.separator

@@ -251,13 +251,27 @@ def crop_to_extent(vertices: DataFrame, layer: str, box: Box) -> DataFrame:
 
 def disputed_areas(features: DataFrame, vertices: DataFrame) -> DataFrame:
     """Country-layer areas flagged as disputed, with their planar area."""
-    disputed = features.where((F.col("layer") == "country") & (F.col("disp_area") == "YES"))
+    disputed = filter_areas(features, disputed_only=True)
     areas = feature_measures(assemble_rings(vertices.where(F.col("layer") == "country")))
     return disputed.join(areas.select("feature_id", "area"), "feature_id", "left").select(
         "feature_id", "adm0_name", "map_lab", "iso3", "area"
     )
 
 
+def filter_areas(features: DataFrame, disputed_only: bool = False, exclude_iso3: str | None = None) -> DataFrame:
+    """Country-layer areas: only the disputed ones, or all but one country.
+
+    A NULL ``disp_area`` is not disputed, and a NULL test drops the row, as a
+    filter does.
+    """
+    areas = features.where(F.col("layer") == "country")
+    if disputed_only:
+        areas = areas.where(F.col("disp_area") == "YES")
+    if exclude_iso3 is not None:
+        areas = areas.where(F.col("iso3") != exclude_iso3)
+    return areas
+
+
 def tidy_area_names(features: DataFrame, default_label: str, aliases: dict[str, str]) -> DataFrame:
     """Country-layer features with a filled map label and a short location label."""
     country = features.where(F.col("layer") == "country")

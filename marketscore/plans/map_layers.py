@@ -66,6 +66,22 @@ def score_label(label: Column, value: Column) -> Column:
     return F.concat(F.coalesce(label, F.lit("NA")), F.lit("\n"), F.coalesce(format_score(value), F.lit("NA")))
 
 
+# Label column of the overall score and of each pillar.
+LABEL_COLUMNS = {
+    "lab_mfs": "mfs_score",
+    "lab_access": "mfs_accessibility_pillar_score",
+    "lab_avail": "mfs_availability_pillar_score",
+    "lab_afford": "mfs_affordability_pillar_score",
+    "lab_resil": "mfs_resilience_pillar_score",
+    "lab_infra": "mfs_infrastructure_pillar_score",
+}
+
+
+def score_labels(located: DataFrame) -> DataFrame:
+    """Adds the six label texts (name, newline, score) to a located score table."""
+    return located.withColumns({lab: score_label(F.col("label"), F.col(c)) for lab, c in LABEL_COLUMNS.items()})
+
+
 def scale_columns(value: Column, maximum: float) -> list[Column]:
     """Position on a 0-to-maximum diverging scale, the out-of-range flag and the outline colour."""
     inside = (value >= 0) & (value <= F.lit(float(maximum)))

@@ -7,7 +7,10 @@ score. Column order follows the collection tool's export.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketscore.session import read_table
@@ -98,3 +101,41 @@ def read_survey(spark: SparkSession, data_dir: str, schema: T.StructType | None
 def read_survey_columns(spark: SparkSession, data_dir: str) -> list[str]:
     """Column names as stored in the table itself (reads the footer only)."""
     return read_table(spark, data_dir, "vendor_interviews").columns
+
+
+def normalise_header(name: str) -> str:
+    """Header as a legal identifier: any other character becomes '.', as spreadsheet
+    tools rewrite ``question/option`` to ``question.option``; a leading digit gets an 'X'."""
+    cleaned = re.sub(r"[^0-9A-Za-z_.]", ".", name)
+    return "X" + cleaned if cleaned[:1].isdigit() else cleaned
+
+
+def read_survey_csv(spark: SparkSession, path: str, spec=None) -> DataFrame:
+    """A headed CSV export of the survey, header names normalised.
+
+    Only the empty field is missing; the text ``NA`` is an answer. Values are read
+    as text and the numeric families cast by name pattern: option columns to int,
+    prices, stock and restock days to double.
+    """
+    from marketscore.operators.columns import price_columns, stock_columns
+    from marketscore.spec import DEFAULT_SPEC
+
+    spec = spec or DEFAULT_SPEC
+    raw = (spark.read.option("header", True).option("nullValue", "").option("emptyValue", "")
+           .option("escape", '"').option("inferSchema", False).csv(path))
+    renamed = raw.toDF(*[normalise_header(c) for c in raw.columns])
+    families = [spec.physical, spec.safety, spec.financial, spec.supply_chain, spec.payment]
+    options = {c for c in renamed.columns for f in families if c.startswith(f.prefix + spec.separator)}
+    numbers = {c for _, c in price_columns(renamed.columns, spec)}
+    numbers |= {c for _, s, d in stock_columns(renamed.columns, spec) for c in (s, d)}
+    return renamed.select(*[
+        F.col(f"`{c}`").cast("int").alias(c) if c in options
+        else F.col(f"`{c}`").cast("double").alias(c) if c in numbers
+        else F.col(f"`{c}`")
+        for c in renamed.columns
+    ])
+
+
+def rename_keys(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Map a country's administrative columns onto the market key names."""
+    return df.withColumnsRenamed(mapping)

@@ -129,3 +129,25 @@ def test_points_quarantine_and_layer_rejection(spark, data_root):
     damaged = vertices.where(~((F.col("feature_id") == victim) & (F.col("ring_id") == 0) & (F.col("seq") == 1)))
     kept = {r["layer"] for r in validated_vertices(damaged).select("layer").distinct().collect()}
     assert kept == {"country", "state"}
+
+
+def test_survey_csv_reader_normalises_headers(spark, scratch_dir):
+    from marketscore.operators.columns import survey_layout
+    from marketscore.sources.survey import read_survey_csv
+    from marketscore.spec import DEFAULT_SPEC
+    import dataclasses
+
+    path = os.path.join(scratch_dir, "survey.csv")
+    # Made-up export for the test, with slash-separated option headers and an 'NA' answer.
+    with open(path, "w") as f:
+        f.write("state,county,location,accessibility_physical/curfew,rice_price_unit_ssp,accessibility_social_access\n")
+        f.write("s,c,m,1,12.5,NA\n")
+        f.write("s,c,,0,,yes\n")
+    df = read_survey_csv(spark, path, dataclasses.replace(DEFAULT_SPEC, separator="."))
+    assert df.columns[3] == "accessibility_physical.curfew"
+    rows = df.collect()
+    assert rows[0]["accessibility_social_access"] == "NA" and rows[1]["location"] is None
+    assert rows[0]["rice_price_unit_ssp"] == 12.5 and rows[1]["rice_price_unit_ssp"] is None
+    assert dict(df.dtypes)["accessibility_physical.curfew"] == "int"
+    spec = dataclasses.replace(DEFAULT_SPEC, separator=".")
+    assert survey_layout(df.columns, spec, strict=False).physical == ("accessibility_physical.curfew",)
