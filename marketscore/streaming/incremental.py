@@ -1,20 +1,23 @@
-"""Keeping market scores current as interview uploads arrive.
+"""Keeping per-round tables current as interview uploads arrive.
 
-Scores of one country and round depend only on that round's rows, so a new batch
-is handled by rescoring exactly the rounds it touches:
+Scores (and collection counts) of one country and round depend only on that
+round's rows, so a new batch is handled by recomputing exactly the rounds it
+touches:
 
 1. the batch's rows are stored under ``received/``, partitioned by country, round
    and batch id; writing a batch again replaces only its own partitions;
-2. every touched round is scored over all rows received for it so far;
-3. the rescored rows are written once to ``updates/batch_id=<id>``, the change
+2. every touched round is recomputed over all rows received for it so far;
+3. the recomputed rows are written once to ``updates/batch_id=<id>``, the change
    feed of that batch (every market of a touched round, so every market whose
-   score changed is in it);
+   values changed is in it);
 4. those rounds' partitions of ``scores/`` are replaced from the feed (dynamic
    partition overwrite), so markets that vanished from a round vanish too;
 5. the batch id is appended to ``batches/``, the log a restart consults.
 
 Each step is idempotent, so a batch that is run twice, or rerun after a stop,
-leaves the same tables. Late rows for an old round simply rescore that round.
+leaves the same tables. Late rows for an old round simply recompute that round.
+The state is the received rows themselves, read per round, so nothing grows in
+memory with the stream's length.
 """
 
 from __future__ import annotations
@@ -29,9 +32,9 @@ from pyspark.sql import types as T
 
 from marketscore.plans.scoring import score_markets
 from marketscore.session import checkpoint_root, stream_reader
-from marketscore.sources.exports import SCORE_KEYS, score_schema, write_score_table
+from marketscore.sources.exports import score_schema, write_score_table
 from marketscore.sources.survey import survey_schema
-from marketscore.spec import DEFAULT_SPEC, SCORE_COLUMNS, ScoreSpec
+from marketscore.spec import DEFAULT_SPEC, ScoreSpec
 
 ROUND_KEYS = ["country", "survey_round"]
 
@@ -41,14 +44,19 @@ def new_state_root(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}"
 
 
-class IncrementalScores:
-    """The received rows, the score table and the batch log of one incremental scorer."""
+class IncrementalRounds:
+    """The received rows, a per-round result table and the batch log of one incremental job.
 
-    def __init__(self, spark: SparkSession, root: str, spec: ScoreSpec = DEFAULT_SPEC,
+    ``job`` maps the received rows of some rounds to their result rows, which
+    carry ``country`` and ``survey_round``; ``result_schema`` describes them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, job, result_schema: T.StructType,
                  schema: T.StructType | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.spec = spec
+        self.job = job
+        self.result_schema = result_schema
         self.schema = schema or survey_schema()
 
     @property
@@ -69,7 +77,7 @@ class IncrementalScores:
 
     def updates(self, batch_id: int | None = None) -> DataFrame:
         """Rows emitted by one batch (or by all), with the batch id."""
-        schema = T.StructType(list(score_schema().fields) + [T.StructField("batch_id", T.LongType())])
+        schema = T.StructType(list(self.result_schema.fields) + [T.StructField("batch_id", T.LongType())])
         try:
             feed = self.spark.read.schema(schema).parquet(self.updates_path)
         except AnalysisException:
@@ -106,8 +114,9 @@ class IncrementalScores:
             (F.col("country") == r["country"]) & (F.col("survey_round") == r["survey_round"]) for r in touched
         ])
         received = self.spark.read.schema(self._received_schema()).parquet(self.received_path).where(wanted)
-        rescored = score_markets(received.drop("batch_id"), self.spec)
-        (rescored.select(*SCORE_KEYS, *SCORE_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        result = self.job(received.drop("batch_id"))
+        names = [f.name for f in self.result_schema.fields]
+        (result.select(*names).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.updates_path))
         write_score_table(self.updates(batch_id).drop("batch_id"), self.scores_path)
@@ -117,12 +126,22 @@ class IncrementalScores:
         self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self.log_path)
 
     def scores(self) -> DataFrame:
-        """The current score table, columns in publication order."""
+        """The current result table, columns in declared order."""
+        names = [f.name for f in self.result_schema.fields]
         try:
-            table = self.spark.read.schema(score_schema()).parquet(self.scores_path)
+            table = self.spark.read.schema(self.result_schema).parquet(self.scores_path)
         except AnalysisException:
-            table = self.spark.createDataFrame([], score_schema())
-        return table.select(*SCORE_KEYS, *SCORE_COLUMNS)
+            table = self.spark.createDataFrame([], self.result_schema)
+        return table.select(*names)
+
+
+class IncrementalScores(IncrementalRounds):
+    """Incremental market scores: the result of each touched round is ``score_markets`` over it."""
+
+    def __init__(self, spark: SparkSession, root: str, spec: ScoreSpec = DEFAULT_SPEC,
+                 schema: T.StructType | None = None):
+        super().__init__(spark, root, lambda rows: score_markets(rows, spec), score_schema(), schema)
+        self.spec = spec
 
 
 def score_batches(spark: SparkSession, batches, root: str, spec: ScoreSpec = DEFAULT_SPEC) -> DataFrame:
@@ -139,15 +158,14 @@ def export_batches(spark: SparkSession, path: str) -> list[tuple[int, DataFrame]
     return [(i, spark.read.schema(survey_schema()).parquet(f)) for i, f in enumerate(files)]
 
 
-def stream_market_scores(spark: SparkSession, source_path: str, root: str, spec: ScoreSpec = DEFAULT_SPEC,
-                         files_per_batch: int = 1) -> DataFrame:
-    """Run the interview stream to its end through the incremental scorer and return the scores.
+def run_stream(spark: SparkSession, source_path: str, state: IncrementalRounds, files_per_batch: int = 1) -> DataFrame:
+    """Drain the interview stream through an incremental per-round job and return its table.
 
-    Progress is checkpointed under ``root/checkpoint``; a restart resumes after the
-    last committed micro-batch, and a micro-batch replayed after a failure is
-    skipped or rewritten identically by the scorer.
+    Progress is checkpointed under ``<root>/checkpoint``; a restart resumes after
+    the last committed micro-batch, and a micro-batch replayed after a failure is
+    skipped or rewritten identically.
     """
-    state = IncrementalScores(spark, root, spec)
+    root = state.root
     stream = stream_reader(spark, source_path, survey_schema(), files_per_batch)
     query = (
         stream.writeStream.foreachBatch(lambda df, batch_id: state.process(df, batch_id))
@@ -157,3 +175,9 @@ def stream_market_scores(spark: SparkSession, source_path: str, root: str, spec:
     )
     query.awaitTermination()
     return state.scores()
+
+
+def stream_market_scores(spark: SparkSession, source_path: str, root: str, spec: ScoreSpec = DEFAULT_SPEC,
+                         files_per_batch: int = 1) -> DataFrame:
+    """Market scores maintained from the interview stream; equal to ``score_markets`` once drained."""
+    return run_stream(spark, source_path, IncrementalScores(spark, root, spec), files_per_batch)

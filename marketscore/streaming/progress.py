@@ -1,69 +1,50 @@
 """Data collection progress from the stream of interview uploads.
 
-Two stateful streaming aggregations run over the same source: one drops repeated
-uploads by ``submission_id`` and counts uploads per market with the latest upload
-time, the other keeps one row per market and interview and counts interviews. No
-watermark is set, because a late upload must still count; the deduplication state
-therefore grows with the number of uploads, which the state store keeps on disk.
-Both write their whole market-level result each micro-batch (one row per market),
-so a replayed micro-batch rewrites the same table.
+Per market and round: distinct uploads, distinct interviews and the latest upload
+time. Late uploads must count whatever their delay, so no watermark can retire
+deduplication state; instead of keeping every upload id in a state store, the
+stream runs through the per-round incremental job (``streaming.incremental``):
+each micro-batch stores its rows and recounts only the rounds it touches, exactly,
+from the stored rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marketscore.session import stream_reader
-from marketscore.sources.survey import survey_schema
+from marketscore.functions.expressions import col
 from marketscore.spec import MARKET_KEYS
-
-
-def _overwrite(path: str):
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(path)
-    return write
-
-
-def _run(stream: DataFrame, path: str, checkpoint: str) -> None:
-    query = (
-        stream.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite(path))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+from marketscore.streaming.incremental import IncrementalRounds, run_stream
+
+
+def collection_counts(rows: DataFrame, keys=MARKET_KEYS) -> DataFrame:
+    """Distinct uploads and interviews and the latest upload time per market.
+
+    Built bottom-up from hash aggregates: copies of an upload collapse per
+    (market, interview, upload), then per (market, interview), then per market.
+    """
+    keys = [col(k) for k in keys]
+    per_upload = rows.groupBy(*keys, "interview_uuid", "submission_id").agg(
+        F.max("submission_time").alias("last"))
+    per_interview = per_upload.groupBy(*keys, "interview_uuid").agg(
+        F.count(F.lit(1)).alias("n_ids"), F.max("last").alias("last"))
+    return per_interview.groupBy(*keys).agg(
+        F.sum("n_ids").cast("long").alias("n_submissions"),
+        F.count(F.lit(1)).alias("n_interviews"),
+        F.max("last").alias("last_submission_time"),
     )
-    query.awaitTermination()
 
 
-def stream_interview_counts(spark: SparkSession, source_path: str, root: str, keys=MARKET_KEYS,
-                            files_per_batch: int = 1) -> DataFrame:
-    """Uploads, interviews and latest upload time per market once the stream is drained."""
-    keys = list(keys)
+COUNTS_SCHEMA = T.StructType(
+    [T.StructField(k, T.StringType()) for k in MARKET_KEYS]
+    + [T.StructField("n_submissions", T.LongType()), T.StructField("n_interviews", T.LongType()),
+       T.StructField("last_submission_time", T.TimestampType())]
+)
 
-    def source() -> DataFrame:
-        return stream_reader(spark, source_path, survey_schema(), files_per_batch)
 
-    uploads = (
-        source().select(*keys, "submission_id", "submission_time")
-        .dropDuplicates(["submission_id"])
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n_submissions"), F.max("submission_time").alias("last_submission_time"))
-    )
-    interviews = (
-        source().select(*keys, "interview_uuid")
-        .dropDuplicates(keys + ["interview_uuid"])
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n_interviews"))
-    )
-    _run(uploads, f"{root}/uploads", f"{root}/checkpoint-uploads")
-    _run(interviews, f"{root}/interviews", f"{root}/checkpoint-interviews")
-    u = spark.read.parquet(f"{root}/uploads").alias("u")
-    i = spark.read.parquet(f"{root}/interviews").alias("i")
-    cond = [F.col(f"u.{k}").eqNullSafe(F.col(f"i.{k}")) for k in keys]
-    return u.join(i, cond, "inner").select(
-        *[F.col(f"u.{k}").alias(k) for k in keys],
-        F.col("u.n_submissions").alias("n_submissions"),
-        F.col("i.n_interviews").alias("n_interviews"),
-        F.col("u.last_submission_time").alias("last_submission_time"),
-    )
+def stream_interview_counts(spark: SparkSession, source_path: str, root: str, files_per_batch: int = 1) -> DataFrame:
+    """Uploads, interviews and latest upload time per market once the stream is drained."""
+    state = IncrementalRounds(spark, root, collection_counts, COUNTS_SCHEMA)
+    return run_stream(spark, source_path, state, files_per_batch)
