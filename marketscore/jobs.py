@@ -119,6 +119,10 @@ def score_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_counties(_survey(spark, data_dir))
 
 
+def vendor_type_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.score_vendor_types(_survey(spark, data_dir))
+
+
 # Item-level tables ------------------------------------------------------------
 
 def national_median_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,6 +179,10 @@ def answer_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.answer_code_audit(_survey(spark, data_dir))
 
 
+def enumerator_answer_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.enumerator_answer_patterns(_survey(spark, data_dir))
+
+
 def null_score_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.null_score_diagnosis(_survey(spark, data_dir))
 

@@ -70,6 +70,38 @@ def answer_code_audit(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC) -> Data
     )
 
 
+NON_ANSWERS = ("dont_know", "prefer_not_answer")
+
+
+def enumerator_answer_patterns(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per enumerator, country and round: how often select-one answers were "don't know" or refused.
+
+    An interviewer whose share stands far above colleagues' in the same round is a
+    lead for review. Answers are unpivoted per row and counted map-side, so an
+    enumerator with a large share of all interviews is still combined per task.
+    """
+    layout = survey_layout(survey.columns, spec)
+    questions = [spec.social_column, spec.volatility_column, *layout.singles, spec.storage_column,
+                 *[c for _, c in layout.availability]]
+    answers = F.array(*[col(q).cast("string") for q in questions])
+    per_row = survey.select(
+        "enumerator_code", "country", "survey_round",
+        F.size(F.filter(answers, lambda a: a.isNotNull())).alias("answered"),
+        F.size(F.filter(answers, lambda a: a == F.lit(NON_ANSWERS[0]))).alias("dont_know"),
+        F.size(F.filter(answers, lambda a: a == F.lit(NON_ANSWERS[1]))).alias("refused"),
+    )
+    counts = per_row.groupBy("enumerator_code", "country", "survey_round").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("answered").cast("long").alias("n_answers"),
+        F.sum("dont_know").cast("long").alias("n_dont_know"),
+        F.sum("refused").cast("long").alias("n_prefer_not_answer"),
+    )
+    return counts.withColumn(
+        "non_answer_share",
+        F.expr("CASE WHEN n_answers > 0 THEN (n_dont_know + n_prefer_not_answer) / n_answers END"),
+    )
+
+
 # Indicators that lose their value, and with it the market's total, on one missing answer.
 STRICT_INDICATORS: dict[str, str] = {
     "physical_access_score": "physical_barrier",

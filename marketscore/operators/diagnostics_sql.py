@@ -119,3 +119,25 @@ SELECT country, survey_round, state, county, location,
   n_null_answer_rows
 FROM g WHERE n_null_answer_rows > 0
 """
+
+ENUMERATOR_ANSWER_PATTERNS_SQL = """
+WITH answers AS (
+  SELECT enumerator_code, country, survey_round, submission_id, value FROM vendor_interviews
+  UNPIVOT INCLUDE NULLS (value FOR q IN (
+    accessibility_social_access, affordability_price_volatility, food_supplier_local_single,
+    food_supplier_imported_single, nfi_supplier_single, infrastructure_storage,
+    sorghum_available, maize_grain_available, rice_available, wheat_flour_available, beans_available,
+    cooking_oil_available, brown_sugar_available, sugar_available, salt_available, soap_available,
+    jerrycan_available, charcoal_available, firewood_available))
+),
+counts AS (
+  SELECT enumerator_code, country, survey_round, count(value) AS n_answers,
+         count(*) FILTER (WHERE value = 'dont_know') AS n_dont_know,
+         count(*) FILTER (WHERE value = 'prefer_not_answer') AS n_prefer_not_answer
+  FROM answers GROUP BY ALL
+),
+rows AS (SELECT enumerator_code, country, survey_round, count(*) AS n_rows FROM vendor_interviews GROUP BY ALL)
+SELECT r.enumerator_code, r.country, r.survey_round, r.n_rows, c.n_answers, c.n_dont_know, c.n_prefer_not_answer,
+       CASE WHEN c.n_answers > 0 THEN (c.n_dont_know + c.n_prefer_not_answer) / c.n_answers END AS non_answer_share
+FROM rows r JOIN counts c USING (enumerator_code, country, survey_round)
+"""

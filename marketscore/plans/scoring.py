@@ -157,3 +157,13 @@ def score_markets_attainable(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC)
 def score_counties(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC) -> DataFrame:
     """Scores with the county as the unit of analysis; price baselines stay national."""
     return score_markets(survey, spec.with_keys(COUNTY_KEYS))
+
+
+def score_vendor_types(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC) -> DataFrame:
+    """Scores per market and vendor type, to compare what wholesalers and retailers report.
+
+    Every indicator and pillar is computed as for markets with the vendor type
+    added to the unit; price baselines stay national, so a vendor type's prices
+    are judged against the same medians as the market's.
+    """
+    return score_markets(survey, spec.with_keys(tuple(spec.keys) + ("vendor_type",)))

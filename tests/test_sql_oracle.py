@@ -51,6 +51,7 @@ CASES = {
     "market_sample_sizes": (D.MARKET_SAMPLE_SIZES_SQL, SURVEY),
     "latest_interview_versions": (D.LATEST_INTERVIEW_VERSIONS_SQL, SURVEY),
     "answer_code_audit": (D.ANSWER_CODE_AUDIT_SQL, SURVEY),
+    "enumerator_answer_patterns": (D.ENUMERATOR_ANSWER_PATTERNS_SQL, SURVEY),
     "published_score_check": (D.PUBLISHED_SCORE_CHECK_SQL, ["published_scores"]),
     "unlocated_markets": (D.UNLOCATED_MARKETS_SQL, SURVEY + ["market_locations"]),
     "null_score_diagnosis": (D.NULL_SCORE_DIAGNOSIS_SQL, SURVEY),

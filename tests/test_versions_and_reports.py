@@ -114,3 +114,14 @@ def test_county_with_one_market_scores_as_that_market(spark, odd):
     for c in ["mfs_score", "mfs_resilience_pillar_score"]:
         a, b = merged[c].to_numpy(dtype=float), merged[c + "_c"].to_numpy(dtype=float)
         assert np.allclose(a, b, equal_nan=True)
+
+
+def test_market_with_one_vendor_type_scores_as_that_market(spark, odd):
+    by_type = jobs.vendor_type_scores(spark, odd).toPandas()
+    markets = jobs.score_markets(spark, odd).toPandas()
+    keys = ["country", "survey_round", "state", "county", "location"]
+    single = by_type.groupby(keys, dropna=False).filter(lambda g: len(g) == 1)
+    merged = single.merge(markets, on=keys, suffixes=("", "_m"))
+    assert len(merged) > 0
+    for c in ["mfs_score", "mfs_availability_pillar_score", "mfs_affordability_pillar_score"]:
+        assert np.allclose(merged[c].to_numpy(dtype=float), merged[c + "_m"].to_numpy(dtype=float), equal_nan=True)
