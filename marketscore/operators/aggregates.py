@@ -67,6 +67,23 @@ def unpivot_items(rows: DataFrame, keys, items: dict[str, dict[str, Column]]) ->
     return rows.select(*[col(k) for k in keys], F.inline(F.array(*structs)))
 
 
+def value_counts(long: DataFrame, group, value: str) -> DataFrame:
+    """Histogram: one row per group and distinct value (NULL included), with its ``count``.
+
+    Shuffled by group and value, so the values of one large group spread over many
+    tasks instead of meeting in one.
+    """
+    return long.groupBy(*[col(g) for g in group], col(value)).agg(F.count(F.lit(1)).alias("count"))
+
+
+def median_from_counts(counts: DataFrame, group, value: str, out: str, n_out: str) -> DataFrame:
+    """Exact median of a histogram (middle two averaged for even counts), NULL values ignored."""
+    return counts.groupBy(*[col(g) for g in group]).agg(
+        F.percentile(col(value), F.lit(0.5), F.col("count")).alias(out),
+        F.coalesce(F.sum(F.when(col(value).isNotNull(), F.col("count"))), F.lit(0)).cast("long").alias(n_out),
+    )
+
+
 def merge_on_keys(frames, keys) -> DataFrame:
     """Combine per-group tables that each hold one row per group and distinct columns.
 

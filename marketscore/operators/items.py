@@ -1,12 +1,16 @@
 """Item-level operators: availability modes, price medians and restock medians.
 
-All item statistics of a market come from one grouped aggregate over the wide
-survey rows: a mode per availability column, an exact median per price column and
-per restock score. Spark's ``mode`` and ``percentile`` keep a count per distinct
-value and combine those counts map-side, so what crosses the network is at most
-one entry per distinct answer or price per market and task, never the vendor rows,
-however many of them one market holds. The market-level result is then unpivoted
-to one row per item, a table whose size is set by markets and items, not vendors.
+Answers and restock points have a handful of possible values, so their modes and
+medians come from one grouped aggregate over the wide survey rows: Spark's
+``mode`` and ``percentile`` keep a count per distinct value, combined map-side,
+and a market's buffers stay a few entries long however many vendors it has.
+
+Prices are nearly continuous, and one market may hold a third of all rows, so
+their exact medians are taken from a price histogram instead: rows are unpivoted
+to ``(market, item, price)``, counted per distinct price (shuffled by market, item
+*and* price, which spreads a large market over many tasks), and each market's and
+each country-round's median is read from its distinct prices with a weighted
+``percentile``. Market and national medians share that one histogram exchange.
 """
 
 from __future__ import annotations
@@ -19,12 +23,11 @@ from marketscore.functions.expressions import (
     category_sql,
     col,
     price_level_score,
-    price_level_sql,
     rescale_sql,
     restock_margin_score,
     row_total_sql,
 )
-from marketscore.operators.aggregates import unpivot_items
+from marketscore.operators.aggregates import median_from_counts, merge_on_keys, unpivot_items, value_counts
 from marketscore.operators.columns import SurveyLayout, quote, survey_layout
 from marketscore.spec import AVAILABILITY_POINTS, DEFAULT_SPEC, ScoreSpec
 
@@ -37,16 +40,12 @@ def restock_points(stock: str, duration: str) -> Column:
     return restock_margin_score(stock, duration)
 
 
-def item_stat_aggregates(layout: SurveyLayout, availability=True, prices=True, restock=True) -> list[Column]:
+def item_stat_aggregates(layout: SurveyLayout, availability=True, restock=True) -> list[Column]:
     """Per-item aggregates, named ``<stat>__<index>`` after the item's position in its family."""
     aggs: list[Column] = []
     if availability:
         for i, (_, c) in enumerate(layout.availability):
             aggs += [F.mode(col(c), True).alias(f"modal_answer__{i}"), F.count(col(c)).alias(f"n_answers__{i}")]
-    if prices:
-        for i, (_, c) in enumerate(layout.prices):
-            price = col(c).cast("double")
-            aggs += [F.median(price).alias(f"market_median__{i}"), F.count(price).alias(f"n_prices__{i}")]
     if restock:
         for i, (_, stock, duration) in enumerate(layout.stocks):
             points = restock_points(stock, duration)
@@ -55,48 +54,83 @@ def item_stat_aggregates(layout: SurveyLayout, availability=True, prices=True, r
 
 
 def market_item_stats(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None,
-                      availability=True, prices=True, restock=True) -> DataFrame:
-    """One row per market with the item statistics of the requested families."""
+                      availability=True, restock=True) -> DataFrame:
+    """One row per market with modal answers and restock medians of its items."""
     layout = _layout(survey, spec, layout)
-    aggs = item_stat_aggregates(layout, availability, prices, restock)
+    aggs = item_stat_aggregates(layout, availability, restock)
     return survey.groupBy(*[col(k) for k in spec.keys]).agg(*aggs)
 
 
-def national_price_medians(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
-    """One row per country and round: the median of every item's prices over all its vendors."""
+def price_long(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
+    """One row per vendor row and price item: ``(market keys, item, price)``, NULL prices kept.
+
+    ``DataFrame.unpivot`` plans an Expand, which stays inside generated code.
+    """
     layout = _layout(survey, spec, layout)
-    aggs = []
-    for i, (_, c) in enumerate(layout.prices):
-        price = col(c).cast("double")
-        aggs += [F.median(price).alias(f"national_median__{i}"), F.count(price).alias(f"n_national__{i}")]
-    return survey.groupBy(*[col(k) for k in spec.national_keys]).agg(*aggs)
+    keys = list(spec.keys)
+    clash = {item for item, _ in layout.prices} & set(keys)
+    if clash:
+        raise ValueError(f"price items named like key columns: {sorted(clash)}")
+    by_item = survey.select(*[col(k) for k in keys], *[col(c).cast("double").alias(item) for item, c in layout.prices])
+    return by_item.unpivot(keys, [item for item, _ in layout.prices], "item", "price")
+
+
+def price_counts(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
+    """Price histogram per market and item."""
+    return value_counts(price_long(survey, spec, layout), list(spec.keys) + ["item"], "price")
+
+
+def market_price_medians(counts: DataFrame, spec: ScoreSpec = DEFAULT_SPEC) -> DataFrame:
+    """Exact median price and price count per market and item, from the histogram."""
+    return median_from_counts(counts, list(spec.keys) + ["item"], "price", "market_median", "n_prices")
+
+
+def national_price_medians(counts: DataFrame, spec: ScoreSpec = DEFAULT_SPEC) -> DataFrame:
+    """Exact median of all vendors' prices per country, round and item (not a median of medians)."""
+    national = list(spec.national_keys)
+    pooled = counts.groupBy(*[col(k) for k in national], "item", "price").agg(F.sum("count").alias("count"))
+    return median_from_counts(pooled, national + ["item"], "price", "national_median", "n_prices")
 
 
 def attach_national(market: DataFrame, national: DataFrame, spec: ScoreSpec = DEFAULT_SPEC) -> DataFrame:
-    """Put each market's national baselines on its row.
+    """Each market item's national baseline beside its market median.
 
-    The national table has one row per country and round, so its size is set by
-    the calendar, not by the number of vendors, and it is broadcast.
+    The national table has one row per country, round and item, so its size is
+    set by the calendar and the item list, not by the number of vendors, and it is
+    broadcast. Null-safe keys keep both sides of the shared histogram identical,
+    so Spark reuses its exchange instead of scanning the prices twice.
     """
     m, n = market.alias("m"), F.broadcast(national).alias("n")
-    cond = [F.col(f"m.{quote(k)}").eqNullSafe(F.col(f"n.{quote(k)}")) for k in spec.national_keys]
-    extra = [F.col(f"n.{quote(c)}") for c in national.columns if c not in spec.national_keys]
-    return m.join(n, cond, "left").select("m.*", *extra)
+    cond = [F.col(f"m.{quote(k)}").eqNullSafe(F.col(f"n.{quote(k)}")) for k in list(spec.national_keys) + ["item"]]
+    return m.join(n, cond, "left").select(
+        *[F.col(f"m.{quote(k)}").alias(k) for k in spec.keys], F.col("m.item").alias("item"),
+        F.col("m.market_median").alias("market_median"), F.col("n.national_median").alias("national_median"),
+    )
+
+
+def market_item_price_points(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
+    """Per market and item: market median, national median and price level points."""
+    counts = price_counts(survey, spec, layout)
+    joined = attach_national(market_price_medians(counts, spec), national_price_medians(counts, spec), spec)
+    return joined.withColumn("price_points", price_level_score("market_median", "national_median"))
+
+
+def price_level_scores(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
+    """afford_price_sum (non-NULL points, 0 if none) and its 0-12 rescaling per market."""
+    layout = _layout(survey, spec, layout)
+    n = layout.n_price_items
+    summed = market_item_price_points(survey, spec, layout).groupBy(*[col(k) for k in spec.keys]).agg(
+        F.coalesce(F.sum("price_points"), F.lit(0.0)).alias("afford_price_sum"))
+    return summed.withColumn(
+        "afford_price_score", F.expr(rescale_sql("afford_price_sum", -2 * n, 2 * n, spec.price_scale)))
 
 
-def item_score_columns(layout: SurveyLayout, spec: ScoreSpec = DEFAULT_SPEC,
-                       availability=True, prices=True, restock=True) -> list[Column]:
-    """Market-level item indicators from a row of ``market_item_stats`` (plus baselines)."""
+def item_score_columns(layout: SurveyLayout, availability=True, restock=True) -> list[Column]:
+    """Availability and restock indicators from a row of ``market_item_stats``."""
     out: list[Column] = []
     if availability:
         points = [category_sql(f"modal_answer__{i}", AVAILABILITY_POINTS) for i in range(layout.n_availability_items)]
         out.append(F.expr(row_total_sql(points, skip_nulls=True)).alias("availability_score"))
-    if prices:
-        n = layout.n_price_items
-        points = [price_level_sql(f"market_median__{i}", f"national_median__{i}") for i in range(n)]
-        total = row_total_sql(points, skip_nulls=True)
-        out += [F.expr(total).alias("afford_price_sum"),
-                F.expr(rescale_sql(total, -2 * n, 2 * n, spec.price_scale)).alias("afford_price_score")]
     if restock:
         medians = [f"median_points__{i}" for i in range(layout.n_stock_items)]
         out.append(F.expr(row_total_sql(medians, skip_nulls=True)).alias("resil_restock_score"))
@@ -107,17 +141,20 @@ def item_indicators(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=No
                     availability=True, prices=True, restock=True) -> DataFrame:
     """availability_score, afford_price_sum/score and resil_restock_score per market."""
     layout = _layout(survey, spec, layout)
-    stats = market_item_stats(survey, spec, layout, availability, prices, restock)
+    keys = [col(k) for k in spec.keys]
+    frames = []
+    if availability or restock:
+        stats = market_item_stats(survey, spec, layout, availability=availability, restock=restock)
+        frames.append(stats.select(*keys, *item_score_columns(layout, availability, restock)))
     if prices:
-        stats = attach_national(stats, national_price_medians(survey, spec, layout), spec)
-    return stats.select(*[col(k) for k in spec.keys],
-                        *item_score_columns(layout, spec, availability, prices, restock))
+        frames.append(price_level_scores(survey, spec, layout))
+    return frames[0] if len(frames) == 1 else merge_on_keys(frames, list(spec.keys))
 
 
 def market_item_availability(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
     """Modal availability answer per market and item, its answer count and its points."""
     layout = _layout(survey, spec, layout)
-    stats = market_item_stats(survey, spec, layout, prices=False, restock=False)
+    stats = market_item_stats(survey, spec, layout, restock=False)
     items = {item: {"modal_answer": F.col(f"modal_answer__{i}"), "n_answers": F.col(f"n_answers__{i}")}
              for i, (item, _) in enumerate(layout.availability)}
     long = unpivot_items(stats, spec.keys, items)
@@ -126,41 +163,23 @@ def market_item_availability(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC,
 
 def market_median_prices(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
     """Exact median unit price per market and item, and the number of prices behind it."""
-    layout = _layout(survey, spec, layout)
-    stats = market_item_stats(survey, spec, layout, availability=False, restock=False)
-    items = {item: {"market_median": F.col(f"market_median__{i}"), "n_prices": F.col(f"n_prices__{i}")}
-             for i, (item, _) in enumerate(layout.prices)}
-    return unpivot_items(stats, spec.keys, items)
+    return market_price_medians(price_counts(survey, spec, layout), spec)
 
 
 def national_median_prices(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
-    """Exact median unit price per country, round and item over all vendor rows.
-
-    The median of the vendors' prices, not of the market medians.
-    """
-    layout = _layout(survey, spec, layout)
-    national = national_price_medians(survey, spec, layout)
-    items = {item: {"national_median": F.col(f"national_median__{i}"), "n_prices": F.col(f"n_national__{i}")}
-             for i, (item, _) in enumerate(layout.prices)}
-    return unpivot_items(national, spec.national_keys, items)
+    """Exact median unit price per country, round and item over all vendor rows."""
+    return national_price_medians(price_counts(survey, spec, layout), spec)
 
 
 def market_item_price_scores(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
     """Per market and item: market median, national median and price level points."""
-    layout = _layout(survey, spec, layout)
-    stats = market_item_stats(survey, spec, layout, availability=False, restock=False)
-    stats = attach_national(stats, national_price_medians(survey, spec, layout), spec)
-    items = {}
-    for i, (item, _) in enumerate(layout.prices):
-        m, b = f"market_median__{i}", f"national_median__{i}"
-        items[item] = {"market_median": F.col(m), "national_median": F.col(b), "price_points": price_level_score(m, b)}
-    return unpivot_items(stats, spec.keys, items)
+    return market_item_price_points(survey, spec, layout)
 
 
 def market_item_restock_scores(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
     """Median of the vendors' stock-versus-restock points per market and stocked item."""
     layout = _layout(survey, spec, layout)
-    stats = market_item_stats(survey, spec, layout, availability=False, prices=False)
+    stats = market_item_stats(survey, spec, layout, availability=False)
     items = {item: {"median_points": F.col(f"median_points__{i}"), "n_scored": F.col(f"n_scored__{i}")}
              for i, (item, _, _) in enumerate(layout.stocks)}
     return unpivot_items(stats, spec.keys, items)
