@@ -5,12 +5,14 @@ medians come from one grouped aggregate over the wide survey rows: Spark's
 ``mode`` and ``percentile`` keep a count per distinct value, combined map-side,
 and a market's buffers stay a few entries long however many vendors it has.
 
-Prices are nearly continuous, and one market may hold a third of all rows, so
-their exact medians are taken from a price histogram instead: rows are unpivoted
-to ``(market, item, price)``, counted per distinct price (shuffled by market, item
-*and* price, which spreads a large market over many tasks), and each market's and
-each country-round's median is read from its distinct prices with a weighted
-``percentile``. Market and national medians share that one histogram exchange.
+Prices are nearly continuous, and one market may hold a third of all rows. A
+market's exact median normally comes from one ``percentile`` buffer per market
+(fast, and bounded by the market's size); markets above ``spec.hot_market_rows``
+are split off and take theirs from a price histogram instead: rows unpivoted to
+``(market, item, price)``, counted per distinct price (shuffled by market, item
+*and* price, which spreads a large market over many tasks), then a weighted
+``percentile`` over the distinct prices. National medians, whose groups are a
+whole country and round, always use the histogram.
 """
 
 from __future__ import annotations
@@ -75,21 +77,52 @@ def price_long(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -
     return by_item.unpivot(keys, [item for item, _ in layout.prices], "item", "price")
 
 
-def price_counts(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
-    """Price histogram per market and item."""
-    return value_counts(price_long(survey, spec, layout), list(spec.keys) + ["item"], "price")
+def price_counts(long: DataFrame, group) -> DataFrame:
+    """Price histogram: one row per group, item and distinct price, with its count."""
+    return value_counts(long, list(group) + ["item"], "price")
 
 
-def market_price_medians(counts: DataFrame, spec: ScoreSpec = DEFAULT_SPEC) -> DataFrame:
-    """Exact median price and price count per market and item, from the histogram."""
-    return median_from_counts(counts, list(spec.keys) + ["item"], "price", "market_median", "n_prices")
+def _null_safe(keys, left: str, right: str):
+    return [F.col(f"{left}.{quote(k)}").eqNullSafe(F.col(f"{right}.{quote(k)}")) for k in keys]
 
 
-def national_price_medians(counts: DataFrame, spec: ScoreSpec = DEFAULT_SPEC) -> DataFrame:
+def hot_markets(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC) -> DataFrame:
+    """Markets with more than ``spec.hot_market_rows`` rows.
+
+    There are at most (total rows / hot_market_rows) of them, which bounds the
+    table's size; it is broadcast to split the survey.
+    """
+    keys = [col(k) for k in spec.keys]
+    sizes = survey.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    return sizes.where(F.col("_rows") > F.lit(spec.hot_market_rows)).select(*[col(k) for k in spec.keys])
+
+
+def market_price_medians(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
+    """Exact median price and price count per market and item, hot markets split off."""
+    layout = _layout(survey, spec, layout)
+    keys = list(spec.keys)
+    hot = F.broadcast(hot_markets(survey, spec)).alias("h")
+    cold_rows = survey.alias("s").join(hot, _null_safe(keys, "s", "h"), "left_anti")
+    hot_rows = survey.alias("s").join(hot, _null_safe(keys, "s", "h"), "left_semi")
+    aggs = []
+    for i, (_, c) in enumerate(layout.prices):
+        price = col(c).cast("double")
+        aggs += [F.median(price).alias(f"market_median__{i}"), F.count(price).alias(f"n_prices__{i}")]
+    wide = cold_rows.groupBy(*[col(k) for k in keys]).agg(*aggs)
+    items = {item: {"market_median": F.col(f"market_median__{i}"), "n_prices": F.col(f"n_prices__{i}")}
+             for i, (item, _) in enumerate(layout.prices)}
+    cold = unpivot_items(wide, keys, items)
+    split = median_from_counts(price_counts(price_long(hot_rows, spec, layout), keys), keys + ["item"],
+                               "price", "market_median", "n_prices")
+    return cold.unionByName(split)
+
+
+def national_price_medians(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
     """Exact median of all vendors' prices per country, round and item (not a median of medians)."""
     national = list(spec.national_keys)
-    pooled = counts.groupBy(*[col(k) for k in national], "item", "price").agg(F.sum("count").alias("count"))
-    return median_from_counts(pooled, national + ["item"], "price", "national_median", "n_prices")
+    counts = value_counts(price_long(survey, spec, layout).select(*national, "item", "price"),
+                          national + ["item"], "price")
+    return median_from_counts(counts, national + ["item"], "price", "national_median", "n_prices")
 
 
 def attach_national(market: DataFrame, national: DataFrame, spec: ScoreSpec = DEFAULT_SPEC) -> DataFrame:
@@ -97,8 +130,7 @@ def attach_national(market: DataFrame, national: DataFrame, spec: ScoreSpec = DE
 
     The national table has one row per country, round and item, so its size is
     set by the calendar and the item list, not by the number of vendors, and it is
-    broadcast. Null-safe keys keep both sides of the shared histogram identical,
-    so Spark reuses its exchange instead of scanning the prices twice.
+    broadcast.
     """
     m, n = market.alias("m"), F.broadcast(national).alias("n")
     cond = [F.col(f"m.{quote(k)}").eqNullSafe(F.col(f"n.{quote(k)}")) for k in list(spec.national_keys) + ["item"]]
@@ -110,8 +142,8 @@ def attach_national(market: DataFrame, national: DataFrame, spec: ScoreSpec = DE
 
 def market_item_price_points(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
     """Per market and item: market median, national median and price level points."""
-    counts = price_counts(survey, spec, layout)
-    joined = attach_national(market_price_medians(counts, spec), national_price_medians(counts, spec), spec)
+    joined = attach_national(market_price_medians(survey, spec, layout),
+                             national_price_medians(survey, spec, layout), spec)
     return joined.withColumn("price_points", price_level_score("market_median", "national_median"))
 
 
@@ -163,12 +195,12 @@ def market_item_availability(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC,
 
 def market_median_prices(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
     """Exact median unit price per market and item, and the number of prices behind it."""
-    return market_price_medians(price_counts(survey, spec, layout), spec)
+    return market_price_medians(survey, spec, layout)
 
 
 def national_median_prices(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
     """Exact median unit price per country, round and item over all vendor rows."""
-    return national_price_medians(price_counts(survey, spec, layout), spec)
+    return national_price_medians(survey, spec, layout)
 
 
 def market_item_price_scores(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
