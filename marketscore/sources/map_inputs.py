@@ -1,4 +1,4 @@
-"""Readers of the reference tables behind the maps: market points and boundary layers."""
+"""Readers of the map inputs: the market coordinate list and boundary layers."""
 
 from __future__ import annotations
 
