@@ -13,7 +13,7 @@ from marketscore.operators import approx, diagnostics, items, versions
 from marketscore.operators import indicators as ind
 from marketscore.operators.flags import vendor_flags
 from marketscore.plans import geometry, map_layers, reports, scoring
-from marketscore.session import read_table, table_path
+from marketscore.session import read_table, stage_table, table_path
 from marketscore.sources import exports, ingest
 from marketscore.sources.survey import read_survey, read_survey_columns
 from marketscore.streaming import incremental, progress
@@ -168,7 +168,13 @@ def repeated_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_markets_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.score_markets(versions.current_versions(_survey(spark, data_dir)))
+    """Scores over the latest upload of each interview.
+
+    The deduplicated rows are staged once as a table: every scoring branch then
+    reads its columns from it instead of repeating the shuffle by interview id.
+    """
+    current = stage_table(spark, versions.current_versions(_survey(spark, data_dir)), "current_interviews")
+    return scoring.score_markets(current)
 
 
 def market_sample_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

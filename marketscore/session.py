@@ -32,6 +32,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage where several later branches would each recompute an
+    expensive shuffle; the Parquet copy still lets each branch read only its
+    columns. Each call writes a new folder.
+    """
+    import uuid
+
+    path = f"{checkpoint_root(spark).rstrip('/')}/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def stream_reader(spark: SparkSession, path: str, schema, files_per_batch: int = 1):
     """A file stream over ``path``: a folder of files, or one file read from its folder.
 
