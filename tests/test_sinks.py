@@ -151,3 +151,19 @@ def test_survey_csv_reader_normalises_headers(spark, scratch_dir):
     assert dict(df.dtypes)["accessibility_physical.curfew"] == "int"
     spec = dataclasses.replace(DEFAULT_SPEC, separator=".")
     assert survey_layout(df.columns, spec, strict=False).physical == ("accessibility_physical.curfew",)
+
+
+def test_map_input_readers(spark, data_root, scratch_dir):
+    from marketscore.sources.map_inputs import read_boundaries, read_locations_csv
+
+    path = os.path.join(scratch_dir, "locations.csv")
+    # Made-up coordinate list for the test; one point lacks coordinates.
+    with open(path, "w") as f:
+        f.write("country,state,county,location,label,x,y\n")
+        f.write("X,s,c,Kol Town,Kol,30.5,7.25\n")
+        f.write('X,s,c,"Sana\'a, Old",Sana,NA,NA\n')
+    rows = read_locations_csv(spark, path).collect()
+    assert rows[0]["x"] == 30.5 and rows[1]["location"] == "Sana'a, Old" and rows[1]["x"] is None
+    features, vertices = read_boundaries(spark, os.path.join(data_root, "sf0.001"), "state")
+    assert {r["layer"] for r in features.select("layer").distinct().collect()} == {"state"}
+    assert {r["layer"] for r in vertices.select("layer").distinct().collect()} == {"state"}
