@@ -154,6 +154,17 @@ def invalid_layers(vertices: DataFrame) -> DataFrame:
     return rings.where(~F.col("closed") | ~F.col("seq_ok")).select("layer").distinct()
 
 
+def check_boundaries(vertices: DataFrame) -> DataFrame:
+    """Return ``vertices`` unchanged, or raise naming the layers with open or gapped rings.
+
+    The list checked on the driver holds at most one row per layer.
+    """
+    bad = sorted(r["layer"] for r in invalid_layers(vertices).collect())
+    if bad:
+        raise InvalidBoundaryError(f"boundary layers with open rings or sequence gaps: {bad}")
+    return vertices
+
+
 def validated_vertices(vertices: DataFrame) -> DataFrame:
     """The vertices of the layers whose every ring is closed and gap-free; other layers are rejected."""
     return vertices.join(invalid_layers(vertices), "layer", "left_anti")

@@ -100,3 +100,13 @@ def test_crop_matches_grid_estimate(spark, data_root):
         elif fid in got:
             assert got[fid] == pytest.approx(estimate, abs=0.05)
     assert pd.Series(got).ge(0).all()
+
+
+def test_check_boundaries_raises_on_gaps(spark):
+    from marketscore.plans.geometry import InvalidBoundaryError, check_boundaries
+
+    good = spark.createDataFrame(ring("state", 1, 0, False, SQUARE), SCHEMA)
+    assert check_boundaries(good) is good
+    gapped = spark.createDataFrame([r for r in ring("county", 2, 0, False, SQUARE) if r[4] != 1], SCHEMA)
+    with pytest.raises(InvalidBoundaryError, match="county"):
+        check_boundaries(good.unionByName(gapped))
