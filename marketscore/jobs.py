@@ -1,8 +1,11 @@
 """Runnable jobs: each takes a Spark session and a data folder and returns a DataFrame.
 
 A data folder holds the Parquet tables (``vendor_interviews.parquet``,
-``market_locations.parquet``, ...). The jobs are lazy: nothing runs until the
-caller writes or collects the result.
+``market_locations.parquet``, ...). Most jobs are lazy: nothing runs until the
+caller writes or collects the result. Three do work when called, because their
+purpose is to keep state: the stream and incremental jobs run their batches to
+the end, and ``score_markets_deduplicated`` stages the current interview
+versions as a table first. They write under the session's checkpoint folder.
 """
 
 from __future__ import annotations
