@@ -114,7 +114,8 @@ def read_survey_csv(spark: SparkSession, path: str, spec=None) -> DataFrame:
     """A headed CSV export of the survey, header names normalised.
 
     Only the empty field is missing; the text ``NA`` is an answer. Values are read
-    as text and the numeric families cast by name pattern: option columns to int,
+    as text and the numeric families cast by name pattern: option columns to int
+    (``1`` and ``1.0`` alike; other text becomes NULL, for validation to flag),
     prices, stock and restock days to double.
     """
     from marketscore.operators.columns import price_columns, stock_columns
@@ -128,9 +129,13 @@ def read_survey_csv(spark: SparkSession, path: str, spec=None) -> DataFrame:
     options = {c for c in renamed.columns for f in families if c.startswith(f.prefix + spec.separator)}
     numbers = {c for _, c in price_columns(renamed.columns, spec)}
     numbers |= {c for _, s, d in stock_columns(renamed.columns, spec) for c in (s, d)}
+    def option(c: str):
+        value = F.col(f"`{c}`").try_cast("double")
+        return F.when(value == F.floor(value), value.cast("int")).alias(c)
+
     return renamed.select(*[
-        F.col(f"`{c}`").cast("int").alias(c) if c in options
-        else F.col(f"`{c}`").cast("double").alias(c) if c in numbers
+        option(c) if c in options
+        else F.col(f"`{c}`").try_cast("double").alias(c) if c in numbers
         else F.col(f"`{c}`")
         for c in renamed.columns
     ])

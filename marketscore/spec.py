@@ -123,8 +123,8 @@ class ScoreSpec:
     financial: OptionFamily = OptionFamily("affordability_financial", ("no_issues", "dont_know"))
     supply_chain: OptionFamily = OptionFamily("resilience_supply_chain", ("no_difficulties", "dont_know"))
     payment: OptionFamily = OptionFamily("modalities_which", ("cash", "dont_know"))
-    road_column: str = "accessibility_physical_hazardous_roads"
-    building_column: str = "accessibility_physical_hazardous_buildings"
+    road_option: str = "hazardous_roads"
+    building_option: str = "hazardous_buildings"
     social_column: str = "accessibility_social_access"
     volatility_column: str = "affordability_price_volatility"
     storage_column: str = "infrastructure_storage"
@@ -145,6 +145,16 @@ class ScoreSpec:
     weights: dict = field(default_factory=lambda: dict(WEIGHTS))
     denominators: str = "standard"
 
+    @property
+    def road_column(self) -> str:
+        """The physical-barrier option for hazardous roads, scored on its own."""
+        return f"{self.physical.prefix}{self.separator}{self.road_option}"
+
+    @property
+    def building_column(self) -> str:
+        """The physical-barrier option for hazardous buildings, scored on its own."""
+        return f"{self.physical.prefix}{self.separator}{self.building_option}"
+
     def with_keys(self, keys) -> "ScoreSpec":
         return replace(self, keys=tuple(keys))
 

@@ -167,3 +167,23 @@ def test_map_input_readers(spark, data_root, scratch_dir):
     features, vertices = read_boundaries(spark, os.path.join(data_root, "sf0.001"), "state")
     assert {r["layer"] for r in features.select("layer").distinct().collect()} == {"state"}
     assert {r["layer"] for r in vertices.select("layer").distinct().collect()} == {"state"}
+
+
+def test_dotted_csv_export_scores_like_the_table(spark, data_root, scratch_dir):
+    import dataclasses
+
+    import pyarrow.parquet as pq
+
+    from marketscore.plans.scoring import score_markets
+    from marketscore.sources.survey import OPTION_FAMILIES, read_survey_csv
+    from marketscore.spec import DEFAULT_SPEC
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    table = pq.read_table(os.path.join(data_dir, "vendor_interviews.parquet")).to_pandas()
+    renamed = {f"{fam}_{opt}": f"{fam}/{opt}" for fam, opts in OPTION_FAMILIES.items() for opt in opts}
+    path = os.path.join(scratch_dir, "export.csv")
+    table.drop(columns=["enumerator_notes"]).rename(columns=renamed).to_csv(path, index=False)
+    dotted = dataclasses.replace(DEFAULT_SPEC, separator=".")
+    from_csv = score_markets(read_survey_csv(spark, path, dotted), dotted)
+    from_table = jobs.score_markets(spark, data_dir)
+    assert_same_rows(from_csv.toPandas(), from_table.toPandas())
