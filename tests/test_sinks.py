@@ -187,3 +187,13 @@ def test_dotted_csv_export_scores_like_the_table(spark, data_root, scratch_dir):
     from_csv = score_markets(read_survey_csv(spark, path, dotted), dotted)
     from_table = jobs.score_markets(spark, data_dir)
     assert_same_rows(from_csv.toPandas(), from_table.toPandas())
+
+
+def test_command_line_score_task(spark, data_root, scratch_dir):
+    from marketscore.__main__ import main
+    from marketscore.sources.exports import read_score_table
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    out = os.path.join(scratch_dir, "scores")
+    main(["score", data_dir, out])
+    assert_same_rows(read_score_table(spark, out).toPandas(), jobs.score_markets(spark, data_dir).toPandas())
