@@ -53,7 +53,11 @@ def stream_reader(spark: SparkSession, path: str, schema, files_per_batch: int =
     """
     from pyarrow import fs as pafs
 
-    filesystem, local = pafs.FileSystem.from_uri(path if "://" in path else "file://" + os.path.abspath(path))
+    if "://" in path:
+        uri = path
+    else:
+        uri = "file://" + os.path.abspath(path[len("file:"):] if path.startswith("file:") else path)
+    filesystem, local = pafs.FileSystem.from_uri(uri)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if filesystem.get_file_info(local).type == pafs.FileType.File:
         folder, name = path.rstrip("/").rsplit("/", 1)

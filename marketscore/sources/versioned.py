@@ -15,8 +15,17 @@ from pyspark.sql import SparkSession
 PREFIX = "version="
 
 
+def _uri(path: str) -> str:
+    """A URI Arrow accepts: plain paths and Hadoop-style ``file:/x`` become ``file:///x``."""
+    if "://" in path:
+        return path
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+    return "file://" + path
+
+
 def _list_versions(root: str) -> list[int]:
-    filesystem, base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + root)
+    filesystem, base = pafs.FileSystem.from_uri(_uri(root))
     try:
         entries = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
     except FileNotFoundError:
