@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketscore.operators import approx, diagnostics, items, versions
 from marketscore.operators import indicators as ind
+from marketscore.functions.expressions import col
+from marketscore.operators.columns import survey_layout
 from marketscore.operators.flags import vendor_flags
 from marketscore.plans import geometry, map_layers, reports, scoring
 from marketscore.session import read_table, stage_table, table_path
 from marketscore.sources import exports, ingest
 from marketscore.sources.survey import read_survey, read_survey_columns
+from marketscore.spec import MARKET_KEYS
 from marketscore.streaming import incremental, progress
 
 
@@ -176,7 +179,11 @@ def score_markets_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     The deduplicated rows are staged once as a table: every scoring branch then
     reads its columns from it instead of repeating the shuffle by interview id.
     """
-    current = stage_table(spark, versions.current_versions(_survey(spark, data_dir)), "current_interviews")
+    survey = _survey(spark, data_dir)
+    layout = survey_layout(survey.columns)
+    needed = ["interview_uuid", "submission_id", "submission_time", *MARKET_KEYS, *layout.scoring_columns()]
+    narrow = survey.select(*[col(c) for c in dict.fromkeys(needed)])
+    current = stage_table(spark, versions.current_versions(narrow), "current_interviews")
     return scoring.score_markets(current)
 
 

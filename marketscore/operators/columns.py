@@ -122,6 +122,15 @@ class SurveyLayout:
     def n_availability_items(self) -> int:
         return len(self.availability)
 
+    def scoring_columns(self, spec: ScoreSpec = DEFAULT_SPEC) -> list[str]:
+        """Every survey column an indicator reads (keys excluded)."""
+        cols = [*self.physical, *self.safety, *self.financial, *self.supply_chain, *self.payment,
+                *[c for _, c in self.availability], *[c for _, c in self.prices],
+                *[c for _, s, d in self.stocks for c in (s, d)], *self.singles,
+                spec.road_column, spec.building_column, spec.social_column,
+                spec.volatility_column, spec.storage_column]
+        return list(dict.fromkeys(cols))
+
     def items(self) -> list[str]:
         """Union of availability, price and stocked items, in first-seen order."""
         seen: dict[str, None] = {}
