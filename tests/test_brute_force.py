@@ -69,3 +69,20 @@ def test_pillar_map_layers(spark, odd):
             assert r.out_of_range == (not inside)
             assert (pd.isna(r.scale_position) if not inside else np.isclose(r.scale_position, r.value / r.pillar_max))
         assert r.lab.split("\n")[0] == (r.label if isinstance(r.label, str) else "NA")
+
+
+def test_neighbour_country_labels(spark, odd):
+    got = jobs.neighbour_country_labels(spark, odd).toPandas()
+    features = pd.read_parquet(os.path.join(odd, "boundary_features.parquet"))
+    vertices = pd.read_parquet(os.path.join(odd, "boundary_vertices.parquet"))
+    home_states = features[(features.layer == "state") & (features.iso3 == jobs.HOME_ISO3)].feature_id
+    v = vertices[(vertices.layer == "state") & vertices.feature_id.isin(home_states)]
+    lo_x, hi_x = v.x.min() - jobs.MAP_PAD, v.x.max() + jobs.MAP_PAD
+    lo_y, hi_y = v.y.min() - jobs.MAP_PAD, v.y.max() + jobs.MAP_PAD
+    assert len(got) > 0
+    assert got.x.between(lo_x, hi_x).all() and got.y.between(lo_y, hi_y).all()
+    home = features[(features.layer == "country") & (features.iso3 == jobs.HOME_ISO3)].map_lab.iloc[0]
+    assert home not in set(got.map_lab)
+    assert got.map_lab.notna().all()
+    for r in got.itertuples():
+        assert r.location_label == jobs.SHORT_NAMES.get(r.map_lab, r.map_lab)
