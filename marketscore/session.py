@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,14 +24,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> Da
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for job state: ``spark.checkpoint.dir``, else one under the warehouse.
+    """The folder that ``spark.checkpoint.dir`` names, which every executor must reach.
 
-    Both name storage every executor reaches; state is never put in a
-    machine-local temporary folder.
+    Raises ``ValueError`` when it is unset, except in a session whose executors
+    all run in this process: that one gets a temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root
 
 
@@ -39,8 +48,6 @@ def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     expensive shuffle; the Parquet copy still lets each branch read only its
     columns. Each call writes a new folder.
     """
-    import uuid
-
     path = f"{checkpoint_root(spark).rstrip('/')}/{name}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
