@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketscore.llm.exact_duplicates import exact_duplicates
+from marketscore.llm.main_text import extract_main_text
 from marketscore.llm.near_duplicates import near_duplicate_classes
+from marketscore.llm.sequence_packing import pack_sequences
 from marketscore.llm.source_mix import mix_sources
+from marketscore.llm.toxicity import score_toxicity
 from marketscore.llm.url_rules import judge_urls
 from marketscore.session import read_table
 
@@ -19,6 +25,12 @@ URL_RULES = [
 ]
 
 
+def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """Contents of a tokenizer file; the folder defaults to ``TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class of every document."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
@@ -39,3 +51,25 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from three quarters of the labelled ones.
+
+    The rest, chosen by a checksum of the id, is held out to measure the scores.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return score_toxicity(documents, labels).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every crawled page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).drop("html")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 2048 tokens."""
+    return pack_sequences(read_table(spark, data_dir, "documents"), tokenizer_file())
