@@ -56,23 +56,24 @@ def chunks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, run
 
 
+def run_hashes(data: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs of bytes where ``inside`` holds, and where each starts."""
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    power, inverse = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * power[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts]), starts
+
+
 def word_hashes(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts, in order, and where each text's words start.
 
     The second array has one entry more than there are texts.
     """
     data = np.frombuffer(b"\n".join(encoded) + b"\n", np.uint8)
-    inside = _WORD_BYTE[data]
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    if inside[0]:
-        edges = np.concatenate([[0], edges])
-    starts, ends = edges[::2], edges[1::2]
-    power, inverse = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * power[: len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
-    text_starts = np.cumsum([0] + [len(x) + 1 for x in encoded])
-    return hashes, np.searchsorted(starts, text_starts)
+    hashes, starts = run_hashes(data, _WORD_BYTE[data])
+    return hashes, np.searchsorted(starts, np.cumsum([0] + [len(x) + 1 for x in encoded]))
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -128,10 +128,15 @@ LABELLED_BLOCKS = [
     (1, 14, 0.2, 30, 0.0, 30, 0.0, 1), (1, 1, 0.0, 0, 0.0, 0, 0.0, 1), (1, 6, 0.5, 40, 0.0, 35, 0.0, 1),
     (1, 3, 1.0, 50, 0.0, 35, 0.0, 1), (1, 8, 1.0, 12, 0.0, 40, 0.1, 1), (1, 2, 1.0, 30, 0.2, 0, 0.0, 1),
     (1, 5, 1.0, 6, 1.0, 7, 1.0, 0), (1, 7, 1.0, 5, 1.0, 4, 1.0, 0), (1, 4, 1.0, 4, 1.0, 6, 1.0, 0),
+    (1, 5, 0.0, 80, 0.0, 2, 1.0, 1), (1, 2, 0.0, 3, 0.0, 1, 1.0, 1), (1, 40, 0.0, 1, 1.0, 2, 1.0, 1),
+    (1, 1, 0.0, 1, 1.0, 1, 1.0, 1), (1, 12, 0.1, 2, 1.0, 4, 0.9, 1), (1, 7, 0.0, 9, 0.8, 3, 1.0, 1),
     # In menus, sidebars, footers, forms, notices, adverts and comments.
     (-1, 1, 1.0, 0, 0.0, 1, 1.0, 0), (-1, 2, 1.0, 1, 1.0, 2, 1.0, 0), (-1, 12, 0.0, 1, 1.0, 9, 0.0, 0),
     (-1, 40, 0.0, 3, 0.0, 35, 0.0, 0), (-1, 80, 0.0, 12, 0.0, 60, 0.0, 0), (-1, 9, 0.1, 70, 0.0, 0, 0.0, 0),
     (-1, 22, 0.0, 50, 0.0, 25, 0.0, 0), (-1, 6, 0.3, 8, 0.5, 2, 1.0, 0), (-1, 150, 0.0, 20, 0.0, 8, 0.0, 0),
+    (-1, 60, 0.0, 2, 1.0, 3, 1.0, 0), (-1, 35, 0.1, 1, 1.0, 2, 1.0, 0), (-1, 90, 0.2, 5, 0.9, 1, 1.0, 0),
+    (-1, 5, 0.0, 60, 0.0, 80, 0.0, 0), (-1, 2, 0.0, 90, 0.0, 40, 0.0, 0), (-1, 1, 0.0, 1, 0.0, 1, 0.0, 0),
+    (-1, 30, 0.0, 2, 1.0, 1, 1.0, 0), (-1, 18, 0.0, 1, 0.0, 2, 1.0, 0), (-1, 200, 0.0, 3, 0.0, 4, 1.0, 0),
     # Without a marked container: long text is content, also short text beside it; links and lone scraps are not.
     (0, 70, 0.0, 8, 0.0, 55, 0.0, 1), (0, 45, 0.1, 60, 0.0, 3, 1.0, 1), (0, 30, 0.0, 2, 1.0, 40, 0.0, 1),
     (0, 8, 0.0, 2, 1.0, 60, 0.0, 1), (0, 5, 0.0, 40, 0.0, 50, 0.0, 1), (0, 18, 0.1, 50, 0.0, 2, 1.0, 1),

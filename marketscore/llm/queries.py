@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from marketscore.llm.exact_duplicates import exact_duplicates
 from marketscore.llm.main_text import extract_main_text
 from marketscore.llm.near_duplicates import near_duplicate_classes
+from marketscore.llm.nearest_vectors import nearest_vectors
+from marketscore.llm.repeated_passages import repeated_passages
 from marketscore.llm.sequence_packing import pack_sequences
 from marketscore.llm.source_mix import mix_sources
 from marketscore.llm.toxicity import score_toxicity
@@ -73,3 +75,13 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences of 2048 tokens."""
     return pack_sequences(read_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    return nearest_vectors(read_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that repeat across documents."""
+    return repeated_passages(read_table(spark, data_dir, "documents"))

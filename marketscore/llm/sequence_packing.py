@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+import struct
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,37 +18,48 @@ from marketscore.session import checkpoint_root, stage_table
 #: Pieces that one task packs at a time.
 GROUP_PIECES = 50_000
 #: Words whose token ids a task remembers, and the longest such word.
-CACHED_WORDS, CACHED_LENGTH = 200_000, 64
+CACHED_WORDS, CACHED_LENGTH = 1_000_000, 64
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PACKED = _PIECES + ", sequence_id long, offset long, gap long"
 
 
-def word_encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
-    """A function from a text to its token ids, for tokenizers that drop white space.
+class _WordIds(dict):
+    """Token ids of words, as the bytes of little-endian 32-bit numbers, found when first asked for."""
 
-    No token of such a tokenizer spans a space or line break, so words are encoded
-    one by one and those seen before are looked up.
+    def __init__(self, tokenizer):
+        self._whole, self._model = tokenizer, tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha() and word.islower():  # already normal, and one unit for the model
+            ids = [token.id for token in self._model.tokenize(word)]
+        else:
+            ids = self._whole.encode(word, add_special_tokens=False).ids
+        found = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) <= CACHED_LENGTH:
+            self[word] = found
+        return found
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
+    """A function from a text to its token ids, as little-endian 32-bit numbers.
+
+    For tokenizers that drop white space and lower-case letters. No token of such a
+    tokenizer spans a space or line break, so words are encoded one by one, and known
+    ones are looked up; a Python worker keeps them from task to task.
     """
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    known: dict[str, list[int]] = {}
-
-    def encode(text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
-        new = list({word for word in words if word not in known})
-        if new:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            found = [x.ids for x in tokenizer.encode_batch(new, add_special_tokens=False)]
-            known.update(zip(new, found))
-        ids = np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.uint32)
-        for word in new:
-            if len(word) > CACHED_LENGTH:
-                del known[word]
-        return ids
+    known = _WordIds(Tokenizer.from_str(tokenizer_json))
+
+    def encode(text: str) -> bytes:
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        # Lower-casing here finds more words; a sigma depends on its place, special tokens on their case.
+        if "\u03a3" not in text and "<|" not in text:
+            text = text.lower()
+        return b"".join(map(known.__getitem__, text.replace("\n", " ").split(" ")))
 
     return encode
 
@@ -56,14 +68,14 @@ def document_pieces(documents: DataFrame, tokenizer_json: str, capacity: int, en
     """Each document's tokens and an end token, cut only where they exceed ``capacity``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(tokenizer_json)
+        encode, end = word_encoder(tokenizer_json), struct.pack("<I", end_id)
         for batch in batches:
             rows: list[tuple] = []
             for i, text in enumerate(batch.column("text")):
-                ids = np.append(encode(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
-                for piece, start in enumerate(range(0, len(ids), capacity)):
-                    part = ids[start : start + capacity]
-                    rows.append((i, piece, start, len(part), zlib.crc32(part.tobytes())))
+                ids = encode(text.as_py() or "") + end
+                for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
+                    part = ids[start : start + 4 * capacity]
+                    rows.append((i, piece, start // 4, len(part) // 4, zlib.crc32(part)))
             row, piece, start, length, crc = (np.array(x) for x in zip(*rows)) if rows else [np.array([], int)] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()),
