@@ -14,6 +14,7 @@ from marketscore.llm.nearest_vectors import nearest_vectors
 from marketscore.llm.repeated_passages import repeated_passages
 from marketscore.llm.sequence_packing import pack_sequences
 from marketscore.llm.source_mix import mix_sources
+from marketscore.llm.text_quality import score_quality
 from marketscore.llm.toxicity import score_toxicity
 from marketscore.llm.url_rules import judge_urls
 from marketscore.session import read_table
@@ -85,3 +86,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that repeat across documents."""
     return repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from heuristics alone."""
+    return score_quality(read_table(spark, data_dir, "documents"))
