@@ -110,7 +110,9 @@ def score_quality(documents: DataFrame, sample_rows: int = 4000, threshold: floa
     voted = stage_table(spark, with_votes(documents.select("doc_id", "text")).drop("text").na.fill(-1, names), "quality_votes")
     patterns = voted.groupBy(*names).count().toPandas()
     good = consensus(patterns[names].to_numpy(), patterns["count"].to_numpy(float))
-    patterns = spark.createDataFrame(patterns[names].astype(int).assign(good=good))
+    patterns = spark.createDataFrame(
+        patterns[names].astype(int).assign(good=good), ", ".join(f"{n} int" for n in names) + ", good double"
+    )
     chosen = voted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).join(F.broadcast(patterns), names)
     examples = documents.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "good")), "doc_id").toPandas()
     if examples.empty:
