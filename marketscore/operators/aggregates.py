@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketscore.functions.expressions import col, rounded_percent_sql
@@ -77,10 +77,24 @@ def value_counts(long: DataFrame, group, value: str) -> DataFrame:
 
 
 def median_from_counts(counts: DataFrame, group, value: str, out: str, n_out: str) -> DataFrame:
-    """Exact median of a histogram (middle two averaged for even counts), NULL values ignored."""
-    return counts.groupBy(*[col(g) for g in group]).agg(
-        F.percentile(col(value), F.lit(0.5), F.col("count")).alias(out),
-        F.coalesce(F.sum(F.when(col(value).isNotNull(), F.col("count"))), F.lit(0)).cast("long").alias(n_out),
+    """Exact median of a histogram (middle two averaged for even counts), NULL values ignored.
+
+    The middle ranks are read off a running count over the sorted distinct values. Spark
+    can spill such a window to disk, so no group has to fit in memory.
+    """
+    keys = [col(g) for g in group]
+    whole = Window.partitionBy(*keys)
+    ranked = (
+        counts.withColumn("_n", F.when(col(value).isNotNull(), F.col("count")).otherwise(0))
+        .withColumn("_until", F.sum("_n").over(whole.orderBy(col(value))))
+        .withColumn("_all", F.sum("_n").over(whole))
+    )
+
+    def at(rank: str) -> Column:
+        return F.max(F.when(F.expr(f"_until - _n < {rank} AND {rank} <= _until"), col(value)))
+
+    return ranked.groupBy(*keys).agg(
+        ((at("(_all + 1) div 2") + at("_all div 2 + 1")) / 2).alias(out), F.max("_all").alias(n_out)
     )
 
 

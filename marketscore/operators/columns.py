@@ -73,8 +73,7 @@ def stock_columns(columns, spec: ScoreSpec = DEFAULT_SPEC) -> list[tuple[str, st
     """(item, stock column, duration column) for every stocked item.
 
     The duration column is the one starting with ``<item>_`` and ending with the
-    duration suffix, so that ``sugar`` does not pick up ``brown_sugar``; a column
-    merely containing the item name is the fallback.
+    duration suffix, so that ``sugar`` does not pick up ``brown_sugar``.
     """
     durations = [c for c in columns if c.endswith(spec.duration_suffix) and not _excluded(c, spec)]
     out = []
@@ -83,8 +82,6 @@ def stock_columns(columns, spec: ScoreSpec = DEFAULT_SPEC) -> list[tuple[str, st
             continue
         item = c[: -len(spec.stock_suffix)].replace(spec.available_suffix, "")
         match = next((d for d in durations if d.startswith(item + "_")), None)
-        if match is None:
-            match = next((d for d in durations if item + "_" in d), None)
         if match is None:
             raise MissingFamilyError(f"no restock duration column for stocked item {item!r}")
         out.append((item, c, match))

@@ -158,7 +158,7 @@ def published_score_check(published: DataFrame, weights=None) -> DataFrame:
                        mfs.alias("value"), mismatch.alias("failed"))]
     for c in PILLAR_COLUMNS:
         w = weights[c.split("_")[1]]
-        checks.append(F.struct(F.lit("pillar_out_of_range").alias("check"), F.lit(c).alias("pillar"),
+        checks.append(F.struct(F.lit("pillar_out_of_range").alias("check"), F.lit(c.split("_")[1]).alias("pillar"),
                                F.col(c).alias("value"),
                                F.coalesce((F.col(c) < 0) | (F.col(c) > F.lit(float(w))), F.lit(False)).alias("failed")))
     return (

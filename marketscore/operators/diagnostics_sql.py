@@ -56,7 +56,7 @@ pillars AS (
 )
 SELECT * FROM totals
 UNION ALL
-SELECT country, survey_round, state, county, location, 'pillar_out_of_range', pillar, value
+SELECT country, survey_round, state, county, location, 'pillar_out_of_range', split_part(pillar, '_', 2), value
 FROM pillars
 WHERE value < 0 OR value > CASE pillar WHEN 'mfs_accessibility_pillar_score' THEN 25
   WHEN 'mfs_availability_pillar_score' THEN 30 WHEN 'mfs_affordability_pillar_score' THEN 15

@@ -1,18 +1,14 @@
 """Item-level operators: availability modes, price medians and restock medians.
 
 Answers and restock points have a handful of possible values, so their modes and
-medians come from one grouped aggregate over the wide survey rows: Spark's
-``mode`` and ``percentile`` keep a count per distinct value, combined map-side,
-and a market's buffers stay a few entries long however many vendors it has.
-
-Prices are nearly continuous, and one market may hold a third of all rows. A
-market's exact median normally comes from one ``percentile`` buffer per market
-(fast, and bounded by the market's size); markets above ``spec.hot_market_rows``
-are split off and take theirs from a price histogram instead: rows unpivoted to
-``(market, item, price)``, counted per distinct price (shuffled by market, item
-*and* price, which spreads a large market over many tasks), then a weighted
-``percentile`` over the distinct prices. National medians, whose groups are a
-whole country and round, always use the histogram.
+medians come from one grouped aggregate over the wide survey rows: ``mode`` keeps a
+count per answer, restock medians follow from how often each of four point values
+occurs, and both combine map-side.
+
+Price medians, of markets and of whole countries, come from one histogram: rows
+unpivoted to ``(market, item, price)`` and counted per distinct price. It is shuffled by
+market, item *and* price, which spreads a market with a third of all rows over many
+tasks, and it grows with the number of different prices, not of vendors.
 """
 
 from __future__ import annotations
@@ -27,6 +23,7 @@ from marketscore.functions.expressions import (
     price_level_score,
     rescale_sql,
     restock_margin_score,
+    restock_margin_sql,
     row_total_sql,
 )
 from marketscore.operators.aggregates import median_from_counts, merge_on_keys, unpivot_items, value_counts
@@ -38,8 +35,15 @@ def _layout(survey: DataFrame, spec: ScoreSpec, layout: SurveyLayout | None) ->
     return layout if layout is not None else survey_layout(survey.columns, spec)
 
 
-def restock_points(stock: str, duration: str) -> Column:
-    return restock_margin_score(stock, duration)
+def _median_of_points(points: str) -> str:
+    """SQL for the median of restock points (0 to 3), from how many rows have each value or less."""
+    total = f"count({points})"
+
+    def at(rank: str) -> str:
+        steps = " ".join(f"WHEN {rank} <= count_if({points} <= {value}) THEN {value}.0D" for value in range(3))
+        return f"CASE {steps} ELSE 3.0D END"
+
+    return f"CASE WHEN {total} > 0 THEN ({at(f'({total} + 1) div 2')} + {at(f'({total} div 2 + 1)')}) / 2 END"
 
 
 def item_stat_aggregates(layout: SurveyLayout, availability=True, restock=True) -> list[Column]:
@@ -50,8 +54,8 @@ def item_stat_aggregates(layout: SurveyLayout, availability=True, restock=True)
             aggs += [F.mode(col(c), True).alias(f"modal_answer__{i}"), F.count(col(c)).alias(f"n_answers__{i}")]
     if restock:
         for i, (_, stock, duration) in enumerate(layout.stocks):
-            points = restock_points(stock, duration)
-            aggs += [F.median(points).alias(f"median_points__{i}"), F.count(points).alias(f"n_scored__{i}")]
+            points = restock_margin_sql(stock, duration)
+            aggs += [F.expr(_median_of_points(points)).alias(f"median_points__{i}"), F.expr(f"count({points})").alias(f"n_scored__{i}")]
     return aggs
 
 
@@ -82,47 +86,25 @@ def price_counts(long: DataFrame, group) -> DataFrame:
     return value_counts(long, list(group) + ["item"], "price")
 
 
-def _null_safe(keys, left: str, right: str):
-    return [F.col(f"{left}.{quote(k)}").eqNullSafe(F.col(f"{right}.{quote(k)}")) for k in keys]
-
-
-def hot_markets(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC) -> DataFrame:
-    """Markets with more than ``spec.hot_market_rows`` rows.
-
-    There are at most (total rows / hot_market_rows) of them, which bounds the
-    table's size; it is broadcast to split the survey.
-    """
-    keys = [col(k) for k in spec.keys]
-    sizes = survey.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    return sizes.where(F.col("_rows") > F.lit(spec.hot_market_rows)).select(*[col(k) for k in spec.keys])
+def market_price_counts(survey: DataFrame, spec: ScoreSpec, layout) -> DataFrame:
+    """How often each market has each price of an item: what all price medians are read from."""
+    return price_counts(price_long(survey, spec, layout), spec.keys)
 
 
 def market_price_medians(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
-    """Exact median price and price count per market and item, hot markets split off."""
-    layout = _layout(survey, spec, layout)
-    keys = list(spec.keys)
-    hot = F.broadcast(hot_markets(survey, spec)).alias("h")
-    cold_rows = survey.alias("s").join(hot, _null_safe(keys, "s", "h"), "left_anti")
-    hot_rows = survey.alias("s").join(hot, _null_safe(keys, "s", "h"), "left_semi")
-    aggs = []
-    for i, (_, c) in enumerate(layout.prices):
-        price = col(c).cast("double")
-        aggs += [F.median(price).alias(f"market_median__{i}"), F.count(price).alias(f"n_prices__{i}")]
-    wide = cold_rows.groupBy(*[col(k) for k in keys]).agg(*aggs)
-    items = {item: {"market_median": F.col(f"market_median__{i}"), "n_prices": F.col(f"n_prices__{i}")}
-             for i, (item, _) in enumerate(layout.prices)}
-    cold = unpivot_items(wide, keys, items)
-    split = median_from_counts(price_counts(price_long(hot_rows, spec, layout), keys), keys + ["item"],
-                               "price", "market_median", "n_prices")
-    return cold.unionByName(split)
+    """Exact median price and price count per market and item."""
+    counts = market_price_counts(survey, spec, layout)
+    return median_from_counts(counts, [*spec.keys, "item"], "price", "market_median", "n_prices")
 
 
 def national_price_medians(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
     """Exact median of all vendors' prices per country, round and item (not a median of medians)."""
-    national = list(spec.national_keys)
-    counts = value_counts(price_long(survey, spec, layout).select(*national, "item", "price"),
-                          national + ["item"], "price")
-    return median_from_counts(counts, national + ["item"], "price", "national_median", "n_prices")
+    national = [*spec.national_keys, "item"]
+    counts = (
+        market_price_counts(survey, spec, layout)
+        .groupBy(*[col(k) for k in national], "price").agg(F.sum("count").alias("count"))
+    )
+    return median_from_counts(counts, national, "price", "national_median", "n_prices")
 
 
 def attach_national(market: DataFrame, national: DataFrame, spec: ScoreSpec = DEFAULT_SPEC) -> DataFrame:

@@ -95,7 +95,7 @@ def scale_columns(value: Column, maximum: float) -> list[Column]:
 def locate_scores(scores: DataFrame, locations: DataFrame) -> DataFrame:
     """Scores with their points: every matching location row, or NULL coordinates when none matches."""
     located = locations.select(*LOCATION_KEY, "x", "y", F.lit(True).alias("_matched"))
-    joined = scores.join(F.broadcast(located), LOCATION_KEY, "left")
+    joined = scores.join(located, LOCATION_KEY, "left")
     label = F.when(F.col("_matched"), clean_market_label(F.col("location")))
     return joined.withColumn("label", label).drop("_matched")
 

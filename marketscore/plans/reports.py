@@ -25,7 +25,7 @@ def previous_month(round_col) -> F.Column:
     """``YYYY-MM`` of the month before a ``YYYY-MM`` round; NULL if the round is malformed."""
     year = F.expr("try_cast(substring({0}, 1, 4) AS INT)".format(round_col))
     month = F.expr("try_cast(substring({0}, 6, 2) AS INT)".format(round_col))
-    well_formed = F.col(round_col).rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$")
+    well_formed = F.col(round_col).rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])\z")
     prev_year = F.when(month == 1, year - 1).otherwise(year)
     prev_month = F.when(month == 1, F.lit(12)).otherwise(month - 1)
     return F.when(well_formed, F.format_string("%04d-%02d", prev_year, prev_month))
@@ -33,17 +33,32 @@ def previous_month(round_col) -> F.Column:
 
 def score_change_between_rounds(scores: DataFrame) -> DataFrame:
     """Each market's score change from the calendar month before; markets absent then have no row."""
-    cur = scores.select(*MARKET, "mfs_score").withColumn("previous_round", previous_month("survey_round")).alias("c")
-    prev = scores.select(*MARKET, F.col("mfs_score").alias("previous_score")).alias("p")
-    cond = [F.col("c.previous_round") == F.col("p.survey_round")] + [
-        F.col(f"c.{k}").eqNullSafe(F.col(f"p.{k}")) for k in ("country", "state", "county", "location")
-    ]
-    return cur.join(prev, cond, "inner").select(
-        *[F.col(f"c.{k}").alias(k) for k in MARKET],
-        F.col("c.previous_round").alias("previous_round"),
-        F.col("c.mfs_score").alias("mfs_score"),
-        F.col("p.previous_score").alias("previous_score"),
-        (F.col("c.mfs_score") - F.col("p.previous_score")).alias("change"),
+    # Each score stands in its own round and, as the previous one, in the next; one grouping joins the two.
+    next_round = F.date_format(F.add_months(F.to_date(F.concat("survey_round", F.lit("-01"))), 1), "yyyy-MM")
+    placed = (
+        scores.withColumn("previous_round", previous_month("survey_round"))
+        .where("previous_round is not null")
+        .select(
+            "country", "state", "county", "location", "mfs_score",
+            F.explode(F.array(
+                F.struct(F.col("survey_round").alias("at"), F.lit(True).alias("own")),
+                F.struct(next_round.alias("at"), F.lit(False).alias("own")),
+            )).alias("place"),
+        )
+        .select("*", F.col("place.at").alias("survey_round"), "place.own")
+    )
+    return (
+        placed.groupBy(*MARKET)
+        .agg(
+            F.max(F.when(F.col("own"), F.col("mfs_score"))).alias("mfs_score"),
+            F.max(F.when(~F.col("own"), F.col("mfs_score"))).alias("previous_score"),
+            F.count_distinct("own").alias("rounds"),
+        )
+        .where("rounds = 2")
+        .select(
+            *MARKET, previous_month("survey_round").alias("previous_round"), "mfs_score", "previous_score",
+            (F.col("mfs_score") - F.col("previous_score")).alias("change"),
+        )
     )
 
 

@@ -53,20 +53,16 @@ def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def stream_reader(spark: SparkSession, path: str, schema, files_per_batch: int = 1):
+def stream_reader(spark: SparkSession, path: str, schema, files_per_batch: int | None = None):
     """A file stream over ``path``: a folder of files, or one file read from its folder.
 
-    Each micro-batch takes up to ``files_per_batch`` new files.
+    All files not yet seen make one micro-batch, or up to ``files_per_batch`` when given.
     """
-    from pyarrow import fs as pafs
-
-    if "://" in path:
-        uri = path
-    else:
-        uri = "file://" + os.path.abspath(path[len("file:"):] if path.startswith("file:") else path)
-    filesystem, local = pafs.FileSystem.from_uri(uri)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if filesystem.get_file_info(local).type == pafs.FileType.File:
-        folder, name = path.rstrip("/").rsplit("/", 1)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}"):
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

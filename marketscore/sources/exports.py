@@ -42,8 +42,8 @@ def write_scores_csv(scores: DataFrame, path: str, keys=SCORE_KEYS) -> None:
         publication_table(scores, keys)
         .write.mode("overwrite")
         .option("header", True)
+        .option("multiLine", True)
         .option("nullValue", MISSING)
-        .option("emptyValue", "")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -75,6 +75,7 @@ def read_scores_csv(spark: SparkSession, path: str, keys=SCORE_KEYS) -> DataFram
     return (
         spark.read.schema(score_schema(keys))
         .option("header", True)
+        .option("multiLine", True)
         .option("nullValue", MISSING)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -86,15 +87,13 @@ def read_scores_csv(spark: SparkSession, path: str, keys=SCORE_KEYS) -> DataFram
 def merge_into_archive(archive: DataFrame, new_scores: DataFrame, keys=SCORE_KEYS) -> DataFrame:
     """One current row per market and round: the new scores win, the archive keeps the rest.
 
-    Keys compare as exact text with NULL equal to NULL. Exact repeats in the archive
-    collapse to one row. Merging the same new scores twice gives the same archive.
+    Keys compare as exact text with NULL equal to NULL, and repeats collapse to one row.
+    Merging the same new scores twice gives the same archive. One grouping of both
+    tables does it, so the new scores are computed once.
     """
-    cols = list(keys) + list(SCORE_COLUMNS)
-    new = new_scores.select(*cols)
-    old = archive.select(*cols).dropDuplicates()
-    cond = [F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}")) for k in keys]
-    kept = old.alias("o").join(new.select(*keys).alias("n"), cond, "left_anti")
-    return kept.unionByName(new)
+    columns = [*keys, F.struct(*SCORE_COLUMNS).alias("scores")]
+    both = archive.select(*columns, F.lit(0).alias("new")).union(new_scores.select(*columns, F.lit(1).alias("new")))
+    return both.groupBy(*keys).agg(F.max(F.struct("new", "scores")).alias("last")).select(*keys, "last.scores.*")
 
 
 def upsert_archive(spark: SparkSession, archive_path: str, new_scores: DataFrame, keys=SCORE_KEYS) -> str:

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from marketscore.functions.expressions import col
 from marketscore.operators.columns import option_columns
-from marketscore.sources.survey import survey_schema
+from marketscore.sources.survey import stored_survey_schema
 from marketscore.spec import DEFAULT_SPEC, ScoreSpec
 
-ROUND_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+ROUND_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 
 def _any(conditions) -> Column:
@@ -69,11 +69,11 @@ def ingest_export(spark: SparkSession, export_path: str, table_path: str, quaran
                   spec: ScoreSpec = DEFAULT_SPEC) -> None:
     """Load one export: accepted rows into the survey table, the rest into the quarantine.
 
-    The export is read with the declared schema. Submission ids already stored are
+    The export is read with all its columns. Submission ids already stored are
     skipped and only new rows are appended, so rerunning an export after a stop
     writes every submission_id at most once and never rewrites stored rows.
     """
-    export = spark.read.schema(survey_schema()).parquet(export_path)
+    export = spark.read.schema(stored_survey_schema(spark, export_path, spec)).parquet(export_path)
     good = accepted(export, spec)
     stored = _stored(spark, table_path, ["submission_id"])
     if stored is not None:

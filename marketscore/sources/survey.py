@@ -1,8 +1,8 @@
-"""The vendor survey table: its declared schema and readers.
+"""The vendor survey table: its readers and the types of its columns.
 
-The schema is declared from the survey form (questions, options and items) rather
-than inferred, so a malformed export cannot change a column's type and with it a
-score. Column order follows the collection tool's export.
+A table's own columns decide which items and options exist. Their types are declared,
+by the known form or by name pattern, so a malformed export cannot change a
+column's type and with it a score.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketscore.session import read_table
+from marketscore.session import read_table, table_path
+from marketscore.spec import DEFAULT_SPEC, ScoreSpec
 
 # Select-many questions and their options, in export order.
 OPTION_FAMILIES: dict[str, tuple[str, ...]] = {
@@ -93,9 +94,34 @@ def survey_schema() -> T.StructType:
     return T.StructType(fields)
 
 
+def stored_survey_schema(spark: SparkSession, path: str, spec: ScoreSpec = DEFAULT_SPEC) -> T.StructType:
+    """The columns that the table at ``path`` has, with declared types.
+
+    Columns of the known form have its types. Others are double if named like a price,
+    stock or restock time, int if named like an option, and else as stored. Files that
+    gained columns later are merged.
+    """
+    stored = spark.read.option("mergeSchema", True).parquet(path).schema
+    known = {f.name: f for f in survey_schema()}
+    families = (spec.physical, spec.safety, spec.financial, spec.supply_chain, spec.payment)
+
+    def declared(field: T.StructField) -> T.StructField:
+        name = field.name
+        if name in known:
+            return known[name]
+        if spec.price_marker in name or name.endswith((spec.stock_suffix, spec.duration_suffix)):
+            return T.StructField(name, D)
+        if any(name.startswith(f.prefix + spec.separator) for f in families):
+            return T.StructField(name, I)
+        return field
+
+    return T.StructType([declared(field) for field in stored])
+
+
 def read_survey(spark: SparkSession, data_dir: str, schema: T.StructType | None = None) -> DataFrame:
-    """The survey table of a data folder, read with the declared schema."""
-    return read_table(spark, data_dir, "vendor_interviews", schema or survey_schema())
+    """The survey table of a data folder with all columns it has."""
+    schema = schema or stored_survey_schema(spark, table_path(data_dir, "vendor_interviews"))
+    return read_table(spark, data_dir, "vendor_interviews", schema)
 
 
 def read_survey_columns(spark: SparkSession, data_dir: str) -> list[str]:
@@ -119,11 +145,10 @@ def read_survey_csv(spark: SparkSession, path: str, spec=None) -> DataFrame:
     prices, stock and restock days to double.
     """
     from marketscore.operators.columns import price_columns, stock_columns
-    from marketscore.spec import DEFAULT_SPEC
 
     spec = spec or DEFAULT_SPEC
     raw = (spark.read.option("header", True).option("nullValue", "").option("emptyValue", "")
-           .option("escape", '"').option("inferSchema", False).csv(path))
+           .option("multiLine", True).option("escape", '"').option("inferSchema", False).csv(path))
     renamed = raw.toDF(*[normalise_header(c) for c in raw.columns])
     families = [spec.physical, spec.safety, spec.financial, spec.supply_chain, spec.payment]
     options = {c for c in renamed.columns for f in families if c.startswith(f.prefix + spec.separator)}

@@ -139,9 +139,6 @@ class ScoreSpec:
     item_exclude: tuple[str, ...] = ("wholesale",)
     single_suffix: str = "_single"
     price_scale: float = 12.0
-    # Markets with more rows than this take their price medians from a histogram
-    # spread over many tasks; smaller ones keep one median buffer per market.
-    hot_market_rows: int = 5_000_000
     weights: dict = field(default_factory=lambda: dict(WEIGHTS))
     denominators: str = "standard"
 

@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from marketscore.plans.scoring import score_markets
 from marketscore.session import checkpoint_root, stream_reader
 from marketscore.sources.exports import score_schema, write_score_table
-from marketscore.sources.survey import survey_schema
+from marketscore.sources.survey import stored_survey_schema, survey_schema
 from marketscore.spec import DEFAULT_SPEC, ScoreSpec
 
 ROUND_KEYS = ["country", "survey_round"]
@@ -148,17 +148,19 @@ def score_batches(spark: SparkSession, batches, root: str, spec: ScoreSpec = DEF
     """Feed ``(batch_id, DataFrame)`` pairs in order and return the resulting score table."""
     state = IncrementalScores(spark, root, spec)
     for batch_id, batch in batches:
+        state.schema = batch.schema
         state.process(batch, batch_id)
     return state.scores()
 
 
 def export_batches(spark: SparkSession, path: str) -> list[tuple[int, DataFrame]]:
     """Treat each file of an export folder as one delivered batch, in name order."""
-    files = sorted(spark.read.schema(survey_schema()).parquet(path).inputFiles())
-    return [(i, spark.read.schema(survey_schema()).parquet(f)) for i, f in enumerate(files)]
+    schema = stored_survey_schema(spark, path)
+    files = sorted(spark.read.schema(schema).parquet(path).inputFiles())
+    return [(i, spark.read.schema(schema).parquet(f)) for i, f in enumerate(files)]
 
 
-def run_stream(spark: SparkSession, source_path: str, state: IncrementalRounds, files_per_batch: int = 1) -> DataFrame:
+def run_stream(spark: SparkSession, source_path: str, state: IncrementalRounds, files_per_batch: int | None = None) -> DataFrame:
     """Drain the interview stream through an incremental per-round job and return its table.
 
     Progress is checkpointed under ``<root>/checkpoint``; a restart resumes after
@@ -166,7 +168,8 @@ def run_stream(spark: SparkSession, source_path: str, state: IncrementalRounds,
     skipped or rewritten identically.
     """
     root = state.root
-    stream = stream_reader(spark, source_path, survey_schema(), files_per_batch)
+    state.schema = stored_survey_schema(spark, source_path)
+    stream = stream_reader(spark, source_path, state.schema, files_per_batch)
     query = (
         stream.writeStream.foreachBatch(lambda df, batch_id: state.process(df, batch_id))
         .option("checkpointLocation", f"{root}/checkpoint")
@@ -178,6 +181,6 @@ def run_stream(spark: SparkSession, source_path: str, state: IncrementalRounds,
 
 
 def stream_market_scores(spark: SparkSession, source_path: str, root: str, spec: ScoreSpec = DEFAULT_SPEC,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Market scores maintained from the interview stream; equal to ``score_markets`` once drained."""
     return run_stream(spark, source_path, IncrementalScores(spark, root, spec), files_per_batch)

@@ -44,7 +44,7 @@ COUNTS_SCHEMA = T.StructType(
 )
 
 
-def stream_interview_counts(spark: SparkSession, source_path: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def stream_interview_counts(spark: SparkSession, source_path: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Uploads, interviews and latest upload time per market once the stream is drained."""
     state = IncrementalRounds(spark, root, collection_counts, COUNTS_SCHEMA)
     return run_stream(spark, source_path, state, files_per_batch)

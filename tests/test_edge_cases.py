@@ -109,3 +109,42 @@ def test_unlocated_market_keeps_its_row(spark):
     assert row["x"] is None and row["label"] is None
     assert row["lab_mfs"] == "NA\n25"
     assert row["scale_position"] == 0.25 and row["outline"] == "#FFFFFF" and row["out_of_range"] is False
+
+
+def test_jobs_read_the_columns_the_survey_has(spark, data_root, scratch_dir):
+    from marketscore import jobs
+    from marketscore.operators.columns import MissingFamilyError
+    from marketscore.sources.ingest import ingest_export
+
+    survey = spark.read.parquet(f"{data_root}/sf0.001/vendor_interviews.parquet")
+    more = f"{scratch_dir}/more"
+    survey.withColumn("tea_price_unit_ssp", F.lit(4.0)).withColumn("tea_colour", F.lit("green")).write.parquet(
+        f"{more}/vendor_interviews.parquet"
+    )
+    tea = jobs.national_median_prices(spark, more).where("item = 'tea'").collect()
+    assert tea and {r.national_median for r in tea} == {4.0}
+    ingest_export(spark, f"{more}/vendor_interviews.parquet", f"{scratch_dir}/table", f"{scratch_dir}/bad")
+    assert "tea_colour" in spark.read.parquet(f"{scratch_dir}/table").columns
+
+    less = f"{scratch_dir}/less"
+    survey.drop(*[c for c in survey.columns if c.endswith("_stock_current")]).write.parquet(f"{less}/vendor_interviews.parquet")
+    with pytest.raises(MissingFamilyError):
+        jobs.restock_resilience(spark, less)
+
+
+def test_score_csv_keeps_empty_and_two_line_names(spark, scratch_dir):
+    from marketscore.sources.exports import read_scores_csv, score_schema, write_scores_csv
+
+    rows = [("A", "2024-01", "", "x\ny", None, 1.0, 2.0, None, 4.0, 5.0, None)]
+    write_scores_csv(spark.createDataFrame(rows, score_schema()), f"{scratch_dir}/csv")
+    assert [tuple(r) for r in read_scores_csv(spark, f"{scratch_dir}/csv").collect()] == rows
+
+
+def test_score_change_joins_neighbouring_months(spark):
+    from marketscore.plans.reports import score_change_between_rounds
+
+    rows = [("A", r, "s", "c", None, v) for r, v in
+            [("2023-12", 50.0), ("2024-01", 60.0), ("2024-03", 10.0), ("2024-04", None), ("bad", 1.0)]]
+    scores = spark.createDataFrame(rows, "country string, survey_round string, state string, county string, location string, mfs_score double")
+    got = {tuple(r)[1:2] + tuple(r)[5:] for r in score_change_between_rounds(scores).collect()}
+    assert got == {("2024-01", "2023-12", 60.0, 50.0, 10.0), ("2024-04", "2024-03", None, 10.0, None)}

@@ -43,7 +43,8 @@ def test_archive_upsert_is_idempotent(spark, data_root, scratch_dir):
     assert_same_rows(a, b)
     expected = jobs.publish_scores_archive(spark, data_dir).toPandas()
     assert_same_rows(b, expected)
-    assert spark.read.parquet(first).count() == published.count()
+    keys = ["country", "survey_round", "state", "county", "location"]
+    assert spark.read.parquet(first).count() == published.select(keys).distinct().count()
 
 
 def test_ingest_writes_each_submission_once(spark, data_root, scratch_dir):

@@ -125,17 +125,3 @@ def test_market_with_one_vendor_type_scores_as_that_market(spark, odd):
     assert len(merged) > 0
     for c in ["mfs_score", "mfs_availability_pillar_score", "mfs_affordability_pillar_score"]:
         assert np.allclose(merged[c].to_numpy(dtype=float), merged[c + "_m"].to_numpy(dtype=float), equal_nan=True)
-
-
-def test_hot_markets_split_off_give_the_same_medians(spark, odd):
-    import dataclasses
-
-    from marketscore.operators.items import hot_markets, market_median_prices
-    from marketscore.plans.scoring import score_markets
-    from marketscore.spec import DEFAULT_SPEC
-
-    survey = read_survey(spark, odd)
-    split = dataclasses.replace(DEFAULT_SPEC, hot_market_rows=3)
-    assert hot_markets(survey, split).count() > 100
-    assert_same_rows(market_median_prices(survey, split).toPandas(), market_median_prices(survey).toPandas())
-    assert_same_rows(score_markets(survey, split).toPandas(), score_markets(survey).toPandas())
