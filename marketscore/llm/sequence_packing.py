@@ -7,6 +7,7 @@ import struct
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,13 @@ GROUP_PIECES = 50_000
 #: Words whose token ids a task remembers, and the longest such word.
 CACHED_WORDS, CACHED_LENGTH = 1_000_000, 64
 
+#: Marks that often end a word.
+_MARKS = frozenset(".,;:!?")
+#: Byte-level tokenizers write bytes that aren't printable in Latin-1 as the letters from U+0100 on, in order.
+_BYTE_LETTERS = {
+    byte: 256 + i for i, byte in enumerate(b for b in range(256) if b < 33 or 127 <= b <= 160 or b == 173)
+}
+
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PACKED = _PIECES + ", sequence_id long, offset long, gap long"
 
@@ -31,11 +39,15 @@ class _WordIds(dict):
         self._whole, self._model = tokenizer, tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha() and word.islower():  # already normal, and one unit for the model
-            ids = [token.id for token in self._model.tokenize(word)]
+        if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+            # Already normal, and one unit for the model, which reads bytes as letters.
+            ids = [token.id for token in self._model.tokenize(word.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        elif word[-1:] in _MARKS and word[-2:-1].isalpha():  # a mark after a letter is a unit of its own
+            found = self[word[:-1]] + self[word[-1]]
         else:
             ids = self._whole.encode(word, add_special_tokens=False).ids
-        found = struct.pack(f"<{len(ids)}I", *ids)
+            found = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) <= CACHED_LENGTH:
             self[word] = found
         return found
