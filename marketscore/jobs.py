@@ -225,6 +225,10 @@ def score_change_between_rounds(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.score_change_between_rounds(score_markets(spark, data_dir))
 
 
+def market_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.market_score_trend(publish_scores_archive(spark, data_dir))
+
+
 def lowest_scoring_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.lowest_scoring_markets(score_markets(spark, data_dir))
 
@@ -268,6 +272,11 @@ def overall_score_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
         _table(spark, data_dir, "published_scores"), _table(spark, data_dir, "market_locations"))
 
 
+def located_market_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return map_layers.located_market_scores(
+        _table(spark, data_dir, "published_scores"), _table(spark, data_dir, "market_locations"))
+
+
 def pillar_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_layers.pillar_map_layers(
         _table(spark, data_dir, "published_scores"), _table(spark, data_dir, "market_locations"))

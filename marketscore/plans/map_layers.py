@@ -77,6 +77,27 @@ LABEL_COLUMNS = {
 }
 
 
+#: Replacements that turn a location's name into its display name on the combined table.
+DISPLAY_NAME_CHANGES = ((" Town", ""), ("_", " "), ("Varkal Main", "Varkal-Main"))
+
+
+def display_name(location: Column, changes=DISPLAY_NAME_CHANGES) -> Column:
+    """The name after each (old, new) replacement in turn, of the first occurrence only."""
+    for old, new in changes:
+        at = F.instr(location, old)
+        changed = F.concat(location.substr(F.lit(1), at - 1), F.lit(new), location.substr(at + len(old), F.length(location)))
+        location = F.when(at > 0, changed).otherwise(location)
+    return location
+
+
+def located_market_scores(scores: DataFrame, locations: DataFrame, changes=DISPLAY_NAME_CHANGES) -> DataFrame:
+    """Every score with its map point, display name and a ready-made label for each of the six maps."""
+    located = locate_scores(scores, locations)
+    named = F.when(F.col("label").isNotNull(), display_name(F.col("location"), changes))
+    labelled = score_labels(located.withColumn("label", named))
+    return labelled.select(*SCORE_KEY, *PILLAR_COLUMNS, "mfs_score", "x", "y", "label", *LABEL_COLUMNS)
+
+
 def score_labels(located: DataFrame) -> DataFrame:
     """Adds the six label texts (name, newline, score) to a located score table."""
     return located.withColumns({lab: score_label(F.col("label"), F.col(c)) for lab, c in LABEL_COLUMNS.items()})

@@ -73,3 +73,29 @@ def lowest_scoring_markets(scores: DataFrame, n: int = 5) -> DataFrame:
         .where(F.col("rank") <= n)
         .select(*MARKET, "mfs_score", F.col("rank").cast("int"))
     )
+
+
+def market_score_trend(history: DataFrame, months: int = 12) -> DataFrame:
+    """Least-squares slope of each market's score, in points per month, up to its last scored round.
+
+    The window is ``months`` calendar months long. Missing months are left out and keep their
+    width. A market with fewer than two scores there has no slope.
+    """
+    market = ["country", "state", "county", "location"]
+    month = F.expr("cast(substring(survey_round, 1, 4) as int) * 12 + cast(substring(survey_round, 6, 2) as int)")
+    scored = F.col("mfs_score").isNotNull()
+    recent = (
+        history.withColumn("month", F.when(scored, month))
+        .withColumn("last", F.max("month").over(Window.partitionBy(*market)))
+        .withColumn("recent", F.when(F.col("month") > F.col("last") - months, F.col("mfs_score")))
+    )
+    slope = F.regr_slope("recent", F.col("month") - F.col("last"))
+    return (
+        recent.groupBy(*market)
+        .agg(
+            F.max(F.when(scored, F.col("survey_round"))).alias("last_round"),
+            F.count("recent").alias("n_scored"), slope.alias("slope"),
+        )
+        .withColumn("slope", F.expr("CASE WHEN n_scored < 2 THEN NULL WHEN abs(slope) <= 1e-9 THEN 0D ELSE slope END"))
+        .withColumn("declining", F.col("slope") < 0)
+    )

@@ -148,3 +148,30 @@ def test_score_change_joins_neighbouring_months(spark):
     scores = spark.createDataFrame(rows, "country string, survey_round string, state string, county string, location string, mfs_score double")
     got = {tuple(r)[1:2] + tuple(r)[5:] for r in score_change_between_rounds(scores).collect()}
     assert got == {("2024-01", "2023-12", 60.0, 50.0, 10.0), ("2024-04", "2024-03", None, 10.0, None)}
+
+
+def test_trend_is_the_slope_over_the_last_twelve_months(spark):
+    from marketscore.plans.reports import market_score_trend
+
+    rows = [("A", r, "s", "c", m, v) for m, r, v in [
+        ("old", "2023-01", 0.0), ("old", "2024-01", 60.0), ("old", "2024-03", 56.0), ("old", "2024-12", 38.0), ("old", "2025-01", None),
+        (None, "2024-01", 5.0), (None, "2024-02", 5.0), ("one", "2024-01", 5.0), ("never", "2024-01", None)]]
+    history = spark.createDataFrame(rows, "country string, survey_round string, state string, county string, location string, mfs_score double")
+    got = {r.location: tuple(r)[4:] for r in market_score_trend(history).collect()}
+    assert got["old"][:2] == ("2024-12", 3) and got["old"][2] == pytest.approx(-2.0) and got["old"][3]
+    assert got[None] == ("2024-02", 2, 0.0, False)
+    assert got["one"] == ("2024-01", 1, None, None) and got["never"] == (None, 0, None, None)
+
+
+def test_located_scores_carry_six_labels(spark):
+    from marketscore.plans.map_layers import located_market_scores
+    from marketscore.sources.exports import score_schema
+
+    scores = spark.createDataFrame(
+        [("A", "2024-01", "s", "c", "Varkal Main Town", 25.0, 1.25, None, 4.0, 5.0, None), ("A", "2024-01", "s", "c", "gone", *[1.0] * 6)],
+        score_schema())
+    places = spark.createDataFrame([("A", "s", "c", "Varkal Main Town", 1.0, 2.0)],
+                                   "country string, state string, county string, location string, x double, y double")
+    found, lost = sorted(located_market_scores(scores, places).collect(), key=lambda r: r.x is None)
+    assert (found.label, found.lab_mfs, found.lab_access) == ("Varkal-Main", "Varkal-Main\nNA", "Varkal-Main\n25")
+    assert (lost.x, lost.label, lost.lab_infra) == (None, None, "NA\n1")
