@@ -13,13 +13,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 POINT = "struct<x:double,y:double>"
-# Areas at or below this many square degrees count as no area: clipping a shape
-# that only touches the box's edge leaves a degenerate ring with rounding dust.
-AREA_TOLERANCE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -61,16 +58,25 @@ def assemble_rings(vertices: DataFrame) -> DataFrame:
     return rings.select("layer", "feature_id", "ring_id", "is_hole", open_ring.alias("points"))
 
 
+def _next_points(pts: Column) -> Column:
+    """The point that follows each point of an open ring."""
+    return F.concat(F.slice(pts, 2, F.size(pts)), F.slice(pts, 1, 1))
+
+
 def _edge_sums(points: Column) -> Column:
-    """Shoelace sums over the edges of an open ring: struct(a2 = 2*signed area, cx6, cy6)."""
+    """Shoelace sums over the edges of an open ring: struct(a2 = 2*signed area, cx6, cy6).
+
+    Edges are measured from the ring's first point, which keeps the area of small
+    shapes far from the origin exact enough.
+    """
     init = F.struct(F.lit(0.0).alias("a2"), F.lit(0.0).alias("cx6"), F.lit(0.0).alias("cy6"))
 
     def sums(pts):
-        shifted = F.concat(F.slice(pts, 2, F.size(pts)), F.slice(pts, 1, 1))
-        edges = F.zip_with(pts, shifted, lambda p, q: F.struct(
-            (p["x"] * q["y"] - q["x"] * p["y"]).alias("c"),
-            (p["x"] + q["x"]).alias("sx"),
-            (p["y"] + q["y"]).alias("sy"),
+        x0, y0 = F.element_at(pts, 1)["x"], F.element_at(pts, 1)["y"]
+        edges = F.zip_with(pts, _next_points(pts), lambda p, q: F.struct(
+            ((p["x"] - x0) * (q["y"] - y0) - (q["x"] - x0) * (p["y"] - y0)).alias("c"),
+            (p["x"] + q["x"] + x0).alias("sx"),
+            (p["y"] + q["y"] + y0).alias("sy"),
         ))
         total = F.aggregate(edges, init, lambda acc, e: F.struct(
             (acc["a2"] + e["c"]).alias("a2"),
@@ -207,17 +213,15 @@ def _clip_edge(points: Column, inside, cross) -> Column:
     return let(points, clip)
 
 
-def _at_x(edge: Column):
-    def cross(p, q):
-        t = (edge - p["x"]) / (q["x"] - p["x"])
-        return F.struct(edge.alias("x"), (p["y"] + t * (q["y"] - p["y"])).alias("y"))
-    return cross
-
+def _crossing(edge: Column, across: str, along: str):
+    """Where a segment meets the line ``across = edge``; an end that lies on the line is returned as it is."""
 
-def _at_y(edge: Column):
     def cross(p, q):
-        t = (edge - p["y"]) / (q["y"] - p["y"])
-        return F.struct((p["x"] + t * (q["x"] - p["x"])).alias("x"), edge.alias("y"))
+        t = (edge - p[across]) / (q[across] - p[across])
+        met = F.when(p[across] == edge, p[along]).when(q[across] == edge, q[along])
+        place = {across: edge, along: met.otherwise(p[along] + t * (q[along] - p[along]))}
+        return F.struct(place["x"].alias("x"), place["y"].alias("y"))
+
     return cross
 
 
@@ -225,10 +229,10 @@ def clip_rings(rings: DataFrame, box: Box) -> DataFrame:
     """Clip every ring to a rectangle, one edge per projection (each pass reads the last one's array)."""
     xmin, ymin, xmax, ymax = _lit(box.xmin), _lit(box.ymin), _lit(box.xmax), _lit(box.ymax)
     passes = [
-        (lambda p: p["x"] >= xmin, _at_x(xmin)),
-        (lambda p: p["x"] <= xmax, _at_x(xmax)),
-        (lambda p: p["y"] >= ymin, _at_y(ymin)),
-        (lambda p: p["y"] <= ymax, _at_y(ymax)),
+        (lambda p: p["x"] >= xmin, _crossing(xmin, "x", "y")),
+        (lambda p: p["x"] <= xmax, _crossing(xmax, "x", "y")),
+        (lambda p: p["y"] >= ymin, _crossing(ymin, "y", "x")),
+        (lambda p: p["y"] <= ymax, _crossing(ymax, "y", "x")),
     ]
     out = rings
     for inside, cross in passes:
@@ -245,17 +249,62 @@ def crop_rings(rings: DataFrame, box: Box) -> DataFrame:
     return clip_rings(rings.where(overlaps), box)
 
 
+def cropped_bounds(rings: DataFrame, box: Box) -> DataFrame:
+    """Bounding box of each feature within a box; ``rings`` are cut to it by ``crop_rings``.
+
+    Features that only touch the box have no row. Cutting a ring leaves connecting
+    lines along the box's sides that bound nothing: there the ring runs forth and
+    back. So a stretch of a side counts only if the directions of the edges on it,
+    with outer rings taken one way round and holes the other, do not cancel out.
+    Edges inside the box always count.
+    """
+    p, q = F.col("edge.p"), F.col("edge.q")
+    sides = [("x", _lit(box.xmin)), ("x", _lit(box.xmax)), ("y", _lit(box.ymin)), ("y", _lit(box.ymax))]
+    side = F.coalesce(*[
+        F.when((p[axis] == at) & (q[axis] == at), F.struct(F.lit(axis).alias("axis"), at.alias("at"))) for axis, at in sides
+    ])
+    turns = F.when(F.col("is_hole"), -1).otherwise(1) * F.signum(F.col("signed_area")).cast("int")
+    edges = (
+        ring_measures(rings)
+        .withColumn("edge", F.explode(let(F.col("points"), lambda pts: F.zip_with(
+            pts, _next_points(pts), lambda a, b: F.struct(a.alias("p"), b.alias("q"))))))
+        .where(p != q)
+        .select("layer", "feature_id", "edge", side.alias("side"), turns.alias("turns"))
+    )
+    inner = edges.where("side is null").select("layer", "feature_id", F.explode(F.array(p, q)).alias("p")).select(
+        "layer", "feature_id", "p.x", "p.y")
+
+    def end(point, step):
+        along = F.when(F.col("side.axis") == "x", point["y"]).otherwise(point["x"])
+        return F.struct(along.alias("place"), step.alias("step"))
+
+    in_order = Window.partitionBy("layer", "feature_id", "side").orderBy("place")
+    stretches = (
+        edges.where("side is not null")
+        .select("layer", "feature_id", "side", F.explode(F.array(end(p, F.col("turns")), end(q, -F.col("turns")))).alias("end"))
+        .groupBy("layer", "feature_id", "side", F.col("end.place").alias("place")).agg(F.sum("end.step").alias("step"))
+        .withColumn("covered", F.sum("step").over(in_order))
+        .withColumn("until", F.lead("place").over(in_order))
+        .where("covered <> 0")
+        .select("layer", "feature_id", "side", F.explode(F.array("place", "until")).alias("place"))
+    )
+    on_x = F.col("side.axis") == "x"
+    outer = stretches.select(
+        "layer", "feature_id",
+        F.when(on_x, F.col("side.at")).otherwise(F.col("place")).alias("x"),
+        F.when(on_x, F.col("place")).otherwise(F.col("side.at")).alias("y"),
+    )
+    return inner.union(outer).groupBy("layer", "feature_id").agg(
+        F.min("x").alias("xmin"), F.min("y").alias("ymin"), F.max("x").alias("xmax"), F.max("y").alias("ymax")
+    )
+
+
 def crop_to_extent(vertices: DataFrame, layer: str, box: Box) -> DataFrame:
     """Each feature of a layer intersected with a box: remaining area and its bounding box."""
     rings = crop_rings(assemble_rings(vertices.where(F.col("layer") == layer)), box)
-    measured = feature_measures(rings)
-    flat = rings.select("feature_id", F.explode("points").alias("p"))
-    bounds = flat.groupBy("feature_id").agg(
-        F.min("p.x").alias("xmin"), F.min("p.y").alias("ymin"), F.max("p.x").alias("xmax"), F.max("p.y").alias("ymax")
-    )
     return (
-        measured.where(F.col("area") > AREA_TOLERANCE)
-        .join(bounds, "feature_id")
+        feature_measures(rings)
+        .join(cropped_bounds(rings, box), ["layer", "feature_id"])
         .select("feature_id", "area", "xmin", "ymin", "xmax", "ymax")
     )
 
@@ -316,7 +365,8 @@ def neighbour_country_labels(features: DataFrame, vertices: DataFrame, home_iso3
         .join(F.broadcast(extent), "_extent")
     )
     box = Box(F.col("_xmin"), F.col("_ymin"), F.col("_xmax"), F.col("_ymax"))
-    measured = feature_measures(crop_rings(rings, box)).where(F.col("area") > AREA_TOLERANCE)
+    cropped = crop_rings(rings, box)
+    measured = feature_measures(cropped).join(cropped_bounds(cropped, box), ["layer", "feature_id"], "left_semi")
     named = tidy_area_names(features, default_label, aliases)
     home_label = named.where(F.col("iso3") == home_iso3).select(F.max("map_lab")).scalar()
     return (

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from marketscore.plans.geometry import Box, area_centroids, boundary_rings, crop_to_extent, layer_extent
+from marketscore.plans.geometry import Box, area_centroids, boundary_rings, crop_to_extent, layer_extent, neighbour_country_labels
 
 SCHEMA = "layer string, feature_id bigint, ring_id int, is_hole boolean, seq int, x double, y double"
 
@@ -35,6 +35,43 @@ def test_crop_drops_outside_and_edge_only(spark):
     assert got == {1, 3}
 
 
+def test_crop_bounds_only_what_is_inside(spark):
+    """Expected bounds are read off the drawn shapes."""
+    c_shape = [(8, 0), (12, 0), (12, 9), (8, 9), (8, 7), (11, 7), (11, 5), (8, 5)]
+    rows = ring("county", 1, 0, False, c_shape)  # an arm below y=5 and one from y=7, joined right of the box
+    rows += ring("county", 2, 0, False, [(1, 1), (3, 1), (3, 2), (1, 2)])
+    rows += ring("county", 2, 1, False, [(10, 3), (12, 3), (12, 4), (10, 4)], reverse=True)  # touches the box
+    rows += ring("county", 3, 0, False, [(5, 5), (5 + 5e-7, 5), (5 + 5e-7, 5 + 5e-7), (5, 5 + 5e-7)])
+    rows += ring("county", 4, 0, False, [(-5, -5), (20, -5), (20, 20), (-5, 20)], reverse=True)  # holds the box
+    rows += ring("county", 5, 0, False, [(10, 0), (13, -1), (13, 3)])  # touches at a corner and along nothing
+    rows += ring("county", 6, 0, False, [(0, 0), (10, 0), (10, 6), (0, 6)])
+    rows += ring("county", 6, 1, True, [(0, 0), (10, 0), (10, 2), (0, 2)])  # a hole along the box's side
+    v = spark.createDataFrame(rows, SCHEMA)
+    got = {r["feature_id"]: tuple(r)[1:] for r in crop_to_extent(v, "county", Box(0, 0, 10, 6)).collect()}
+    assert set(got) == {1, 2, 3, 4, 6}
+    assert got[1] == pytest.approx((10, 8, 0, 10, 5))
+    assert got[2] == pytest.approx((2, 1, 1, 3, 2))
+    assert got[3][0] == pytest.approx(25e-14, rel=1e-6)
+    assert got[4] == pytest.approx((60, 0, 0, 10, 6))
+    assert got[6] == pytest.approx((40, 0, 2, 10, 6))
+
+
+def test_neighbour_labels_sit_at_centroids(spark):
+    features = spark.createDataFrame(
+        [(1, "state", "Home", "HOM", None), (2, "country", "Home", "HOM", "Home"), (3, "country", "East", "EAS", "East"),
+         (4, "country", "Far", "FAR", "Far"), (5, "country", "Claimed", "CLA", None)],
+        "feature_id long, layer string, adm0_name string, iso3 string, map_lab string",
+    ).withColumn("disp_area", F.lit("NO"))
+    rows = ring("state", 1, 0, False, SQUARE) + ring("country", 2, 0, False, SQUARE)
+    rows += ring("country", 3, 0, False, [(4, 0), (9, 0), (9, 2), (4, 2)])
+    rows += ring("country", 4, 0, False, [(5, 0), (9, 0), (9, 2), (5, 2)])
+    rows += ring("country", 5, 0, False, [(0, 4), (4, 4), (4, 9), (0, 9)])
+    v = spark.createDataFrame(rows, SCHEMA)
+    labels = neighbour_country_labels(features, v, "HOM", 1.0, "Disputed", {"East": "E"}).collect()
+    got = {r["feature_id"]: (r["location_label"], r["x"], r["y"]) for r in labels}
+    assert got == {3: ("E", 4.5, 1.0), 5: ("Disputed", 2.0, 4.5)}
+
+
 def test_hole_and_direction(spark):
     rows = ring("country", 1, 0, False, SQUARE, reverse=True) + ring("country", 1, 1, True, HOLE)
     v = spark.createDataFrame(rows, SCHEMA)
