@@ -21,7 +21,7 @@ from marketscore.plans import geometry, map_layers, reports, scoring
 from marketscore.session import read_table, stage_table, table_path
 from marketscore.sources import exports, ingest
 from marketscore.sources.survey import read_survey, read_survey_columns
-from marketscore.spec import MARKET_KEYS
+from marketscore.spec import DEFAULT_SPEC, MARKET_KEYS, ScoreSpec
 from marketscore.streaming import incremental, progress
 
 
@@ -113,12 +113,13 @@ def infrastructure_pillar(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.infrastructure_pillar(_survey(spark, data_dir))
 
 
-def score_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.score_markets(_survey(spark, data_dir))
+def score_markets(spark: SparkSession, data_dir: str, spec: ScoreSpec = DEFAULT_SPEC) -> DataFrame:
+    """Scores by a form's own settings: its column patterns, answer codes, weights and key columns."""
+    return scoring.score_markets(_survey(spark, data_dir), spec)
 
 
-def score_markets_attainable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.score_markets_attainable(_survey(spark, data_dir))
+def score_markets_attainable(spark: SparkSession, data_dir: str, spec: ScoreSpec = DEFAULT_SPEC) -> DataFrame:
+    return scoring.score_markets_attainable(_survey(spark, data_dir), spec)
 
 
 def score_counties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,17 +326,20 @@ def neighbour_country_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Streams and incremental scoring --------------------------------------------------------
 
-def stream_interview_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = incremental.new_state_root(spark, "stream_interview_counts")
+# Each takes the folder of its state. A call with the folder of an earlier one resumes
+# there; without a folder, the job starts afresh under the checkpoint folder.
+
+def stream_interview_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    root = state_dir or incremental.new_state_root(spark, "stream_interview_counts")
     return progress.stream_interview_counts(spark, table_path(data_dir, "vendor_interviews"), root)
 
 
-def stream_market_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = incremental.new_state_root(spark, "stream_market_scores")
+def stream_market_scores(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    root = state_dir or incremental.new_state_root(spark, "stream_market_scores")
     return incremental.stream_market_scores(spark, table_path(data_dir, "vendor_interviews"), root)
 
 
-def score_markets_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = incremental.new_state_root(spark, "score_markets_incremental")
+def score_markets_incremental(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    root = state_dir or incremental.new_state_root(spark, "score_markets_incremental")
     batches = incremental.export_batches(spark, table_path(data_dir, "vendor_interviews"))
     return incremental.score_batches(spark, batches, root)

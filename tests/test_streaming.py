@@ -10,7 +10,7 @@ from compare import assert_same_rows
 from marketscore import jobs
 from marketscore.sources.survey import read_survey
 from marketscore.streaming.incremental import IncrementalScores, score_batches, stream_market_scores
-from marketscore.streaming.progress import stream_interview_counts
+from marketscore.streaming.progress import collection_counts, stream_interview_counts
 
 
 ROUNDS = ["2024-01", "2024-02"]
@@ -81,3 +81,20 @@ def test_stream_interview_counts(spark, data_root, scratch_dir):
         latest.alias("l"), [F.col(f"s.{k}").eqNullSafe(F.col(f"l.{k}")) for k in keys]
     ).select("s.*", "l.last_submission_time")
     assert_same_rows(got.toPandas(), expected.select(*got.columns).toPandas())
+
+
+def test_jobs_resume_from_their_state_folder(spark, data_root, scratch_dir):
+    """A new upload is taken up where the earlier call stopped, in one batch."""
+    data_dir = os.path.join(scratch_dir, "data")
+    source = os.path.join(data_dir, "vendor_interviews.parquet")
+    uploads = split_export(os.path.join(data_root, "odd"), os.path.join(scratch_dir, "in"), 3)
+    os.makedirs(source)
+    state = os.path.join(scratch_dir, "state")
+    for names in (["part-000.parquet"], ["part-001.parquet", "part-002.parquet"]):
+        for name in names:
+            os.link(os.path.join(uploads, name), os.path.join(source, name))
+        got = jobs.stream_interview_counts(spark, data_dir, state)
+    batches = spark.read.parquet(os.path.join(state, "batches")).collect()
+    assert sorted(r["batch_id"] for r in batches) == [0, 1]
+    expected = collection_counts(spark.read.parquet(source))
+    assert_same_rows(got.toPandas(), expected.select(*got.columns).toPandas())
