@@ -140,12 +140,13 @@ def near_duplicate_classes(
     Rows without an id have no row here.
 
     Texts that share a band of four signature coordinates are candidates (0.01 %
-    of pairs at the threshold share none). A band's texts are compared with
-    ``hubs`` of them, never all with all: one text of each of the largest classes
-    found so far, the one with the most links. This repeats among texts of
-    different classes until a round finds no link. Every reported link is
-    checked on the full shingle sets. A link can go unseen only between two
-    texts that were never hubs, and only matters if no other path joins them.
+    of pairs at the threshold share none). In each round every band picks some of
+    its texts, at first ``hubs``, and compares them with all its texts of other
+    classes; they then leave the band, as no pair of theirs is open. This goes on,
+    with four times as many each round, until no band holds texts of two classes.
+    So of all candidates only those are skipped that other links already join or
+    whose sizes alone rule the threshold out. Every link is checked on the full
+    shingle sets.
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
@@ -168,28 +169,33 @@ def near_duplicate_classes(
         sketched.select("id", "elements").join(members.select("id").distinct(), "id", "left_semi")
         .dropDuplicates(["id"])
     )
-    elements = stage_table(spark, elements, "near_duplicate_elements")
+    elements = stage_table(spark, elements.withColumn("size", F.length("elements")), "near_duplicate_elements")
+    members = members.join(elements.select("id", "size"), "id")
 
-    links = spark.createDataFrame([], "a long, b long")
-    tried, forest = links, links
+    tried = forest = spark.createDataFrame([], "a long, b long")
+    picked = 1
     while True:
-        degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
-        labelled = (
-            members.join(forest.select(F.col("a").alias("id"), "b"), "id", "left")
-            .join(degrees, "id", "left")
-            .select("band", "id", F.coalesce("b", "id").alias("class"), F.coalesce("links", F.lit(0)).alias("links"))
+        labelled = members.join(forest.select(F.col("a").alias("id"), "b"), "id", "left").select(
+            "band", "id", "size", F.coalesce("b", "id").alias("class")
         )
+        mixed = labelled.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
+        labelled = labelled.join(mixed.select("band"), "band", "left_semi").checkpoint()
+        if labelled.isEmpty():
+            break
         largest = Window.partitionBy("band").orderBy(F.desc("n"), F.xxhash64("hub"), "hub")
         chosen = (
-            labelled.groupBy("band", "class")
-            .agg(F.count("*").alias("n"), F.expr("max_by(id, struct(links, xxhash64(id)))").alias("hub"))
+            labelled.groupBy("band", "class", F.expr(f"pmod(xxhash64(id), {picked})").alias("part"))
+            .agg(F.count("*").alias("n"), F.expr("max_by(struct(id, size), struct(xxhash64(id), id))").alias("text"))
+            .select("band", "n", F.col("class").alias("hub_class"), F.col("text.id").alias("hub"), F.col("text.size").alias("hub_size"))
             .withColumn("rank", F.row_number().over(largest))
-            .where(F.col("rank") <= hubs)
-            .select("band", "hub", F.col("class").alias("hub_class"))
+            .where(F.col("rank") <= hubs * picked)
+            .drop("n", "rank")
+            .checkpoint()
         )
         pairs = (
             labelled.join(chosen, "band")
             .where("class <> hub_class")
+            .where(F.least("size", "hub_size") >= threshold * F.greatest("size", "hub_size"))
             .select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b"))
             .distinct()
             .join(tried, ["a", "b"], "left_anti")
@@ -202,10 +208,11 @@ def near_duplicate_classes(
             .mapInPandas(_similar(threshold), "a long, b long")
             .checkpoint()
         )
-        if found.isEmpty():
-            break
-        tried, links = tried.union(pairs), links.union(found)
-        forest = star_forest(forest.union(found))
+        if not found.isEmpty():
+            forest = star_forest(forest.union(found))
+        tried = tried.union(pairs)
+        members = labelled.drop("class").join(chosen.select("band", F.col("hub").alias("id")), ["band", "id"], "left_anti")
+        picked *= 4
 
     return (
         sketched.select("id", "content1", "content2").distinct()

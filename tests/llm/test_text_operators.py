@@ -87,6 +87,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(r.doc_id for r in drop_near_duplicates(df).collect()) == sorted(set(cls))
 
 
+def test_near_duplicates_among_variants_of_a_template(spark):
+    template, texts = words(1, 200), []
+    for i in range(300):
+        at = i * 7 % 170
+        texts.append(" ".join(template[:at] + words(100 + i, 30) + template[at + 30 :]))
+    texts += [" ".join(template[:at] + [f"edit{at}"] + template[at + 1 :]) for at in (50, 150)]
+    got = near_duplicate_classes(documents(spark, texts), hubs=1).where("doc_id >= 300").collect()
+    assert {r.class_id for r in got} == {300}
+
+
 def test_repeated_passages_are_found_whole(spark):
     shared, texts = words(1, 60), []
     for i in range(4):
