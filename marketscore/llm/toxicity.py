@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -15,9 +16,14 @@ from pyspark.sql import functions as F
 from marketscore.llm.clause_grammar import INSULT, INSULTS, OTHER, SYMBOL_OF, THREAT, THREATS, clause_weights
 from marketscore.session import checkpoint_root, stage_table
 
-_TOKEN = re.compile(r"\w+(?:'\w+)?|[.,;:!?|\n]")
-_CLAUSE_ENDS = frozenset(".,;:!?|\n")
-_STEM_LETTERS = range(4, 9)
+#: Vowel signs and accents, which are parts of words.
+_MARKS = "".join(c for c in map(chr, range(0x300, 0x20000)) if unicodedata.category(c)[0] == "M")
+_CLAUSE_ENDS = frozenset(".,;:!?|\n。，、；：！？।؟،؛۔")
+_TOKEN = re.compile(rf"[\w{_MARKS}]+(?:'\w+)?|[{''.join(sorted(_CLAUSE_ENDS))}]")
+#: Scripts that put no space between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff]")
+#: Letters of a stem: words of scripts without letter case are often shorter.
+_STEM_LETTERS, _CASELESS_STEM_LETTERS = range(4, 9), range(2, 9)
 
 #: Evidence (a log-odds) of a built-in insult or threat that the labels say nothing about.
 BUILT_IN_EVIDENCE = 4.0
@@ -25,12 +31,25 @@ BUILT_IN_EVIDENCE = 4.0
 DEFAULT_CURVE = (1.0, -3.0)
 
 
+def _tokens(text: str) -> list[str]:
+    """Words in lower case and clause ends. Where words are not spaced, one may start at every letter."""
+    tokens = _TOKEN.findall(text.lower())
+    if text.isascii() or not _UNSPACED.search(text):
+        return tokens
+    longest = _STEM_LETTERS[-1]
+    return [
+        part
+        for token in tokens
+        for part in ([token[i : i + longest] for i in range(len(token))] if _UNSPACED.search(token) else [token])
+    ]
+
+
 def _stem_counts(text: str) -> Counter:
-    """How often each word start occurs, among words that begin in lower case."""
+    """How often each word start occurs."""
     counts: Counter = Counter()
-    for word, n in Counter(_TOKEN.findall(text)).items():
-        if word[0].islower():
-            for letters in _STEM_LETTERS:
+    for word, n in Counter(_tokens(text)).items():
+        if word[0].isalpha():
+            for letters in _STEM_LETTERS if word[0].islower() else _CASELESS_STEM_LETTERS:
                 if len(word) < letters:
                     break
                 counts[word[:letters]] += n
@@ -108,23 +127,19 @@ def evidence_reader(stems: dict[str, tuple[float, float]]) -> Callable[[str], fl
     A stem's occurrences count by the weight that the grammar gives them in
     their clause; from one to two, evidence moves from its first value to its second.
     """
-    built_in = {
-        word: (BUILT_IN_EVIDENCE, BUILT_IN_EVIDENCE)
-        for word in [*INSULTS, *THREATS]
-        if not any(word.startswith(s) or s.startswith(word) for s in stems)
-    }
-    lexicon = stems | built_in
-    heads = {stem[:3] for stem in lexicon}
-    lengths = sorted({len(stem) for stem in lexicon})
+    lexicon = {word: (BUILT_IN_EVIDENCE, BUILT_IN_EVIDENCE) for word in [*INSULTS, *THREATS]} | stems
+    built_in = lexicon.keys() - stems.keys()
+    heads = {stem[:2] for stem in lexicon}
+    lengths = sorted({len(stem) for stem in stems})
 
     def stem_of(word: str) -> str | None:
-        if word in built_in or word.lower() in built_in:
-            return word.lower()
+        if word in built_in:
+            return word
         return next((word[:n] for n in lengths if word[:n] in stems), None)
 
     def read(text: str) -> float:
-        tokens = _TOKEN.findall(text)
-        hits = [i for i, token in enumerate(tokens) if token[:3].lower() in heads]
+        tokens = _tokens(text)
+        hits = [i for i, token in enumerate(tokens) if token[:2] in heads]
         weights: Counter = Counter()
         done = 0
         for i in hits:
@@ -136,9 +151,9 @@ def evidence_reader(stems: dict[str, tuple[float, float]]) -> Callable[[str], fl
             done = i
             while done < len(tokens) and tokens[done] not in _CLAUSE_ENDS:
                 done += 1
-            found = [stem_of(token) if token[:3].lower() in heads else None for token in tokens[start:done]]
+            found = [stem_of(token) if token[:2] in heads else None for token in tokens[start:done]]
             symbols = [
-                SYMBOL_OF.get(token.lower(), OTHER) if stem is None else THREAT if stem in THREATS else INSULT
+                SYMBOL_OF.get(token, OTHER) if stem is None else THREAT if stem in THREATS else INSULT
                 for token, stem in zip(tokens[start:done], found)
             ]
             for stem, weight in zip(found, clause_weights(symbols)):

@@ -18,7 +18,7 @@ from marketscore.llm.repeated_passages import repeated_passages
 from marketscore.llm.sequence_packing import best_fit_decreasing, fewest_bins, pack_sequences
 from marketscore.llm.source_mix import mix_sources, repeat_to_mix
 from marketscore.llm.text_quality import score_quality
-from marketscore.llm.toxicity import score_toxicity
+from marketscore.llm.toxicity import evidence_reader, learn_stems, score_toxicity
 from marketscore.llm.url_rules import judge_urls
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, size string, row string"
@@ -244,6 +244,22 @@ def test_toxicity_without_labels(spark):
     assert scores[0] > 0.3 > scores[1] == scores[2] == scores[3]
 
 
+def labelled(spark, texts):
+    """Examples from (text, toxic) pairs."""
+    return spark.createDataFrame([(i, t, x) for i, (t, x) in enumerate(texts)], "doc_id long, text string, toxic int")
+
+
+def test_insults_count_in_any_case_and_script(spark):
+    # Made-up insults and sentences for this test.
+    insults = ["loser", "Blödmann", "मूर्ख", "غبي", "笨蛋"]
+    texts = [(f"{x} {' '.join(words(40 * i + k, 6))}", 1) for i, x in enumerate(insults) for k in range(40)]
+    texts += [(" ".join(words(1000 + k, 7)), 0) for k in range(400)]
+    read = evidence_reader(learn_stems(labelled(spark, texts)))
+    for insult in ["loser", "Loser", "LOSER", "IDIOT", "BLÖDMANN", "मूर्ख", "غبي", "他是笨蛋吗"]:
+        assert read(f"so {insult} .") > 1, insult
+    assert read("a fine day") == 0
+
+
 def test_quality_agrees_with_labels(spark, small):
     labels = spark.read.parquet(f"{small}/labels.parquet")
     rows = queries.document_quality(spark, small).join(labels, "doc_id").collect()
