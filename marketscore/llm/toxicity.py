@@ -81,23 +81,30 @@ def _surprise(toxic: int, clean: int, toxic_all: int, clean_all: int) -> float:
 
 
 def learn_stems(
-    examples: DataFrame, stems: int = 200, surprise: float = 15.0, least_share: float = 0.01
+    examples: DataFrame, stems: int = 200, surprise: float = 15.0, false_stems: float = 0.05
 ) -> dict[str, tuple[float, float]]:
     """Word starts that mark toxic texts, each with its evidence when it occurs once and more often.
 
     ``examples`` has ``text`` and ``toxic`` (0 or 1). At most ``stems`` are kept, those with
-    the largest log-likelihood ratio, at least ``surprise``; none starts another, and each
-    occurs in three toxic examples and ``least_share`` of them at least.
+    the largest log-likelihood ratio; none starts another, and each occurs in three toxic
+    examples at least. The ratio must reach ``surprise``, and more the more stems are tested:
+    chance alone passes ``false_stems`` of them on average at most.
     """
     totals = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
     toxic_all, clean_all = totals.get(1, 0), totals.get(0, 0)
     if not toxic_all or not clean_all:
         return {}
     columns = ["clean1", "toxic1", "clean2", "toxic2"]
-    counted = (
+    tested = (
         examples.mapInPandas(_count_stems, "stem string, clean1 long, toxic1 long, clean2 long, toxic2 long")
         .groupBy("stem").agg(*[F.sum(c).alias(c) for c in columns])
-        .where(F.col("toxic1") >= max(3, least_share * toxic_all))
+        .where("toxic1 >= 3")
+        .checkpoint()
+    )
+    # A ratio above x has a chance of exp(-x / 2) at most; each stem is tested for one and for more occurrences.
+    surprise = max(surprise, 2 * math.log(2 * max(tested.count(), 1) / false_stems))
+    counted = (
+        tested
         .orderBy(F.desc(F.expr("greatest(toxic1 / (clean1 + 1), toxic2 / (clean2 + 1)) * ln(1 + toxic1)")), "stem")
         .limit(100 * stems)
         .collect()

@@ -260,6 +260,13 @@ def test_insults_count_in_any_case_and_script(spark):
     assert read("a fine day") == 0
 
 
+def test_rare_insults_are_learned_beside_many_common_ones(spark):
+    # Made-up insults for this test.
+    texts = [("blarghead", 1)] * 3000 + [("zumpfel", 1)] * 25 + [("fine day", 0)] * 3000
+    stems = learn_stems(labelled(spark, texts))
+    assert any("zumpfel".startswith(s) for s in stems)
+
+
 def test_quality_agrees_with_labels(spark, small):
     labels = spark.read.parquet(f"{small}/labels.parquet")
     rows = queries.document_quality(spark, small).join(labels, "doc_id").collect()
