@@ -30,7 +30,9 @@ INLINE = frozenset(
 #: Elements whose end tags matter: what they hold shares their role.
 CONTAINERS = frozenset("article aside body button dialog div fieldset footer form header main menu nav ol section table td ul".split())
 CONTENT_TAGS = frozenset("article main".split())
-BOILERPLATE_TAGS = frozenset("aside button dialog fieldset footer form menu nav".split())
+BOILERPLATE_TAGS = frozenset("aside button dialog footer menu nav".split())
+#: Boilerplate that may also stand around a whole page.
+WRAPPER_TAGS = frozenset("fieldset form".split())
 #: Parts of class, id and role names that mark what surrounds an article.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs byline comment comments complementary consent contentinfo cookie "
@@ -38,8 +40,15 @@ BOILERPLATE_NAMES = frozenset(
     "pagination pager popup promo recommended related respond search share sharing sidebar signup skip social sponsor "
     "sponsored subscribe tags toolbar widget".split()
 )
+#: Those among them that also name a wrapper around a whole page, by what it holds.
+WRAPPER_NAMES = frozenset("banner footer form header login masthead menu nav navbar navigation search toolbar".split())
+#: With these, a sidebar's name stands for the layout of a page.
+LAYOUT_NAMES = frozenset("content layout main page site".split())
+#: A name that starts so ("has-sidebar") tells what is around an element, not what it is.
+_MODIFIER = re.compile(r"(?:has|with|without|no)[-_]", re.IGNORECASE)
 
-OUTSIDE, NEUTRAL, INSIDE = -1, 0, 1
+#: WRAPPED is boilerplate in which an article may still begin.
+WRAPPED, OUTSIDE, NEUTRAL, INSIDE = -2, -1, 0, 1
 
 
 @dataclass
@@ -54,6 +63,7 @@ def text_blocks(page: str) -> Iterator[Block]:
     """The page's runs of text between block-level tags, in order, without empty ones.
 
     ``role`` says whether an enclosing element marks boilerplate (which wins) or an article.
+    An article inside a form or a wrapper named for the page's layout is an article still.
     """
     stack: list[tuple[str, int]] = []
     parts: list[str] = []
@@ -69,7 +79,7 @@ def text_blocks(page: str) -> Iterator[Block]:
         if text:
             words = len(_WORDS.findall(text))
             links = len(_WORDS.findall(html.unescape(" ".join(linked)))) if linked else 0
-            yield Block(text, words, min(1.0, links / words) if words else float(bool(linked)), role())
+            yield Block(text, words, min(1.0, links / words) if words else float(bool(linked)), max(role(), OUTSIDE))
         parts.clear()
         linked.clear()
 
@@ -107,12 +117,18 @@ def _role(tag: str, attributes: str, around: int) -> int:
     names = {
         word.lower()
         for found in _NAMES.findall(attributes)
-        for word in re.split(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])", "".join(found))
+        for name in "".join(found).split()
+        if not _MODIFIER.match(name)
+        for word in re.split(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])", name)
     }
     if around == OUTSIDE or tag in BOILERPLATE_TAGS:
         return OUTSIDE
-    if tag != "body" and names & BOILERPLATE_NAMES and not (tag in CONTENT_TAGS and around == NEUTRAL and "comment" not in names):
-        return OUTSIDE
+    marks = names & BOILERPLATE_NAMES
+    if tag != "body" and marks and not (tag in CONTENT_TAGS and around in (NEUTRAL, WRAPPED) and "comment" not in names):
+        wrappers = WRAPPER_NAMES | {"sidebar"} if names & LAYOUT_NAMES else WRAPPER_NAMES
+        return WRAPPED if marks <= wrappers else OUTSIDE
+    if tag in WRAPPER_TAGS:
+        return WRAPPED
     if tag == "header":
         return INSIDE if around == INSIDE else OUTSIDE
     return INSIDE if tag in CONTENT_TAGS else around

@@ -198,6 +198,18 @@ def test_main_text(spark):
     assert got[1] == (text, len(text)) and got[2] == got[3] == ("", 0) and got[5] == ("Cut", 3)
 
 
+def test_main_text_inside_page_wide_wrappers(spark):
+    article = "<article><p>Prices rose again.</p></article>"
+    kept = [
+        '<form id="aspnetForm"><div class="search">Find</div>{}</form>', '<div class="has-sidebar">{}</div>',
+        '<div id="page" class="with-header">{}</div>', '<div class="content-sidebar-wrap">{}</div>', '<div class="nav-open">{}</div>',
+    ]
+    dropped = ['<div class="comments">{}</div>', "<aside>{}</aside>", '<form><div class="related">{}</div></form>', '<div class="sidebar">{}</div>']
+    pages = [(i, f"<body>{around.format(article)}</body>") for i, around in enumerate(kept + dropped)]
+    got = extract_main_text(spark.createDataFrame(pages, "page_id long, html string")).orderBy("page_id").collect()
+    assert [r.text for r in got] == ["Prices rose again."] * len(kept) + [""] * len(dropped)
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(queries.URL_RULES, "host string, path string, verdict string")
     cases = {
