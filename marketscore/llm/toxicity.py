@@ -20,6 +20,9 @@ from marketscore.session import checkpoint_root, stage_table
 _MARKS = "".join(c for c in map(chr, range(0x300, 0x20000)) if unicodedata.category(c)[0] == "M")
 _CLAUSE_ENDS = frozenset(".,;:!?|\n。，、；：！？।؟،؛۔")
 _TOKEN = re.compile(rf"[\w{_MARKS}]+(?:'\w+)?|[{''.join(sorted(_CLAUSE_ENDS))}]")
+_PLAIN_TOKEN = re.compile(r"\w+(?:'\w+)?|[.,;:!?|\n]")
+#: Where marks and scripts without spaces or with clause ends of their own are found; other text takes the plain pattern.
+_BEYOND_PLAIN = re.compile("[\u0300-\u036f\u0483-\u1fff\u20d0-\u20ff\u2c00-\U0010ffff]")
 #: Scripts that put no space between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff]")
 #: Letters of a stem: words of scripts without letter case are often shorter.
@@ -33,8 +36,11 @@ DEFAULT_CURVE = (1.0, -3.0)
 
 def _tokens(text: str) -> list[str]:
     """Words in lower case and clause ends. Where words are not spaced, one may start at every letter."""
-    tokens = _TOKEN.findall(text.lower())
-    if text.isascii() or not _UNSPACED.search(text):
+    text = text.lower()
+    if text.isascii() or not _BEYOND_PLAIN.search(text):
+        return _PLAIN_TOKEN.findall(text)
+    tokens = _TOKEN.findall(text)
+    if not _UNSPACED.search(text):
         return tokens
     longest = _STEM_LETTERS[-1]
     return [
@@ -136,7 +142,8 @@ def evidence_reader(stems: dict[str, tuple[float, float]]) -> Callable[[str], fl
     """
     lexicon = {word: (BUILT_IN_EVIDENCE, BUILT_IN_EVIDENCE) for word in [*INSULTS, *THREATS]} | stems
     built_in = lexicon.keys() - stems.keys()
-    heads = {stem[:2] for stem in lexicon}
+    heads = {stem[:3] for stem in lexicon}
+    short = {stem for stem in stems if len(stem) < 3}
     lengths = sorted({len(stem) for stem in stems})
 
     def stem_of(word: str) -> str | None:
@@ -146,11 +153,15 @@ def evidence_reader(stems: dict[str, tuple[float, float]]) -> Callable[[str], fl
 
     def read(text: str) -> float:
         tokens = _tokens(text)
-        hits = [i for i, token in enumerate(tokens) if token[:2] in heads]
+        known = {token for token in set(tokens) if token[:3] in heads or token[:2] in short}
+        known = {token: stem for token in known if (stem := stem_of(token)) is not None}
+        if not known:
+            return 0.0
+        hits = [i for i, token in enumerate(tokens) if token in known]
         weights: Counter = Counter()
         done = 0
         for i in hits:
-            if i < done or stem_of(tokens[i]) is None:
+            if i < done:
                 continue
             start = i
             while start > done and tokens[start - 1] not in _CLAUSE_ENDS:
@@ -158,7 +169,7 @@ def evidence_reader(stems: dict[str, tuple[float, float]]) -> Callable[[str], fl
             done = i
             while done < len(tokens) and tokens[done] not in _CLAUSE_ENDS:
                 done += 1
-            found = [stem_of(token) if token[:2] in heads else None for token in tokens[start:done]]
+            found = [known.get(token) for token in tokens[start:done]]
             symbols = [
                 SYMBOL_OF.get(token, OTHER) if stem is None else THREAT if stem in THREATS else INSULT
                 for token, stem in zip(tokens[start:done], found)
