@@ -56,8 +56,8 @@ def mix_plan(sized: DataFrame, weights: Sequence[float], budget: float, most: fl
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = (
         _targets(sources, weights, budget, most)
-        .withColumn("whole", F.when(F.expr("source_size > 0"), F.floor(F.expr("target / source_size"))).otherwise(0))
-        .withColumn("rest", F.round(F.expr("target - whole * source_size")).cast("long"))
+        .withColumn("whole", F.when(F.expr("source_size > 0"), F.expr("cast(round(target) as bigint) div source_size")).otherwise(0))
+        .withColumn("rest", F.expr("cast(round(target) as bigint) - whole * source_size"))
         .checkpoint()
     )
     edge = plan.select("source", "rest", F.lit(0).cast("long").alias("edge"))

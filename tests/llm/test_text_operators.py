@@ -136,6 +136,12 @@ def test_mix_meets_every_target(spark):
     assert mixed.columns == DOCUMENT.replace(" long", "").replace(" string", "").split(", ")
 
 
+def test_mix_takes_a_source_whole_when_its_target_rounds_to_its_size(spark):
+    df = documents(spark, ["one two three"])
+    assert [(r.target, r.taken) for r in mix_sources(df, budget=0.9).collect()] == [(pytest.approx(2.7), 3)]
+    assert repeat_to_mix(df, budget=0.9).count() == 1
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
