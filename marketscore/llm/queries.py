@@ -15,6 +15,7 @@ from marketscore.llm.repeated_passages import repeated_passages
 from marketscore.llm.sequence_packing import pack_sequences
 from marketscore.llm.source_mix import mix_sources
 from marketscore.llm.text_quality import score_quality
+from marketscore.llm.token_alignment import align_tokens
 from marketscore.llm.toxicity import score_toxicity
 from marketscore.llm.url_rules import judge_urls
 from marketscore.session import read_table
@@ -34,6 +35,12 @@ def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -
         return file.read()
 
 
+def piece_model(folder: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:
+    """Contents of a sentence-piece model; the folder defaults to ``TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class of every document."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
@@ -91,3 +98,9 @@ def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from heuristics alone."""
     return score_quality(read_table(spark, data_dir, "documents"))
+
+
+def aligned_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer correspond in every document."""
+    documents = read_table(spark, data_dir, "documents")
+    return align_tokens(documents, tokenizer_file(name="byte_bpe_50k.json"), piece_model())
