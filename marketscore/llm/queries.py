@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketscore.llm.exact_duplicates import exact_duplicates
+from marketscore.llm.linked_secrets import linked_secrets
 from marketscore.llm.main_text import extract_main_text
 from marketscore.llm.near_duplicates import near_duplicate_classes
 from marketscore.llm.nearest_vectors import nearest_vectors
@@ -104,3 +105,8 @@ def aligned_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a piece tokenizer correspond in every document."""
     documents = read_table(spark, data_dir, "documents")
     return align_tokens(documents, tokenizer_file(name="byte_bpe_50k.json"), piece_model())
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, with the parts of logins that stand near each other."""
+    return linked_secrets(read_table(spark, data_dir, "documents"))
