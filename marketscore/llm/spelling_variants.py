@@ -20,7 +20,7 @@ WORD = "[A-Za-zÀ-ÿ]+"
 #: Gram sizes that the dictionary may hold.
 GRAM_SIZES = (4, 5, 6, 8, 11, 16, 24, 40, 80, 200)
 #: A gram that occurs more often than this in the vocabulary is pruned in favour of longer ones.
-GRAM_WORDS = 40
+GRAM_WORDS = 16
 #: Counters of the dictionary, which goes to every task. In a vocabulary far larger than this, more grams look frequent.
 COUNTERS = 1 << 20
 #: Different words that a task counts before it passes them on.
