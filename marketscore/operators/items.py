@@ -1,14 +1,9 @@
 """Item-level operators: availability modes, price medians and restock medians.
 
-Answers and restock points have a handful of possible values, so their modes and
-medians come from one grouped aggregate over the wide survey rows: ``mode`` keeps a
-count per answer, restock medians follow from how often each of four point values
-occurs, and both combine map-side.
-
-Price medians, of markets and of whole countries, come from one histogram: rows
-unpivoted to ``(market, item, price)`` and counted per distinct price. It is shuffled by
-market, item *and* price, which spreads a market with a third of all rows over many
-tasks, and it grows with the number of different prices, not of vendors.
+Restock points have four possible values, so their medians come from four counters in one
+grouped aggregate over the wide survey rows. Availability modes and price medians are read
+from counts (``operators.medians``) that merge before the shuffle, so a market
+with a third of all rows reaches no task as a whole.
 """
 
 from __future__ import annotations
@@ -18,7 +13,6 @@ from pyspark.sql import functions as F
 
 from marketscore.functions.expressions import (
     category_score,
-    category_sql,
     col,
     price_level_score,
     rescale_sql,
@@ -26,8 +20,9 @@ from marketscore.functions.expressions import (
     restock_margin_sql,
     row_total_sql,
 )
-from marketscore.operators.aggregates import median_from_counts, merge_on_keys, unpivot_items, value_counts
+from marketscore.operators.aggregates import merge_on_keys, unpivot_items
 from marketscore.operators.columns import SurveyLayout, quote, survey_layout
+from marketscore.operators.medians import medians, modes, name_groups
 from marketscore.spec import AVAILABILITY_POINTS, DEFAULT_SPEC, ScoreSpec
 
 
@@ -46,65 +41,33 @@ def _median_of_points(points: str) -> str:
     return f"CASE WHEN {total} > 0 THEN ({at(f'({total} + 1) div 2')} + {at(f'({total} div 2 + 1)')}) / 2 END"
 
 
-def item_stat_aggregates(layout: SurveyLayout, availability=True, restock=True) -> list[Column]:
-    """Per-item aggregates, named ``<stat>__<index>`` after the item's position in its family."""
-    aggs: list[Column] = []
-    if availability:
-        for i, (_, c) in enumerate(layout.availability):
-            aggs += [F.mode(col(c), True).alias(f"modal_answer__{i}"), F.count(col(c)).alias(f"n_answers__{i}")]
-    if restock:
-        for i, (_, stock, duration) in enumerate(layout.stocks):
-            points = restock_margin_sql(stock, duration)
-            aggs += [F.expr(_median_of_points(points)).alias(f"median_points__{i}"), F.expr(f"count({points})").alias(f"n_scored__{i}")]
-    return aggs
-
-
-def market_item_stats(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None,
-                      availability=True, restock=True) -> DataFrame:
-    """One row per market with modal answers and restock medians of its items."""
+def market_restock_medians(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
+    """One row per market: ``median_points__<i>`` and ``n_scored__<i>`` of each stocked item, by its place."""
     layout = _layout(survey, spec, layout)
-    aggs = item_stat_aggregates(layout, availability, restock)
+    aggs: list[Column] = []
+    for i, (_, stock, duration) in enumerate(layout.stocks):
+        points = restock_margin_sql(stock, duration)
+        aggs += [F.expr(_median_of_points(points)).alias(f"median_points__{i}"), F.expr(f"count({points})").alias(f"n_scored__{i}")]
     return survey.groupBy(*[col(k) for k in spec.keys]).agg(*aggs)
 
 
-def price_long(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
-    """One row per vendor row and price item: ``(market keys, item, price)``, NULL prices kept.
-
-    ``DataFrame.unpivot`` plans an Expand, which stays inside generated code.
-    """
-    layout = _layout(survey, spec, layout)
-    keys = list(spec.keys)
-    clash = {item for item, _ in layout.prices} & set(keys)
-    if clash:
-        raise ValueError(f"price items named like key columns: {sorted(clash)}")
-    by_item = survey.select(*[col(k) for k in keys], *[col(c).cast("double").alias(item) for item, c in layout.prices])
-    return by_item.unpivot(keys, [item for item, _ in layout.prices], "item", "price")
-
-
-def price_counts(long: DataFrame, group) -> DataFrame:
-    """Price histogram: one row per group, item and distinct price, with its count."""
-    return value_counts(long, list(group) + ["item"], "price")
-
-
-def market_price_counts(survey: DataFrame, spec: ScoreSpec, layout) -> DataFrame:
-    """How often each market has each price of an item: what all price medians are read from."""
-    return price_counts(price_long(survey, spec, layout), spec.keys)
+def _price_items(layout: SurveyLayout) -> tuple[list[str], list[str]]:
+    return [item for item, _ in layout.prices], [c for _, c in layout.prices]
 
 
 def market_price_medians(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
     """Exact median price and price count per market and item."""
-    counts = market_price_counts(survey, spec, layout)
-    return median_from_counts(counts, [*spec.keys, "item"], "price", "market_median", "n_prices")
+    names, columns = _price_items(_layout(survey, spec, layout))
+    found = medians(survey, spec.keys, columns)
+    return name_groups(found, survey, spec.keys, names, F.col("median").alias("market_median"), F.col("total").alias("n_prices"))
 
 
 def national_price_medians(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
     """Exact median of all vendors' prices per country, round and item (not a median of medians)."""
-    national = [*spec.national_keys, "item"]
-    counts = (
-        market_price_counts(survey, spec, layout)
-        .groupBy(*[col(k) for k in national], "price").agg(F.sum("count").alias("count"))
-    )
-    return median_from_counts(counts, national, "price", "national_median", "n_prices")
+    names, columns = _price_items(_layout(survey, spec, layout))
+    keys = spec.national_keys
+    found = medians(survey, keys, columns)
+    return name_groups(found, survey, keys, names, F.col("median").alias("national_median"), F.col("total").alias("n_prices"))
 
 
 def attach_national(market: DataFrame, national: DataFrame, spec: ScoreSpec = DEFAULT_SPEC) -> DataFrame:
@@ -139,39 +102,35 @@ def price_level_scores(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout
         "afford_price_score", F.expr(rescale_sql("afford_price_sum", -2 * n, 2 * n, spec.price_scale)))
 
 
-def item_score_columns(layout: SurveyLayout, availability=True, restock=True) -> list[Column]:
-    """Availability and restock indicators from a row of ``market_item_stats``."""
-    out: list[Column] = []
-    if availability:
-        points = [category_sql(f"modal_answer__{i}", AVAILABILITY_POINTS) for i in range(layout.n_availability_items)]
-        out.append(F.expr(row_total_sql(points, skip_nulls=True)).alias("availability_score"))
-    if restock:
-        medians = [f"median_points__{i}" for i in range(layout.n_stock_items)]
-        out.append(F.expr(row_total_sql(medians, skip_nulls=True)).alias("resil_restock_score"))
-    return out
+def restock_scores(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
+    """resil_restock_score per market: the sum of its items' median points."""
+    layout = _layout(survey, spec, layout)
+    points = [f"median_points__{i}" for i in range(layout.n_stock_items)]
+    return market_restock_medians(survey, spec, layout).select(
+        *[col(k) for k in spec.keys], F.expr(row_total_sql(points, skip_nulls=True)).alias("resil_restock_score"))
+
+
+def availability_scores(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
+    """availability_score per market: the sum of points of its items' modal answers."""
+    return market_item_availability(survey, spec, layout).groupBy(*[col(k) for k in spec.keys]).agg(
+        F.coalesce(F.sum("points"), F.lit(0.0)).alias("availability_score"))
 
 
 def item_indicators(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None,
                     availability=True, prices=True, restock=True) -> DataFrame:
     """availability_score, afford_price_sum/score and resil_restock_score per market."""
     layout = _layout(survey, spec, layout)
-    keys = [col(k) for k in spec.keys]
-    frames = []
-    if availability or restock:
-        stats = market_item_stats(survey, spec, layout, availability=availability, restock=restock)
-        frames.append(stats.select(*keys, *item_score_columns(layout, availability, restock)))
-    if prices:
-        frames.append(price_level_scores(survey, spec, layout))
+    parts = [(availability, availability_scores), (restock, restock_scores), (prices, price_level_scores)]
+    frames = [score(survey, spec, layout) for wanted, score in parts if wanted]
     return frames[0] if len(frames) == 1 else merge_on_keys(frames, list(spec.keys))
 
 
 def market_item_availability(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
     """Modal availability answer per market and item, its answer count and its points."""
     layout = _layout(survey, spec, layout)
-    stats = market_item_stats(survey, spec, layout, restock=False)
-    items = {item: {"modal_answer": F.col(f"modal_answer__{i}"), "n_answers": F.col(f"n_answers__{i}")}
-             for i, (item, _) in enumerate(layout.availability)}
-    long = unpivot_items(stats, spec.keys, items)
+    found = modes(survey, spec.keys, [c for _, c in layout.availability])
+    names = [item for item, _ in layout.availability]
+    long = name_groups(found, survey, spec.keys, names, F.col("answer").alias("modal_answer"), F.col("n").alias("n_answers"))
     return long.withColumn("points", category_score("modal_answer", AVAILABILITY_POINTS))
 
 
@@ -193,7 +152,7 @@ def market_item_price_scores(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC,
 def market_item_restock_scores(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC, layout=None) -> DataFrame:
     """Median of the vendors' stock-versus-restock points per market and stocked item."""
     layout = _layout(survey, spec, layout)
-    stats = market_item_stats(survey, spec, layout, availability=False)
+    stats = market_restock_medians(survey, spec, layout)
     items = {item: {"median_points": F.col(f"median_points__{i}"), "n_scored": F.col(f"n_scored__{i}")}
              for i, (item, _, _) in enumerate(layout.stocks)}
     return unpivot_items(stats, spec.keys, items)
