@@ -15,6 +15,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from marketscore import jobs
+from marketscore.session import read_table
 from marketscore.sources.exports import upsert_archive, write_score_table, write_scores_csv
 from marketscore.sources.ingest import ingest_export
 
@@ -39,7 +40,8 @@ def main(argv=None) -> None:
     elif args.task == "export-csv":
         write_scores_csv(jobs.score_markets(spark, args.data_dir), args.out)
     elif args.task == "publish":
-        print(upsert_archive(spark, args.out, jobs.score_markets(spark, args.data_dir)))
+        published = read_table(spark, args.data_dir, "published_scores")
+        print(upsert_archive(spark, args.out, jobs.score_markets(spark, args.data_dir), published=published))
     elif args.task == "ingest":
         ingest_export(spark, args.export, args.table, args.quarantine)
 

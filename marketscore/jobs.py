@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketscore.operators import approx, diagnostics, items, versions
+from marketscore.operators import approx, cleaning, diagnostics, items, overlaps, price_checks, similarity, versions
 from marketscore.operators import indicators as ind
 from marketscore.functions.expressions import col
 from marketscore.operators.columns import survey_layout
 from marketscore.operators.flags import vendor_flags
-from marketscore.plans import geometry, map_layers, reports, scoring
+from marketscore.plans import basket, geometry, map_layers, placement, reports, scoring
 from marketscore.session import read_table, stage_table, table_path
 from marketscore.sources import exports, ingest
 from marketscore.sources.survey import read_survey, read_survey_columns
@@ -200,6 +200,28 @@ def enumerator_answer_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.enumerator_answer_patterns(_survey(spark, data_dir))
 
 
+def similar_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.similar_interviews(_survey(spark, data_dir))
+
+
+def overlapping_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overlaps.overlapping_interviews(_survey(spark, data_dir))
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_checks.price_outliers(_survey(spark, data_dir))
+
+
+def clean_interviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the cleaned interviews and their change log, and return the log.
+
+    They go to ``out_dir``, by default a new folder under the checkpoint folder.
+    """
+    root = out_dir or incremental.new_state_root(spark, "clean_interviews")
+    cleaning.write_cleaned(spark, _survey(spark, data_dir), _table(spark, data_dir, "market_locations"), root)
+    return cleaning.read_cleaned(spark, root)[1]
+
+
 def null_score_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.null_score_diagnosis(_survey(spark, data_dir))
 
@@ -234,6 +256,10 @@ def lowest_scoring_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.lowest_scoring_markets(score_markets(spark, data_dir))
 
 
+def market_basket_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basket.market_basket_cost(_survey(spark, data_dir))
+
+
 def approx_national_median_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_national_median_prices(_survey(spark, data_dir))
 
@@ -264,6 +290,12 @@ def market_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_layers.market_points(_table(spark, data_dir, "market_locations"))
 
 
+def market_point_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return placement.market_point_placement(
+        _table(spark, data_dir, "market_locations"), _table(spark, data_dir, "boundary_features"),
+        _table(spark, data_dir, "boundary_vertices"))
+
+
 def clean_market_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_layers.clean_market_labels(_table(spark, data_dir, "market_locations"))
 

@@ -50,17 +50,20 @@ STORAGE_CODES = ("own_facility", "market_storage", "no_store_facility_outside",
 AVAILABILITY_CODES = ("available", "limited", "unavailable", "dont_know")
 
 
+def expected_codes(columns, spec: ScoreSpec = DEFAULT_SPEC) -> dict[str, tuple[str, ...]]:
+    """The code list of every select-one question among the columns."""
+    layout = survey_layout(columns, spec)
+    codes = dict.fromkeys([spec.social_column, spec.volatility_column, *layout.singles], YES_NO_CODES)
+    codes[spec.storage_column] = STORAGE_CODES
+    return codes | dict.fromkeys([c for _, c in layout.availability], AVAILABILITY_CODES)
+
+
 def answer_code_audit(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC) -> DataFrame:
     """Count answers outside each select-one question's code list, per question and text."""
-    layout = survey_layout(survey.columns, spec)
-    expected = {spec.social_column: YES_NO_CODES, spec.volatility_column: YES_NO_CODES}
-    expected.update({c: YES_NO_CODES for c in layout.singles})
-    expected[spec.storage_column] = STORAGE_CODES
-    expected.update({c: AVAILABILITY_CODES for _, c in layout.availability})
     answers = F.array(*[
         F.struct(F.lit(c).alias("column_name"), col(c).cast("string").alias("value"),
                  (~col(c).cast("string").isin(list(codes))).alias("unexpected"))
-        for c, codes in expected.items()
+        for c, codes in expected_codes(survey.columns, spec).items()
     ])
     return (
         survey.select(F.inline(answers))

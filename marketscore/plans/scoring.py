@@ -23,6 +23,7 @@ from marketscore.operators.indicators import (
     market_indicator_table,
 )
 from marketscore.operators.items import item_indicators
+from marketscore.sources.survey import rename_keys
 from marketscore.spec import (
     COUNTY_KEYS,
     DEFAULT_SPEC,
@@ -107,6 +108,16 @@ def score_markets(survey: DataFrame, spec: ScoreSpec = DEFAULT_SPEC) -> DataFram
     return score_table(market_indicator_table(survey, spec), layout, spec)
 
 
+def score_form(survey: DataFrame, spec: ScoreSpec, names: dict[str, str]) -> DataFrame:
+    """Scores of a survey whose form differs from the standard one.
+
+    ``names`` maps the form's area columns to the keys of ``spec``, which also sets its column patterns,
+    answer codes and scales. Items are found in the form's own columns; a
+    column family that matches none raises ``MissingFamilyError``.
+    """
+    return score_markets(rename_keys(survey, names), spec)
+
+
 def _one_pillar(survey: DataFrame, name: str, spec: ScoreSpec, counts=(), items=()) -> DataFrame:
     """One pillar, computing only the indicators it is built from."""
     layout = survey_layout(survey.columns, spec)

@@ -96,17 +96,22 @@ def merge_into_archive(archive: DataFrame, new_scores: DataFrame, keys=SCORE_KEY
     return both.groupBy(*keys).agg(F.max(F.struct("new", "scores")).alias("last")).select(*keys, "last.scores.*")
 
 
-def upsert_archive(spark: SparkSession, archive_path: str, new_scores: DataFrame, keys=SCORE_KEYS) -> str:
+def upsert_archive(spark: SparkSession, archive_path: str, new_scores: DataFrame, keys=SCORE_KEYS,
+                   published: DataFrame | None = None) -> str:
     """Merge new scores into the Parquet archive at ``archive_path`` and return the new version's path.
 
     The archive is a folder of numbered versions; a merge writes the next version
     beside the current one and never rewrites a version in place, so a stopped
-    run leaves the current version intact and a rerun produces the same content.
+    run leaves the current version intact and a rerun produces the same content. An
+    archive without a version starts from the ``published`` scores, if given.
     """
     from marketscore.sources.versioned import latest_version, next_version_path
 
     current = latest_version(spark, archive_path)
-    archive = spark.read.parquet(current) if current else spark.createDataFrame([], score_schema(keys))
+    if current:
+        archive = spark.read.parquet(current)
+    else:
+        archive = published if published is not None else spark.createDataFrame([], score_schema(keys))
     merged = merge_into_archive(archive, new_scores, keys)
     target = next_version_path(spark, archive_path)
     merged.write.mode("overwrite").parquet(target)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketscore.functions.expressions import col
 from marketscore.operators.columns import option_columns
-from marketscore.sources.survey import stored_survey_schema
+from marketscore.sources.survey import store_columns, stored_survey_schema
 from marketscore.spec import DEFAULT_SPEC, ScoreSpec
 
 ROUND_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
@@ -71,13 +71,16 @@ def ingest_export(spark: SparkSession, export_path: str, table_path: str, quaran
 
     The export is read with all its columns. Submission ids already stored are
     skipped and only new rows are appended, so rerunning an export after a stop
-    writes every submission_id at most once and never rewrites stored rows.
+    writes every submission_id at most once and never rewrites stored rows. New columns enter
+    the table's catalogue before their first rows are written.
     """
     export = spark.read.schema(stored_survey_schema(spark, export_path, spec)).parquet(export_path)
     good = accepted(export, spec)
     stored = _stored(spark, table_path, ["submission_id"])
     if stored is not None:
         good = good.join(stored, "submission_id", "left_anti")
+    store_columns(spark, table_path, stored_survey_schema(spark, table_path, spec) if stored is not None else export.schema)
+    store_columns(spark, table_path, export.schema)
     good.write.mode("append").partitionBy("country", "survey_round").parquet(table_path)
     bad = quarantine(export, spec)
     stored_bad = _stored(spark, quarantine_path, ["submission_id", "reason"])

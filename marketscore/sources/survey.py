@@ -7,8 +7,10 @@ column's type and with it a score.
 
 from __future__ import annotations
 
+import json
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,14 +96,32 @@ def survey_schema() -> T.StructType:
     return T.StructType(fields)
 
 
+def store_columns(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Add columns to the catalogue beside the survey table at ``path``, which spares readers the files' footers."""
+    known = stored_columns(spark, path) or T.StructType([])
+    new = [field for field in schema if field.name not in known.names]
+    if new:
+        row = [(T.StructType([*known, *new]).json(),)]
+        spark.createDataFrame(row, "columns string").coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}.columns")
+
+
+def stored_columns(spark: SparkSession, path: str) -> T.StructType | None:
+    """The catalogued columns of the survey table at ``path``, or None for a table without a catalogue."""
+    try:
+        row = spark.read.schema("columns string").parquet(f"{path.rstrip('/')}.columns").first()
+    except AnalysisException:
+        return None
+    return T.StructType.fromJson(json.loads(row[0])) if row else None
+
+
 def stored_survey_schema(spark: SparkSession, path: str, spec: ScoreSpec = DEFAULT_SPEC) -> T.StructType:
     """The columns that the table at ``path`` has, with declared types.
 
     Columns of the known form have its types. Others are double if named like a price,
-    stock or restock time, int if named like an option, and else as stored. Files that
-    gained columns later are merged.
+    stock or restock time, int if named like an option, and else as stored. They come from
+    the catalogue that ingesting keeps. For a table without one, the columns of all files are merged.
     """
-    stored = spark.read.option("mergeSchema", True).parquet(path).schema
+    stored = stored_columns(spark, path) or spark.read.option("mergeSchema", True).parquet(path).schema
     known = {f.name: f for f in survey_schema()}
     families = (spec.physical, spec.safety, spec.financial, spec.supply_chain, spec.payment)
 

@@ -9,33 +9,21 @@ HDFS or object storage.
 
 from __future__ import annotations
 
-from pyarrow import fs as pafs
 from pyspark.sql import SparkSession
 
 PREFIX = "version="
 
 
-def _uri(path: str) -> str:
-    """A URI Arrow accepts: plain paths and Hadoop-style ``file:/x`` become ``file:///x``."""
-    if "://" in path:
-        return path
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return "file://" + path
-
-
-def _list_versions(root: str) -> list[int]:
-    filesystem, base = pafs.FileSystem.from_uri(_uri(root))
-    try:
-        entries = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-    except FileNotFoundError:
+def _list_versions(spark: SparkSession, root: str) -> list[int]:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    filesystem = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not filesystem.exists(folder):
         return []
     done = []
-    for entry in entries:
-        name = entry.base_name
-        if entry.type == pafs.FileType.Directory and name.startswith(PREFIX) and name[len(PREFIX):].isdigit():
-            marker = filesystem.get_file_info(f"{entry.path}/_SUCCESS")
-            if marker.type == pafs.FileType.File:
+    for entry in filesystem.listStatus(folder):
+        name = entry.getPath().getName()
+        if entry.isDirectory() and name.startswith(PREFIX) and name[len(PREFIX):].isdigit():
+            if filesystem.exists(spark._jvm.org.apache.hadoop.fs.Path(entry.getPath(), "_SUCCESS")):
                 done.append(int(name[len(PREFIX):]))
     return sorted(done)
 
@@ -46,11 +34,11 @@ def version_path(root: str, version: int) -> str:
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest finished version, or None when there is none."""
-    versions = _list_versions(root)
+    versions = _list_versions(spark, root)
     return version_path(root, versions[-1]) if versions else None
 
 
 def next_version_path(spark: SparkSession, root: str) -> str:
     """Path the next version is written to."""
-    versions = _list_versions(root)
+    versions = _list_versions(spark, root)
     return version_path(root, (versions[-1] if versions else 0) + 1)

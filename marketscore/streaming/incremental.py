@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import uuid
 from functools import reduce
+from hashlib import sha256
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -154,10 +155,14 @@ def score_batches(spark: SparkSession, batches, root: str, spec: ScoreSpec = DEF
 
 
 def export_batches(spark: SparkSession, path: str) -> list[tuple[int, DataFrame]]:
-    """Treat each file of an export folder as one delivered batch, in name order."""
+    """Treat each file of an export folder as one delivered batch, in name order.
+
+    A batch's number is a hash of the file's path, so it stays the same when files are added.
+    """
     schema = stored_survey_schema(spark, path)
     files = sorted(spark.read.schema(schema).parquet(path).inputFiles())
-    return [(i, spark.read.schema(schema).parquet(f)) for i, f in enumerate(files)]
+    number = lambda file: int.from_bytes(sha256(file.encode()).digest()[:8], "big") >> 1
+    return [(number(file), spark.read.schema(schema).parquet(file)) for file in files]
 
 
 def run_stream(spark: SparkSession, source_path: str, state: IncrementalRounds, files_per_batch: int | None = None) -> DataFrame:

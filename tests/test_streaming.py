@@ -1,6 +1,7 @@
 """Streaming and batch-incremental scoring end equal to scoring the whole table."""
 
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -98,3 +99,19 @@ def test_jobs_resume_from_their_state_folder(spark, data_root, scratch_dir):
     assert sorted(r["batch_id"] for r in batches) == [0, 1]
     expected = collection_counts(spark.read.parquet(source))
     assert_same_rows(got.toPandas(), expected.select(*got.columns).toPandas())
+
+
+def test_restart_reads_files_that_sort_before_finished_ones(spark, data_root, scratch_dir):
+    rows = read_survey(spark, os.path.join(data_root, "sf0.001"))
+    rounds = [r[0] for r in rows.select("survey_round").distinct().orderBy("survey_round").limit(2).collect()]
+    export, state = os.path.join(scratch_dir, "vendor_interviews.parquet"), os.path.join(scratch_dir, "state")
+    for name, survey_round in zip("ba", rounds):  # the second delivery sorts first
+        part = rows.where(rows.survey_round == survey_round)
+        part.coalesce(1).write.parquet(os.path.join(scratch_dir, name))
+        os.makedirs(export, exist_ok=True)
+        (written,) = [f for f in os.listdir(os.path.join(scratch_dir, name)) if f.endswith(".parquet")]
+        shutil.copy(os.path.join(scratch_dir, name, written), os.path.join(export, f"{name}.parquet"))
+        got = jobs.score_markets_incremental(spark, scratch_dir, state)
+    want = jobs.score_markets(spark, scratch_dir)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert got.select("survey_round").distinct().count() == 2
