@@ -17,6 +17,10 @@ from marketscore.session import checkpoint_root, stage_table
 SHINGLE_WORDS = 5
 ROWS = 4
 BANDS = 18
+#: Rounds in which every band compares some of its texts with all others, before rare shingles pair the rest.
+HUB_ROUNDS = 2
+#: Counters that estimate how common a shingle is; they go to every task.
+COUNTERS = 1 << 20
 
 _GOLDEN = 0x9E3779B97F4A7C15
 
@@ -122,6 +126,62 @@ def _similar(threshold: float):
     return keep
 
 
+def _element_counts(texts: DataFrame) -> np.ndarray:
+    """How many texts hold the elements that fall on each of ``COUNTERS`` counters."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for elements in batch["elements"]:
+                np.add.at(counts, np.frombuffer(elements, "<u4") % COUNTERS, 1)
+        used = np.flatnonzero(counts)
+        yield pd.DataFrame({"counter": used, "n": counts[used]})
+
+    found = texts.select("elements").mapInPandas(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    table, counts = found.toPandas(), np.zeros(COUNTERS, np.int64)
+    counts[table["counter"]] = table["n"]
+    return counts
+
+
+def rare_pairs(texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of texts of different classes that may be similar, by their rarest elements.
+
+    ``texts`` has ``id``, ``class`` and ``elements``. Two sets of a similarity of 0.8 share one of the rarest
+    fifth of their elements, whatever is common to many texts, so variants of a template with enough
+    words of their own never meet. The place of the first shared element bounds how many can follow, which
+    rules out most other pairs. No pair that reaches the threshold is lost.
+    """
+    counts = texts.sparkSession.sparkContext.broadcast(_element_counts(texts))
+    both = threshold / (1 + threshold)
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            parts = []
+            for elements in batch["elements"]:
+                found = np.frombuffer(elements, "<u4")
+                order = np.lexsort((found, counts.value[found % COUNTERS]))
+                parts.append(found[order[: int((1 - threshold) * len(found) + 1e-6) + 1]].astype(np.int64))
+            lengths = np.array([len(part) for part in parts], int)
+            sizes = batch["elements"].map(len).to_numpy(int) // 4
+            yield pd.DataFrame({
+                "element": np.concatenate([np.empty(0, np.int64), *parts]),
+                "id": np.repeat(batch["id"].to_numpy(), lengths), "class": np.repeat(batch["class"].to_numpy(), lengths),
+                "size": np.repeat(sizes, lengths),
+                "place": np.concatenate([np.empty(0, int), *map(np.arange, lengths)]),
+            })
+
+    rare = texts.mapInPandas(rarest, "element long, id long, class long, size int, place int")
+    rare = stage_table(texts.sparkSession, rare, "near_duplicate_rare_elements")
+    smaller = rare.where(f"place <= size * {1 - 2 * both} + 1e-6").alias("x")
+    return (
+        smaller.join(rare.alias("y"), "element")
+        .where("x.class <> y.class AND (x.size < y.size OR x.size = y.size AND x.id < y.id)")
+        .where(f"x.size + 1e-6 >= y.size * {threshold}")
+        .where(f"least(x.size - x.place, y.size - y.place) + 1e-6 >= (x.size + y.size) * {both}")
+        .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicate_classes(
     documents: DataFrame,
     threshold: float = 0.8,
@@ -140,13 +200,12 @@ def near_duplicate_classes(
     Rows without an id have no row here.
 
     Texts that share a band of four signature coordinates are candidates (0.01 %
-    of pairs at the threshold share none). In each round every band picks some of
-    its texts, at first ``hubs``, and compares them with all its texts of other
-    classes; they then leave the band, as no pair of theirs is open. This goes on,
-    with four times as many each round, until no band holds texts of two classes.
-    So of all candidates only those are skipped that other links already join or
-    whose sizes alone rule the threshold out. Every link is checked on the full
-    shingle sets.
+    of pairs at the threshold share none). Every band first compares ``hubs`` of its texts
+    with all others, and then a text of each of its largest classes, which joins large groups
+    of copies at a cost linear in their size.
+    Texts of bands that still hold several classes are then paired by their rarest shingles
+    (see ``rare_pairs``), which finds every link that is left. Every link is checked on the
+    full shingle sets.
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
@@ -172,47 +231,47 @@ def near_duplicate_classes(
     elements = stage_table(spark, elements.withColumn("size", F.length("elements")), "near_duplicate_elements")
     members = members.join(elements.select("id", "size"), "id")
 
-    tried = forest = spark.createDataFrame([], "a long, b long")
-    picked = 1
-    while True:
+    def open_bands(forest: DataFrame) -> DataFrame:
+        """Texts of the bands that hold two classes or more."""
         labelled = members.join(forest.select(F.col("a").alias("id"), "b"), "id", "left").select(
             "band", "id", "size", F.coalesce("b", "id").alias("class")
         )
         mixed = labelled.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
-        labelled = labelled.join(mixed.select("band"), "band", "left_semi").checkpoint()
-        if labelled.isEmpty():
-            break
+        return labelled.join(mixed.select("band"), "band", "left_semi")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs whose full shingle sets are similar enough."""
+        return (
+            pairs.join(elements.select(F.col("id").alias("a"), F.col("elements").alias("elements_a")), "a")
+            .join(elements.select(F.col("id").alias("b"), F.col("elements").alias("elements_b")), "b")
+            .select("a", "b", "elements_a", "elements_b")
+            .mapInPandas(_similar(threshold), "a long, b long")
+        )
+
+    def near_hubs(labelled: DataFrame) -> DataFrame:
+        """Texts of every band beside one text of each of its ``hubs`` largest other classes."""
         largest = Window.partitionBy("band").orderBy(F.desc("n"), F.xxhash64("hub"), "hub")
         chosen = (
-            labelled.groupBy("band", "class", F.expr(f"pmod(xxhash64(id), {picked})").alias("part"))
+            labelled.groupBy("band", F.col("class").alias("hub_class"))
             .agg(F.count("*").alias("n"), F.expr("max_by(struct(id, size), struct(xxhash64(id), id))").alias("text"))
-            .select("band", "n", F.col("class").alias("hub_class"), F.col("text.id").alias("hub"), F.col("text.size").alias("hub_size"))
+            .select("band", "n", "hub_class", F.col("text.id").alias("hub"), F.col("text.size").alias("hub_size"))
             .withColumn("rank", F.row_number().over(largest))
-            .where(F.col("rank") <= hubs * picked)
-            .drop("n", "rank")
-            .checkpoint()
+            .where(F.col("rank") <= hubs)
         )
-        pairs = (
+        return (
             labelled.join(chosen, "band")
             .where("class <> hub_class")
             .where(F.least("size", "hub_size") >= threshold * F.greatest("size", "hub_size"))
             .select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b"))
             .distinct()
-            .join(tried, ["a", "b"], "left_anti")
-            .checkpoint()
         )
-        found = (
-            pairs.join(elements.select(F.col("id").alias("a"), F.col("elements").alias("elements_a")), "a")
-            .join(elements.select(F.col("id").alias("b"), F.col("elements").alias("elements_b")), "b")
-            .select("a", "b", "elements_a", "elements_b")
-            .mapInPandas(_similar(threshold), "a long, b long")
-            .checkpoint()
-        )
-        if not found.isEmpty():
-            forest = star_forest(forest.union(found))
-        tried = tried.union(pairs)
-        members = labelled.drop("class").join(chosen.select("band", F.col("hub").alias("id")), ["band", "id"], "left_anti")
-        picked *= 4
+
+    forest = spark.createDataFrame([], "a long, b long")
+    for _ in range(HUB_ROUNDS):
+        forest = star_forest(forest.union(linked(near_hubs(open_bands(forest).checkpoint()))))
+    left = open_bands(forest).select("id", "class").distinct().join(elements.select("id", "elements"), "id")
+    left = stage_table(spark, left, "near_duplicate_open_texts")
+    forest = star_forest(forest.union(linked(rare_pairs(left, threshold))))
 
     return (
         sketched.select("id", "content1", "content2").distinct()
