@@ -266,12 +266,13 @@ def near_duplicate_classes(
             .distinct()
         )
 
-    forest = spark.createDataFrame([], "a long, b long")
+    forest = tried = spark.createDataFrame([], "a long, b long")
     for _ in range(HUB_ROUNDS):
-        forest = star_forest(forest.union(linked(near_hubs(open_bands(forest).checkpoint()))))
+        pairs = near_hubs(open_bands(forest).checkpoint()).join(tried, ["a", "b"], "left_anti").checkpoint()
+        forest, tried = star_forest(forest.union(linked(pairs))), tried.union(pairs)
     left = open_bands(forest).select("id", "class").distinct().join(elements.select("id", "elements"), "id")
     left = stage_table(spark, left, "near_duplicate_open_texts")
-    forest = star_forest(forest.union(linked(rare_pairs(left, threshold))))
+    forest = star_forest(forest.union(linked(rare_pairs(left, threshold).join(tried, ["a", "b"], "left_anti"))))
 
     return (
         sketched.select("id", "content1", "content2").distinct()
