@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -18,10 +19,13 @@ from pyspark.sql import functions as F
 from marketscore.session import checkpoint_root, stage_table
 
 #: Stretches of text whose alignment a task remembers, and the longest such stretch.
-CACHED_STRETCHES, CACHED_LENGTH = 300_000, 64
+CACHED_STRETCHES, CACHED_LENGTH = 600_000, 64
 #: Id pairs whose counts are sent to every task (13 bytes each); all others are joined by shuffle.
 COMMON_PAIRS = 1_000_000
 
+#: How byte-level tokenizers of this kind cut texts before merging bytes.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 #: White space before a space: the tokenizers may split such runs differently from single spaces.
 _SPACE_RUN = re.compile(r"\s |\s$")
 
@@ -78,17 +82,21 @@ def stretch_aligner(byte_tokenizer: str, piece_tokenizer: bytes) -> Callable[[st
     """A function that aligns a stretch of text, which must begin with a space.
 
     It returns None where the tokens do not spell the text. The arguments are the contents of the two tokenizers' files.
+    The byte-level vocabulary's ids must follow the order of its merges, as is usual: it is then encoded by
+    ranks, which takes a fraction of the time and gives the same ids.
     A Python worker keeps the function, and what it remembers, from task to task.
     """
     from sentencepiece import SentencePieceProcessor
-    from tokenizers import Tokenizer
-
-    first, second = Tokenizer.from_str(byte_tokenizer), SentencePieceProcessor(model_proto=piece_tokenizer)
-    first.encode_special_tokens = True
-    letters = _byte_level_bytes()
-    bytes_a = [b""] * first.get_vocab_size()
-    for token, i in first.get_vocab().items():
-        bytes_a[i] = bytes(letters[x] for x in token)
+    from tiktoken import Encoding
+
+    second, letters = SentencePieceProcessor(model_proto=piece_tokenizer), _byte_level_bytes()
+    described = json.loads(byte_tokenizer)
+    special = {token["id"] for token in described["added_tokens"]}
+    ranks = {
+        bytes(letters[x] for x in token): i for token, i in described["model"]["vocab"].items() if i not in special
+    }
+    first = Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    bytes_a = {i: token for token, i in ranks.items()}
     bytes_b = [
         bytes([int(piece[3:5], 16)]) if second.is_byte(i) else piece.replace("▁", " ").encode()
         for i, piece in ((i, second.id_to_piece(i)) for i in range(second.get_piece_size()))
@@ -99,7 +107,7 @@ def stretch_aligner(byte_tokenizer: str, piece_tokenizer: bytes) -> Callable[[st
         found = known.get(stretch, known)
         if found is not known:
             return found
-        ids_a = first.encode(stretch, add_special_tokens=False).ids
+        ids_a = first.encode_ordinary(stretch)
         ids_b = second.encode(stretch[1:], num_threads=1)
         parts_a, parts_b = [bytes_a[i] for i in ids_a], [bytes_b[i] for i in ids_b]
         if b"".join(parts_a) == b"".join(parts_b) == stretch.encode():
