@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -68,7 +69,7 @@ def align(ids_a: list[int], ids_b: list[int], sizes_a: list[int], sizes_b: list[
             if from_a == to_a and from_b == to_b:
                 break
             left_a, left_b = left_a or sizes_a[from_a], left_b or sizes_b[from_b]
-    return Aligned(len(ids_a), len(ids_b), len(groups), ";".join(groups), np.array(links, np.int64).tobytes())
+    return Aligned(len(ids_a), len(ids_b), len(groups), ";".join(groups), array("q", links).tobytes())
 
 
 def _byte_level_bytes() -> dict[str, int]:
