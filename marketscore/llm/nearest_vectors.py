@@ -164,6 +164,7 @@ def nearest_vectors(
     for row in indexed.groupBy("cell").count().collect():
         sizes[row["cell"]] = row["count"]
     start, count = _block_plan(sizes)
+    rounding = 1e-12 * longest**2
 
     queries = given.where(is_query)
     asked = queries.groupBy("vector").agg(F.min("vec_id").alias("asked"))
@@ -190,9 +191,11 @@ def nearest_vectors(
                 wanted = np.stack(part["vector"])
                 visited = np.unpackbits(np.stack([np.frombuffer(x, np.uint8) for x in part["visited"]]), axis=1)
                 products = np.where(visited[:, cells] == 1, wanted @ table.T, -np.inf)
-                best = np.argpartition(-products, min(most, len(table)) - 1, axis=1)[:, :most]
-                for query, vector, row, near in zip(part["asked"], wanted, products, best):
-                    near = near[row[near] > -np.inf]
+                # All that tie with the last place stay, so that ids decide between them.
+                last = np.partition(products, -min(most, len(table)), axis=1)[:, -min(most, len(table))]
+                rows, places = np.nonzero((products >= last[:, None] - rounding) & (products > -np.inf))
+                best = np.split(places, np.searchsorted(rows, np.arange(1, len(part))))
+                for query, vector, near in zip(part["asked"], wanted, best):
                     exact = (table[near] * vector).sum(axis=1)
                     members = sorted((-s, i) for s, e in zip(exact, near) for i in ids[e])[:most]
                     found += [(query, i, -s) for s, i in members]
