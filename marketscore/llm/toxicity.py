@@ -13,7 +13,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketscore.llm.clause_grammar import INSULT, INSULTS, OTHER, SYMBOL_OF, THREAT, THREATS, clause_weights
+from marketscore.llm.clause_grammar import (
+    DOUBTFUL,
+    DOUBTFUL_INSULTS,
+    INSULT,
+    INSULTS,
+    OTHER,
+    SYMBOL_OF,
+    THREAT,
+    THREATS,
+    clause_weights,
+)
 from marketscore.session import checkpoint_root, stage_table
 
 #: Vowel signs and accents, which are parts of words.
@@ -28,6 +38,7 @@ _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3
 #: Letters of a stem: words of scripts without letter case are often shorter.
 _STEM_LETTERS, _CASELESS_STEM_LETTERS = range(4, 9), range(2, 9)
 
+BUILT_IN = dict.fromkeys(INSULTS, INSULT) | dict.fromkeys(DOUBTFUL_INSULTS, DOUBTFUL) | dict.fromkeys(THREATS, THREAT)
 #: Evidence (a log-odds) of a built-in insult or threat that the labels say nothing about.
 BUILT_IN_EVIDENCE = 4.0
 #: Slope and offset of the score's logistic curve before labels correct them.
@@ -134,14 +145,47 @@ def learn_stems(
     return chosen
 
 
-def evidence_reader(stems: dict[str, tuple[float, float]]) -> Callable[[str], float]:
+def _count_built_in(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        found = [(w, 1 - x, x) for text, x in zip(batch["text"], batch["toxic"]) for w in BUILT_IN.keys() & _tokens(text or "")]
+        yield pd.DataFrame(found, columns=["word", "clean", "toxic"])
+
+
+def learn_built_in(examples: DataFrame) -> dict[str, float]:
+    """Evidence of the built-in words that occur in the examples.
+
+    Counts are added to a prior that gives ``BUILT_IN_EVIDENCE``, so a word that clean texts use loses it.
+    """
+    totals = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
+    if len(totals) < 2:
+        return {}
+    counted = (
+        examples.mapInPandas(_count_built_in, "word string, clean long, toxic long")
+        .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    )
+    prior = math.exp(BUILT_IN_EVIDENCE / 2) / 2
+    return {
+        r["word"]: math.log((r["toxic"] + prior) / (r["clean"] * totals[1] / totals[0] + 1 / (4 * prior)))
+        for r in counted.collect()
+    }
+
+
+def evidence_reader(
+    stems: dict[str, tuple[float, float]], built_in_evidence: dict[str, float] | None = None
+) -> Callable[[str], float]:
     """A function from a text to the strongest evidence that any stem gives in it.
 
+    A built-in word with a harmless sense counts as a plain insult once the labels raise its evidence.
+
     A stem's occurrences count by the weight that the grammar gives them in
     their clause; from one to two, evidence moves from its first value to its second.
     """
-    lexicon = {word: (BUILT_IN_EVIDENCE, BUILT_IN_EVIDENCE) for word in [*INSULTS, *THREATS]} | stems
+    learned = built_in_evidence or {}
+    lexicon = {word: (max(learned.get(word, BUILT_IN_EVIDENCE), 0.0),) * 2 for word in BUILT_IN} | stems
     built_in = lexicon.keys() - stems.keys()
+    symbol_of_stem = dict.fromkeys(stems, INSULT) | {
+        word: INSULT if learned.get(word, 0.0) > BUILT_IN_EVIDENCE else BUILT_IN[word] for word in built_in
+    }
     heads = {stem[:3] for stem in lexicon}
     short = {stem for stem in stems if len(stem) < 3}
     lengths = sorted({len(stem) for stem in stems})
@@ -171,7 +215,7 @@ def evidence_reader(stems: dict[str, tuple[float, float]]) -> Callable[[str], fl
                 done += 1
             found = [known.get(token) for token in tokens[start:done]]
             symbols = [
-                SYMBOL_OF.get(token, OTHER) if stem is None else THREAT if stem in THREATS else INSULT
+                SYMBOL_OF.get(token, OTHER) if stem is None else symbol_of_stem[stem]
                 for token, stem in zip(tokens[start:done], found)
             ]
             for stem, weight in zip(found, clause_weights(symbols)):
@@ -225,7 +269,7 @@ def score_toxicity(
         chosen = part if chosen is None else chosen.union(part)
     # At most twice examples_per_label rows of two numbers.
     examples = stage_table(spark, documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity_examples")
-    read = evidence_reader(learn_stems(examples))
+    read = evidence_reader(learn_stems(examples), learn_built_in(examples))
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

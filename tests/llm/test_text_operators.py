@@ -18,7 +18,7 @@ from marketscore.llm.repeated_passages import repeated_passages
 from marketscore.llm.sequence_packing import best_fit_decreasing, fewest_bins, pack_sequences
 from marketscore.llm.source_mix import mix_sources, repeat_to_mix
 from marketscore.llm.text_quality import score_quality
-from marketscore.llm.toxicity import evidence_reader, learn_stems, score_toxicity
+from marketscore.llm.toxicity import evidence_reader, learn_built_in, learn_stems, score_toxicity
 from marketscore.llm.url_rules import judge_urls
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, size string, row string"
@@ -192,6 +192,14 @@ def test_nearest_vectors(spark):
     assert nearest_vectors(df.where("vec_id >= 300 and vec_id < 304"), "true").count() == 0
 
 
+def test_tied_vectors_go_by_id(spark):
+    # All but the query have the same product with it, though no two are equal.
+    rows = [(0, [1.0, 0.0, 0.0, 0.0])] + [(i, [1.0, i / 64, -i / 128, (i % 7) / 8]) for i in range(1, 128)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").orderBy(F.xxhash64("vec_id"))
+    got = nearest_vectors(df, "vec_id = 0", share=1.0).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(i, 1.0) for i in range(1, 21)]
+
+
 def test_main_text(spark):
     page = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>
     <nav><a href="/a">Home</a></nav><div class="cookie-notice">We use cookies.</div>
@@ -262,6 +270,29 @@ def test_toxicity_without_labels(spark):
     assert scores[0] > 0.3 > scores[1] == scores[2] == scores[3]
 
 
+def test_plain_sentences_are_no_attacks():
+    # Made-up sentences for this test.
+    read = evidence_reader({})
+    for plain in [
+        "We beat them 3-1 last night.", "They hunt deer in these hills.", "The pig farm sold its first pig.",
+        "He took out the trash.", "Kill the process, then start it again.", "They say a rat ate the cheese.",
+    ]:
+        assert read(plain) == 0, plain
+    for attack in ["You pig!", "They are a vermin.", "You're trash.", "I will kill you.", "We'll hurt them all.", "What an idiot."]:
+        assert read(attack) > 2.5, attack
+    assert read("You are not an idiot.") < 2 and read("Du bist kein idiot.") < 2
+
+
+def test_labels_set_the_evidence_of_built_in_words(spark):
+    # Made-up examples for this test.
+    texts = [("what a jerk", 0)] * 40 + [("a fine day", 0)] * 40 + [("some trash here", 1)] * 5 + [("an odd day", 1)] * 75
+    learned = learn_built_in(labelled(spark, texts))
+    assert learned["jerk"] < 1 and learned["trash"] > 4
+    read = evidence_reader({}, learned)
+    assert read("what a jerk") < 1 and read("some trash") > 4
+    assert learn_built_in(labelled(spark, texts[:1])) == {}
+
+
 def labelled(spark, texts):
     """Examples from (text, toxic) pairs."""
     return spark.createDataFrame([(i, t, x) for i, (t, x) in enumerate(texts)], "doc_id long, text string, toxic int")
