@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|svg|math|iframe|object|textarea|select|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|svg|math|iframe|object|textarea|select|title)\b[^>]*>.*?(?:(?P<ended></(?P=raw)\s*>)|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z][^<>]*>"
     r"|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
+#: A tag or comment that the page breaks off in.
+_CUT_OFF = re.compile(r"<(?:!--|/?[a-z])", re.IGNORECASE)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _WORDS = re.compile(r"[^\W_]+")
 
@@ -28,7 +30,7 @@ INLINE = frozenset(
     "time tt u var wbr".split()
 )
 #: Elements whose end tags matter: what they hold shares their role.
-CONTAINERS = frozenset("article aside body button dialog div fieldset footer form header main menu nav ol section table td ul".split())
+CONTAINERS = frozenset("article aside blockquote body button dialog div fieldset figure footer form header main menu nav ol section table td ul".split())
 CONTENT_TAGS = frozenset("article main".split())
 BOILERPLATE_TAGS = frozenset("aside button dialog footer menu nav".split())
 #: Boilerplate that may also stand around a whole page.
@@ -47,6 +49,9 @@ LAYOUT_NAMES = frozenset("content layout main page site".split())
 #: A name that starts so ("has-sidebar") tells what is around an element, not what it is.
 _MODIFIER = re.compile(r"(?:has|with|without|no)[-_]", re.IGNORECASE)
 
+#: A form around more than this share of a page's words, menus and the like left out, is a wrapper and no form to fill in.
+PAGE_WIDE_SHARE = 0.8
+
 #: WRAPPED is boilerplate in which an article may still begin.
 WRAPPED, OUTSIDE, NEUTRAL, INSIDE = -2, -1, 0, 1
 
@@ -63,13 +68,27 @@ def text_blocks(page: str) -> Iterator[Block]:
     """The page's runs of text between block-level tags, in order, without empty ones.
 
     ``role`` says whether an enclosing element marks boilerplate (which wins) or an article.
-    An article inside a form or a wrapper named for the page's layout is an article still.
+    An article inside a form or a wrapper named for the page's layout is an article still,
+    and so is the text of a page-wide form. A paragraph or heading can mark itself as boilerplate.
     """
+    blocks = list(_blocks(page))
+    held = {role: sum(block.words for block in blocks if block.role == role) for role in (WRAPPED, NEUTRAL, INSIDE)}
+    page_wide = not held[INSIDE] and held[WRAPPED] > PAGE_WIDE_SHARE * (held[WRAPPED] + held[NEUTRAL])
+    for block in blocks:
+        if block.role == WRAPPED:
+            block.role = NEUTRAL if page_wide else OUTSIDE
+        yield block
+
+
+def _blocks(page: str) -> Iterator[Block]:
+    """The blocks, with those of forms and layout wrappers still marked as wrapped."""
     stack: list[tuple[str, int]] = []
     parts: list[str] = []
     linked: list[str] = []
-    in_link = False
+    in_link = marked = False
     at = 0
+    # Nothing behind the last ">" can be a whole tag.
+    last = page.rfind(">") + 1
 
     def role() -> int:
         return stack[-1][1] if stack else NEUTRAL
@@ -79,11 +98,11 @@ def text_blocks(page: str) -> Iterator[Block]:
         if text:
             words = len(_WORDS.findall(text))
             links = len(_WORDS.findall(html.unescape(" ".join(linked)))) if linked else 0
-            yield Block(text, words, min(1.0, links / words) if words else float(bool(linked)), max(role(), OUTSIDE))
+            yield Block(text, words, min(1.0, links / words) if words else float(bool(linked)), OUTSIDE if marked else role())
         parts.clear()
         linked.clear()
 
-    for match in _MARKUP.finditer(page):
+    for match in _MARKUP.finditer(page, 0, last):
         if match.start() > at:
             parts.append(page[at : match.start()])
             if in_link:
@@ -92,6 +111,8 @@ def text_blocks(page: str) -> Iterator[Block]:
         if match["tag"] is None:
             if match["raw"]:
                 parts.append(" ")
+            if (match["raw"] and not match["ended"]) or (match[0].startswith("<!--") and not match[0].endswith("-->")):
+                at = len(page)
             continue
         tag, closing = match["tag"].lower(), bool(match["close"])
         if tag == "a":
@@ -99,7 +120,9 @@ def text_blocks(page: str) -> Iterator[Block]:
         if tag in INLINE:
             continue
         yield from finish()
+        marked = False
         if tag not in CONTAINERS:
+            marked = not closing and bool(_names(match["attributes"]) & (BOILERPLATE_NAMES - WRAPPER_NAMES))
             continue
         if closing:
             for depth in range(len(stack) - 1, -1, -1):
@@ -109,21 +132,27 @@ def text_blocks(page: str) -> Iterator[Block]:
                     break
         elif not match["attributes"].endswith("/"):
             stack.append((tag, _role(tag, match["attributes"], role())))
-    parts.append(page[at:])
+    parts.append(_CUT_OFF.split(page[at:], maxsplit=1)[0])
     yield from finish()
 
 
-def _role(tag: str, attributes: str, around: int) -> int:
-    names = {
+def _names(attributes: str) -> set[str]:
+    """The words in an element's class, id and role."""
+    return {
         word.lower()
         for found in _NAMES.findall(attributes)
         for name in "".join(found).split()
         if not _MODIFIER.match(name)
         for word in re.split(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])", name)
     }
+
+
+def _role(tag: str, attributes: str, around: int) -> int:
+    names = _names(attributes)
     if around == OUTSIDE or tag in BOILERPLATE_TAGS:
         return OUTSIDE
-    marks = names & BOILERPLATE_NAMES
+    # The header of an article belongs to it.
+    marks = names & (BOILERPLATE_NAMES - {"header"} if around == INSIDE else BOILERPLATE_NAMES)
     if tag != "body" and marks and not (tag in CONTENT_TAGS and around in (NEUTRAL, WRAPPED) and "comment" not in names):
         wrappers = WRAPPER_NAMES | {"sidebar"} if names & LAYOUT_NAMES else WRAPPER_NAMES
         return WRAPPED if marks <= wrappers else OUTSIDE

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from marketscore.llm import queries
 from marketscore.llm.clause_grammar import INSULT, NEGATION, OTHER, REPORT, TARGET, clause_weights
 from marketscore.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
-from marketscore.llm.main_text import extract_main_text
+from marketscore.llm.main_text import LABELLED_BLOCKS, extract_main_text, grow_tree, main_text
 from marketscore.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from marketscore.llm.nearest_vectors import nearest_vectors
 from marketscore.llm.repeated_passages import repeated_passages
@@ -212,6 +213,25 @@ def test_main_text(spark):
     assert got[1] == (text, len(text)) and got[2] == got[3] == ("", 0) and got[5] == ("Cut", 3)
 
 
+def test_main_text_of_unusual_pages():
+    # Made-up pages for this test.
+    tree = grow_tree(np.array(LABELLED_BLOCKS, float)[:, :-1], np.array(LABELLED_BLOCKS, float)[:, -1])
+    story = "Prices rose again in every market of the county, and traders expect that they will stay high this month."
+    for page, text in [
+        (f'<article><p>{story}</p><p class="advert">Buy now!</p><figure class="ad-box"><p>Buy!</p></figure></article>', story),
+        (f"<form><nav><a href='/'>Home</a></nav><p>{story}</p><p>{story}</p></form>", f"{story} {story}"),
+        (f"<p>{story}</p><p>{story}</p><form><p>Send us your own report of prices in your market today</p></form>", f"{story} {story}"),
+        (f'<article><header class="entry-header"><h1>Prices</h1></header><p>{story}</p></article>', f"Prices {story}"),
+        (f"<article><p>{story}</p></article><script>var a = 1", story),
+        (f"<article><p>{story}<!-- cut off", story),
+        (f"<article><p>{story}</p></article><!-- <b>cut", story),
+    ]:
+        assert main_text(page, tree) == text, page
+    begun = time.process_time()
+    assert main_text("<script " * 125_000, tree) == main_text("<!x" * 300_000 + ">", tree) == ""
+    assert time.process_time() - begun < 1
+
+
 def test_main_text_inside_page_wide_wrappers(spark):
     article = "<article><p>Prices rose again.</p></article>"
     kept = [
