@@ -2,10 +2,10 @@
 
 A data folder holds the Parquet tables (``vendor_interviews.parquet``,
 ``market_locations.parquet``, ...). Most jobs are lazy: nothing runs until the
-caller writes or collects the result. Three do work when called, because their
+caller writes or collects the result. Some do work when called, because their
 purpose is to keep state: the stream and incremental jobs run their batches to
-the end, and ``score_markets_deduplicated`` stages the current interview
-versions as a table first. They write under the session's checkpoint folder.
+the end, and ``score_markets_deduplicated`` and ``nearest_working_market`` stage the table that
+they read several times first. They write under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from marketscore.operators import indicators as ind
 from marketscore.functions.expressions import col
 from marketscore.operators.columns import survey_layout
 from marketscore.operators.flags import vendor_flags
-from marketscore.plans import basket, geometry, map_layers, placement, reports, scoring
+from marketscore.plans import basket, geometry, map_layers, nearest, placement, reports, score_range, scoring
 from marketscore.session import read_table, stage_table, table_path
 from marketscore.sources import exports, ingest
 from marketscore.sources.survey import read_survey, read_survey_columns
@@ -248,6 +248,22 @@ def score_change_between_rounds(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.score_change_between_rounds(score_markets(spark, data_dir))
 
 
+def score_change_drivers(spark: SparkSession, data_dir: str, spec: ScoreSpec = DEFAULT_SPEC) -> DataFrame:
+    survey = _survey(spark, data_dir)
+    factors = scoring.indicator_factors(survey_layout(survey.columns, spec), spec)
+    return reports.score_change_drivers(ind.market_indicator_table(survey, spec), factors)
+
+
+def possible_score_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return score_range.possible_score_range(_survey(spark, data_dir))
+
+
+def nearest_working_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search the archive with the new scores merged in, staged once because the search reads it four times."""
+    scores = stage_table(spark, publish_scores_archive(spark, data_dir), "merged_scores")
+    return nearest.nearest_working_market(scores, _table(spark, data_dir, "market_locations"))
+
+
 def market_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.market_score_trend(publish_scores_archive(spark, data_dir))
 

@@ -31,15 +31,14 @@ def previous_month(round_col) -> F.Column:
     return F.when(well_formed, F.format_string("%04d-%02d", prev_year, prev_month))
 
 
-def score_change_between_rounds(scores: DataFrame) -> DataFrame:
-    """Each market's score change from the calendar month before; markets absent then have no row."""
-    # Each score stands in its own round and, as the previous one, in the next; one grouping joins the two.
+def beside_previous_round(table: DataFrame, columns) -> DataFrame:
+    """Markets with a row in the calendar month before too: each column, and its earlier value as ``previous_<column>``."""
+    # Each row stands in its own round and, as the previous one, in the next; one grouping joins the two.
     next_round = F.date_format(F.add_months(F.to_date(F.concat("survey_round", F.lit("-01"))), 1), "yyyy-MM")
     placed = (
-        scores.withColumn("previous_round", previous_month("survey_round"))
-        .where("previous_round is not null")
+        table.where(previous_month("survey_round").isNotNull())
         .select(
-            "country", "state", "county", "location", "mfs_score",
+            "country", "state", "county", "location", *columns,
             F.explode(F.array(
                 F.struct(F.col("survey_round").alias("at"), F.lit(True).alias("own")),
                 F.struct(next_round.alias("at"), F.lit(False).alias("own")),
@@ -50,18 +49,37 @@ def score_change_between_rounds(scores: DataFrame) -> DataFrame:
     return (
         placed.groupBy(*MARKET)
         .agg(
-            F.max(F.when(F.col("own"), F.col("mfs_score"))).alias("mfs_score"),
-            F.max(F.when(~F.col("own"), F.col("mfs_score"))).alias("previous_score"),
-            F.count_distinct("own").alias("rounds"),
-        )
-        .where("rounds = 2")
-        .select(
-            *MARKET, previous_month("survey_round").alias("previous_round"), "mfs_score", "previous_score",
-            (F.col("mfs_score") - F.col("previous_score")).alias("change"),
+            *[F.max(F.when(F.col("own"), F.col(c))).alias(c) for c in columns],
+            *[F.max(F.when(~F.col("own"), F.col(c))).alias(f"previous_{c}") for c in columns],
+            F.bool_or("own").alias("now"), F.bool_or(~F.col("own")).alias("before"),
         )
+        .where("now AND before").drop("now", "before")
     )
 
 
+def score_change_between_rounds(scores: DataFrame) -> DataFrame:
+    """Each market's score change from the calendar month before; markets absent then have no row."""
+    return beside_previous_round(scores, ["mfs_score"]).select(
+        *MARKET, previous_month("survey_round").alias("previous_round"), "mfs_score",
+        F.col("previous_mfs_score").alias("previous_score"),
+        (F.col("mfs_score") - F.col("previous_mfs_score")).alias("change"),
+    )
+
+
+def score_change_drivers(indicators: DataFrame, factors: dict[str, float]) -> DataFrame:
+    """Points that every indicator added to or took from a market's score since the calendar month before.
+
+    ``factors`` maps an indicator to the points of the total that one of its own is worth. A contribution
+    is NULL when the indicator is missing in either round.
+    """
+    rows = F.array(*[
+        F.struct(F.lit(c).alias("indicator"), F.col(c).alias("score"), F.col(f"previous_{c}").alias("previous_score"),
+                 ((F.col(c) - F.col(f"previous_{c}")) * factor).alias("contribution"))
+        for c, factor in factors.items()
+    ])
+    return beside_previous_round(indicators, list(factors)).select(*MARKET, F.inline(rows))
+
+
 def lowest_scoring_markets(scores: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` lowest-scoring markets of each country and round (a top-k report)."""
     order = Window.partitionBy("country", "survey_round").orderBy(

@@ -71,29 +71,36 @@ def pillar_maxima(layout: SurveyLayout, spec: ScoreSpec = DEFAULT_SPEC) -> dict[
     }
 
 
-def pillar_columns(layout: SurveyLayout, spec: ScoreSpec = DEFAULT_SPEC) -> dict[str, Column]:
-    """Weighted pillars from indicator scores; any NULL indicator makes its pillar NULL."""
-    m = pillar_maxima(layout, spec)
-    w = spec.weights
+#: The indicators that make up each pillar.
+PILLAR_INDICATORS: dict[str, tuple[str, ...]] = {
+    "accessibility": (
+        "physical_access_score", "physical_roads_access_score", "social_access_score", "safety_access_score"),
+    "availability": ("availability_score",),
+    "affordability": ("afford_price_score", "afford_finance_score", "afford_price_vol_score"),
+    "resilience": ("resil_restock_score", "resil_supply_diverse_score", "resil_supply_score"),
+    "infrastructure": ("infra_facilities_score", "infra_storage_score", "infra_payment_score"),
+}
 
-    def pillar(names, name):
-        total = row_total_sql([quote(c) for c in names], skip_nulls=False)
-        return F.expr(weighted_sql(total, m[name], w[name]))
 
+def pillar_columns(layout: SurveyLayout, spec: ScoreSpec = DEFAULT_SPEC, renamed: dict[str, str] | None = None) -> dict[str, Column]:
+    """Weighted pillars from indicator scores; any NULL indicator makes its pillar NULL.
+
+    ``renamed`` names other columns to read some indicators from.
+    """
+    maxima, renamed = pillar_maxima(layout, spec), renamed or {}
     return {
-        "mfs_accessibility_pillar_score": pillar(
-            ["physical_access_score", "physical_roads_access_score", "social_access_score", "safety_access_score"],
-            "accessibility"),
-        "mfs_availability_pillar_score": pillar(["availability_score"], "availability"),
-        "mfs_affordability_pillar_score": pillar(
-            ["afford_price_score", "afford_finance_score", "afford_price_vol_score"], "affordability"),
-        "mfs_resilience_pillar_score": pillar(
-            ["resil_restock_score", "resil_supply_diverse_score", "resil_supply_score"], "resilience"),
-        "mfs_infrastructure_pillar_score": pillar(
-            ["infra_facilities_score", "infra_storage_score", "infra_payment_score"], "infrastructure"),
+        f"mfs_{name}_pillar_score": F.expr(weighted_sql(
+            row_total_sql([quote(renamed.get(c, c)) for c in indicators], skip_nulls=False), maxima[name], spec.weights[name]))
+        for name, indicators in PILLAR_INDICATORS.items()
     }
 
 
+def indicator_factors(layout: SurveyLayout, spec: ScoreSpec = DEFAULT_SPEC) -> dict[str, float]:
+    """How many points of the total score one point of each indicator is worth."""
+    maxima = pillar_maxima(layout, spec)
+    return {c: spec.weights[name] / maxima[name] for name, indicators in PILLAR_INDICATORS.items() for c in indicators}
+
+
 def score_table(indicators: DataFrame, layout: SurveyLayout, spec: ScoreSpec = DEFAULT_SPEC) -> DataFrame:
     """Keys, the five pillars and their strict sum, from an indicator table."""
     pillars = pillar_columns(layout, spec)
