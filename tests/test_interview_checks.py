@@ -63,6 +63,12 @@ def test_similar_interviews_match_brute_force(survey, rows):
         assert got == want
 
 
+def test_similar_interviews_are_not_sent_to_every_task(spark, folder, capsys):
+    similar_interviews(read_survey(spark, folder)).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 def test_overlaps_match_brute_force(survey, rows):
     people = defaultdict(list)
     for r in current(rows).values():
