@@ -389,5 +389,5 @@ def stream_market_scores(spark: SparkSession, data_dir: str, state_dir: str | No
 
 def score_markets_incremental(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     root = state_dir or incremental.new_state_root(spark, "score_markets_incremental")
-    batches = incremental.export_batches(spark, table_path(data_dir, "vendor_interviews"))
+    batches = incremental.export_batches(spark, table_path(data_dir, "vendor_interviews"), root)
     return incremental.score_batches(spark, batches, root)

@@ -97,8 +97,11 @@ class IncrementalRounds:
     def is_processed(self, batch_id: int) -> bool:
         return self.processed_batches().where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Store, rescore and log one batch; a batch already logged is skipped."""
+    def process(self, batch: DataFrame, batch_id: int, parts: list[int] | None = None) -> None:
+        """Store, rescore and log one batch; a batch already logged is skipped.
+
+        The log gets the numbers of the batch's ``parts`` instead of its own, if given.
+        """
         if self.is_processed(batch_id):
             return
         rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
@@ -109,7 +112,7 @@ class IncrementalRounds:
         # turned into a partition filter: only their folders of received/ are read.
         touched = rows.select(*ROUND_KEYS).distinct().collect()
         if not touched:
-            self._log(batch_id)
+            self._log(parts or [batch_id])
             return
         wanted = reduce(lambda a, b: a | b, [
             (F.col("country") == r["country"]) & (F.col("survey_round") == r["survey_round"]) for r in touched
@@ -121,10 +124,11 @@ class IncrementalRounds:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.updates_path))
         write_score_table(self.updates(batch_id).drop("batch_id"), self.scores_path)
-        self._log(batch_id)
+        self._log(parts or [batch_id])
 
-    def _log(self, batch_id: int) -> None:
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self.log_path)
+    def _log(self, numbers: list[int]) -> None:
+        rows = self.spark.createDataFrame([(n,) for n in numbers], "batch_id long")
+        rows.coalesce(1).write.mode("append").parquet(self.log_path)
 
     def scores(self) -> DataFrame:
         """The current result table, columns in declared order."""
@@ -146,23 +150,31 @@ class IncrementalScores(IncrementalRounds):
 
 
 def score_batches(spark: SparkSession, batches, root: str, spec: ScoreSpec = DEFAULT_SPEC) -> DataFrame:
-    """Feed ``(batch_id, DataFrame)`` pairs in order and return the resulting score table."""
+    """Feed ``(batch_id, DataFrame)`` pairs in order, with the numbers of their parts if they have any.
+
+    Returns the resulting score table.
+    """
     state = IncrementalScores(spark, root, spec)
-    for batch_id, batch in batches:
+    for batch_id, batch, *parts in batches:
         state.schema = batch.schema
-        state.process(batch, batch_id)
+        state.process(batch, batch_id, *parts)
     return state.scores()
 
 
-def export_batches(spark: SparkSession, path: str) -> list[tuple[int, DataFrame]]:
-    """Treat each file of an export folder as one delivered batch, in name order.
+def export_batches(spark: SparkSession, path: str, root: str) -> list[tuple[int, DataFrame, list[int]]]:
+    """All files of an export folder that the state at ``root`` has not taken up yet, as one batch.
 
-    A batch's number is a hash of the file's path, so it stays the same when files are added.
+    Every file may hold rows of every round, so a batch for each would rescore all rounds once a file.
+    A file's number is a hash of its path, so it stays the same when files are added. The batch's own
+    number counts the files taken up before it: a batch that was stopped is replaced by the next one,
+    which holds the same files and any that have arrived since.
     """
     schema = stored_survey_schema(spark, path)
-    files = sorted(spark.read.schema(schema).parquet(path).inputFiles())
+    known = {row["batch_id"] for row in IncrementalScores(spark, root).processed_batches().collect()}
     number = lambda file: int.from_bytes(sha256(file.encode()).digest()[:8], "big") >> 1
-    return [(number(file), spark.read.schema(schema).parquet(file)) for file in files]
+    files = {number(file): file for file in sorted(spark.read.schema(schema).parquet(path).inputFiles())}
+    new = {n: file for n, file in files.items() if n not in known}
+    return [(len(known), spark.read.schema(schema).parquet(*new.values()), list(new))] if new else []
 
 
 def run_stream(spark: SparkSession, source_path: str, state: IncrementalRounds, files_per_batch: int | None = None) -> DataFrame:

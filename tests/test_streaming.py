@@ -5,6 +5,7 @@ import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
@@ -115,3 +116,21 @@ def test_restart_reads_files_that_sort_before_finished_ones(spark, data_root, sc
     want = jobs.score_markets(spark, scratch_dir)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
     assert got.select("survey_round").distinct().count() == 2
+
+
+def test_export_files_are_rescored_together_after_a_stop(spark, data_root, scratch_dir, monkeypatch):
+    export, state = os.path.join(scratch_dir, "vendor_interviews.parquet"), os.path.join(scratch_dir, "state")
+    uploads = split_export(os.path.join(data_root, "sf0.001"), os.path.join(scratch_dir, "in"), 3)
+    os.makedirs(export)
+    for name in ("part-001.parquet", "part-002.parquet"):
+        os.link(os.path.join(uploads, name), os.path.join(export, name))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(IncrementalScores, "_log", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.score_markets_incremental(spark, scratch_dir, state)
+    os.link(os.path.join(uploads, "part-000.parquet"), os.path.join(export, "part-000.parquet"))
+    got = jobs.score_markets_incremental(spark, scratch_dir, state)
+    assert_same_rows(got.toPandas(), jobs.score_markets(spark, scratch_dir).toPandas())
+    assert IncrementalScores(spark, state).updates().select("batch_id").distinct().count() == 1
+    got = jobs.score_markets_incremental(spark, scratch_dir, state)  # nothing new
+    assert_same_rows(got.toPandas(), jobs.score_markets(spark, scratch_dir).toPandas())
