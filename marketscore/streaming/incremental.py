@@ -50,15 +50,17 @@ class IncrementalRounds:
 
     ``job`` maps the received rows of some rounds to their result rows, which
     carry ``country`` and ``survey_round``; ``result_schema`` describes them.
+    Only the ``columns`` that the job reads are stored, or all if none are named.
     """
 
     def __init__(self, spark: SparkSession, root: str, job, result_schema: T.StructType,
-                 schema: T.StructType | None = None):
+                 schema: T.StructType | None = None, columns: tuple[str, ...] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.job = job
         self.result_schema = result_schema
         self.schema = schema or survey_schema()
+        self.columns = columns
 
     @property
     def received_path(self) -> str:
@@ -85,8 +87,11 @@ class IncrementalRounds:
             return self.spark.createDataFrame([], schema)
         return feed if batch_id is None else feed.where(F.col("batch_id") == batch_id)
 
+    def _stored_fields(self) -> list[T.StructField]:
+        return [f for f in self.schema.fields if self.columns is None or f.name in self.columns]
+
     def _received_schema(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
+        return T.StructType(self._stored_fields() + [T.StructField("batch_id", T.LongType())])
 
     def processed_batches(self) -> DataFrame:
         try:
@@ -104,7 +109,7 @@ class IncrementalRounds:
         """
         if self.is_processed(batch_id):
             return
-        rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in self._stored_fields()])
         (rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("country", "survey_round", "batch_id").parquet(self.received_path))

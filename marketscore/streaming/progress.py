@@ -37,6 +37,8 @@ def collection_counts(rows: DataFrame, keys=MARKET_KEYS) -> DataFrame:
     )
 
 
+#: What the counts read; the survey's other columns, about a hundred, are neither stored nor sorted.
+COUNTED = (*MARKET_KEYS, "interview_uuid", "submission_id", "submission_time")
 COUNTS_SCHEMA = T.StructType(
     [T.StructField(k, T.StringType()) for k in MARKET_KEYS]
     + [T.StructField("n_submissions", T.LongType()), T.StructField("n_interviews", T.LongType()),
@@ -46,5 +48,5 @@ COUNTS_SCHEMA = T.StructType(
 
 def stream_interview_counts(spark: SparkSession, source_path: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Uploads, interviews and latest upload time per market once the stream is drained."""
-    state = IncrementalRounds(spark, root, collection_counts, COUNTS_SCHEMA)
+    state = IncrementalRounds(spark, root, collection_counts, COUNTS_SCHEMA, columns=COUNTED)
     return run_stream(spark, source_path, state, files_per_batch)

@@ -12,7 +12,7 @@ from compare import assert_same_rows
 from marketscore import jobs
 from marketscore.sources.survey import read_survey
 from marketscore.streaming.incremental import IncrementalScores, score_batches, stream_market_scores
-from marketscore.streaming.progress import collection_counts, stream_interview_counts
+from marketscore.streaming.progress import COUNTED, collection_counts, stream_interview_counts
 
 
 ROUNDS = ["2024-01", "2024-02"]
@@ -83,6 +83,8 @@ def test_stream_interview_counts(spark, data_root, scratch_dir):
         latest.alias("l"), [F.col(f"s.{k}").eqNullSafe(F.col(f"l.{k}")) for k in keys]
     ).select("s.*", "l.last_submission_time")
     assert_same_rows(got.toPandas(), expected.select(*got.columns).toPandas())
+    stored = spark.read.parquet(os.path.join(scratch_dir, "state", "received"))
+    assert set(stored.columns) == {*COUNTED, "batch_id"}
 
 
 def test_jobs_resume_from_their_state_folder(spark, data_root, scratch_dir):
