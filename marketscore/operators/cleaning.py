@@ -63,7 +63,7 @@ def repaired_interviews(survey: DataFrame, locations: DataFrame, spec: ScoreSpec
 
 def change_log(survey: DataFrame, repaired: DataFrame) -> DataFrame:
     """One row per removed upload (rule ``superseded``) and per changed value of the kept ones."""
-    current = repaired.select("submission_id")
+    current = repaired.select("submission_id").hint("merge")  # as many as interviews: too many to send to every task
     old = survey.select("submission_id").distinct().join(current, "submission_id", "left_anti")
     nothing = {name: F.lit(None).cast("double" if name == "old_number" else "string") for name in CHANGE[1:]}
     return old.withColumns({**nothing, "rule": F.lit("superseded")}).select(*CHANGE).unionByName(

@@ -37,6 +37,11 @@ def test_repeated_submissions_brute_force(spark, odd):
     assert_same_rows(got, expected)
 
 
+def test_current_versions_sort_whole_rows_once(spark, odd, capsys):
+    current_versions(read_survey(spark, odd)).explain()
+    assert capsys.readouterr().out.count("- Sort [") == 1
+
+
 def test_adding_an_older_upload_changes_nothing(spark, odd):
     survey = read_survey(spark, odd)
     from pyspark.sql import functions as F
