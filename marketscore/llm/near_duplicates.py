@@ -137,8 +137,9 @@ def _element_counts(texts: DataFrame) -> np.ndarray:
         yield pd.DataFrame({"counter": used, "n": counts[used]})
 
     found = texts.select("elements").mapInPandas(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-    table, counts = found.toPandas(), np.zeros(COUNTERS, np.int64)
-    counts[table["counter"]] = table["n"]
+    # As Arrow columns: a Python object for each of up to a million rows would take 300 MB here.
+    table, counts = found.toArrow(), np.zeros(COUNTERS, np.int64)
+    counts[table["counter"].to_numpy()] = table["n"].to_numpy()
     return counts
 
 

@@ -3,6 +3,7 @@
 import os
 import random
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -13,7 +14,7 @@ from marketscore.llm import queries
 from marketscore.llm.clause_grammar import INSULT, NEGATION, OTHER, REPORT, TARGET, clause_weights
 from marketscore.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from marketscore.llm.main_text import LABELLED_BLOCKS, extract_main_text, grow_tree, main_text
-from marketscore.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from marketscore.llm.near_duplicates import COUNTERS, _element_counts, drop_near_duplicates, near_duplicate_classes
 from marketscore.llm.nearest_vectors import nearest_vectors
 from marketscore.llm.repeated_passages import repeated_passages
 from marketscore.llm.sequence_packing import best_fit_decreasing, fewest_bins, pack_sequences
@@ -98,6 +99,19 @@ def test_near_duplicates_among_variants_of_a_template(spark):
     assert {r.class_id for r in got} == {300}
 
 
+def test_element_counts_reach_the_driver_without_a_python_object_each(spark):
+    elements = [np.arange(n, dtype="<u4").tobytes() for n in (COUNTERS, 3)]
+    texts = spark.createDataFrame([(bytearray(e),) for e in elements], "elements binary")
+    tracemalloc.start()
+    try:
+        counts = _element_counts(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counts[:4].tolist() == [2, 2, 2, 1] and counts.sum() == COUNTERS + 3
+    assert peak < 64e6
+
+
 def test_repeated_passages_are_found_whole(spark):
     shared, texts = words(1, 60), []
     for i in range(4):
