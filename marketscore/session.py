@@ -53,6 +53,14 @@ def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def table_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files under ``path``, also while the session has the table at ``path`` cached.
+
+    A cached Parquet table names no input files, so the files are listed as plain ones.
+    """
+    return list(spark.read.format("binaryFile").load(path).inputFiles())
+
+
 def stream_reader(spark: SparkSession, path: str, schema, files_per_batch: int | None = None):
     """A file stream over ``path``: a folder of files, or one file read from its folder.
 
@@ -62,7 +70,7 @@ def stream_reader(spark: SparkSession, path: str, schema, files_per_batch: int |
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     folder, name = path.rstrip("/").rsplit("/", 1)
-    files = spark.read.schema(schema).parquet(path).inputFiles()
+    files = table_files(spark, path)
     if len(files) == 1 and files[0].endswith(f"/{name}"):
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketscore.plans.scoring import score_markets
-from marketscore.session import checkpoint_root, stream_reader
+from marketscore.session import checkpoint_root, stream_reader, table_files
 from marketscore.sources.exports import score_schema, write_score_table
 from marketscore.sources.survey import stored_survey_schema, survey_schema
 from marketscore.spec import DEFAULT_SPEC, ScoreSpec
@@ -177,7 +177,7 @@ def export_batches(spark: SparkSession, path: str, root: str) -> list[tuple[int,
     schema = stored_survey_schema(spark, path)
     known = {row["batch_id"] for row in IncrementalScores(spark, root).processed_batches().collect()}
     number = lambda file: int.from_bytes(sha256(file.encode()).digest()[:8], "big") >> 1
-    files = {number(file): file for file in sorted(spark.read.schema(schema).parquet(path).inputFiles())}
+    files = {number(file): file for file in sorted(table_files(spark, path))}
     new = {n: file for n, file in files.items() if n not in known}
     return [(len(known), spark.read.schema(schema).parquet(*new.values()), list(new))] if new else []
 

@@ -87,6 +87,19 @@ def test_stream_interview_counts(spark, data_root, scratch_dir):
     assert set(stored.columns) == {*COUNTED, "batch_id"}
 
 
+def test_streams_and_increments_read_a_table_that_is_cached(spark, data_root, scratch_dir):
+    data_dir = os.path.join(data_root, "sf0.001")
+    cached = read_survey(spark, data_dir).cache()
+    try:
+        cached.count()
+        counts = jobs.stream_interview_counts(spark, data_dir, os.path.join(scratch_dir, "counts"))
+        assert counts.agg(F.sum("n_interviews")).first()[0] > 0
+        scores = jobs.score_markets_incremental(spark, data_dir, os.path.join(scratch_dir, "scores"))
+        assert scores.count() == jobs.score_markets(spark, data_dir).count() > 0
+    finally:
+        cached.unpersist()
+
+
 def test_jobs_resume_from_their_state_folder(spark, data_root, scratch_dir):
     """A new upload is taken up where the earlier call stopped, in one batch."""
     data_dir = os.path.join(scratch_dir, "data")
