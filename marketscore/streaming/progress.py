@@ -19,14 +19,25 @@ from marketscore.spec import MARKET_KEYS
 from marketscore.streaming.incremental import IncrementalRounds, run_stream
 
 
+#: Rows that one task counts, in about 330 MB of memory.
+ROWS_PER_TASK = 100_000
+
+
+def spread_interviews(rows: DataFrame) -> DataFrame:
+    """The rows in as many partitions as their number asks for, each interview whole in one of them."""
+    return rows.repartition(rows.count() // ROWS_PER_TASK + 1, "interview_uuid")
+
+
 def collection_counts(rows: DataFrame, keys=MARKET_KEYS) -> DataFrame:
     """Distinct uploads and interviews and the latest upload time per market.
 
     Built bottom-up from hash aggregates: copies of an upload collapse per
     (market, interview, upload), then per (market, interview), then per market.
+    Nearly every upload is a group of its own, so the rows are spread first: a task
+    that reads a large file would otherwise keep a group for each of its rows.
     """
     keys = [col(k) for k in keys]
-    per_upload = rows.groupBy(*keys, "interview_uuid", "submission_id").agg(
+    per_upload = spread_interviews(rows).groupBy(*keys, "interview_uuid", "submission_id").agg(
         F.max("submission_time").alias("last"))
     per_interview = per_upload.groupBy(*keys, "interview_uuid").agg(
         F.count(F.lit(1)).alias("n_ids"), F.max("last").alias("last"))

@@ -12,6 +12,7 @@ from compare import assert_same_rows
 from marketscore import jobs
 from marketscore.sources.survey import read_survey
 from marketscore.streaming.incremental import IncrementalScores, score_batches, stream_market_scores
+from marketscore.streaming import progress
 from marketscore.streaming.progress import COUNTED, collection_counts, stream_interview_counts
 
 
@@ -87,6 +88,21 @@ def test_stream_interview_counts(spark, data_root, scratch_dir):
     assert set(stored.columns) == {*COUNTED, "batch_id"}
 
 
+def test_interview_counts_hold_few_rows_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(progress, "ROWS_PER_TASK", 100)
+    market = [F.lit("x").alias(k) for k in ("country", "survey_round", "state", "county", "location")]
+    rows = spark.range(0, 4000, 1, 1).select(
+        *market, F.expr("concat('i', id div 2)").alias("interview_uuid"), F.expr("concat('s', id)").alias("submission_id"),
+        F.expr("timestamp_seconds(id)").alias("submission_time"),
+    )
+    counts = collection_counts(rows)
+    assert [(r.n_submissions, r.n_interviews) for r in counts.collect()] == [(4000, 2000)]
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    first = plan.rindex("Exchange hashpartitioning")  # the one nearest to the rows
+    assert "interview_uuid" in plan[first:].split("\n")[0] and ", 41)" in plan[first:].split("\n")[0]
+    assert "HashAggregate" not in plan[first:]  # no task groups rows before they are spread
+
+
 def test_streams_and_increments_read_a_table_that_is_cached(spark, data_root, scratch_dir):
     data_dir = os.path.join(data_root, "sf0.001")
     cached = read_survey(spark, data_dir).cache()
