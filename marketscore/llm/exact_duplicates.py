@@ -7,14 +7,20 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketscore.session import checkpoint_root
+from marketscore.session import checkpoint_root, without_ids
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def normalised(text: Column) -> Column:
-    """The text with A to Z lower-cased and nothing else changed; null becomes empty."""
-    return F.translate(F.coalesce(text, F.lit("")), _UPPER, _UPPER.lower())
+    """The text with A to Z lower-cased and nothing else changed; null becomes empty.
+
+    ``translate`` makes an object of every character, so it is left to texts that are not ASCII.
+    """
+    text = F.coalesce(text, F.lit(""))
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
+        F.translate(text, _UPPER, _UPPER.lower())
+    )
 
 
 def content_hash(text: Column) -> Column:
@@ -86,4 +92,4 @@ def exact_duplicates(
 def drop_exact_duplicates(documents: DataFrame, keep: str = "smallest") -> DataFrame:
     """The documents without all but one of each group of equal texts, with their columns."""
     dropped = exact_duplicates(documents, keep).where("not kept").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    return without_ids(documents, dropped)

@@ -7,12 +7,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketscore.llm.components import star_forest
 from marketscore.llm.hashing import chunks, mix, shingle_hashes, word_hashes
-from marketscore.session import checkpoint_root, stage_table
+from marketscore.session import checkpoint_root, stage_table, without_ids
 
 SHINGLE_WORDS = 5
 ROWS = 4
@@ -267,7 +268,8 @@ def near_duplicate_classes(
             .distinct()
         )
 
-    forest = tried = spark.createDataFrame([], "a long, b long")
+    # From Arrow: a Python list, even an empty one, would start a second set of Python workers on every executor.
+    forest = tried = spark.createDataFrame(pa.table({name: pa.array([], pa.int64()) for name in "ab"}))
     for _ in range(HUB_ROUNDS):
         pairs = near_hubs(open_bands(forest).checkpoint()).join(tried, ["a", "b"], "left_anti").checkpoint()
         forest, tried = star_forest(forest.union(linked(pairs))), tried.union(pairs)
@@ -287,4 +289,4 @@ def near_duplicate_classes(
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents without all but one of each near-duplicate class, with their columns."""
     dropped = near_duplicate_classes(documents, threshold).where("not kept").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    return without_ids(documents, dropped)

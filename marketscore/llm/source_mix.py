@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from marketscore.session import checkpoint_root, stage_table
 
-#: A word: characters other than the space and the five ASCII controls from tab to carriage return.
-WORD = r"[^\x20\x09-\x0D]+"
+#: What stands between words: the space and the five ASCII controls from tab to carriage return.
+SPACE = " \t\n\x0b\f\r"
+#: A word with the space that follows it.
+WORD = r"[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"
 
 #: Each of the nested histograms splits a bucket by so many bits of the hash.
 BUCKET_BITS = 12
@@ -91,7 +93,9 @@ def _taken() -> Column:
 
 
 def _words() -> Column:
-    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    """The number of words, as the length of the text with a letter for each: ``regexp_count`` keeps a copy of every word."""
+    letters = F.regexp_replace(F.ltrim("text", F.lit(SPACE)), WORD, "w")
+    return F.coalesce(F.length(letters), F.lit(0)).cast("long")
 
 
 def _sizes_and_plan(

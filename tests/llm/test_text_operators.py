@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import time
 import tracemalloc
 import zlib
@@ -12,13 +13,13 @@ from pyspark.sql import functions as F
 
 from marketscore.llm import queries
 from marketscore.llm.clause_grammar import INSULT, NEGATION, OTHER, REPORT, TARGET, clause_weights
-from marketscore.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
+from marketscore.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates, normalised
 from marketscore.llm.main_text import LABELLED_BLOCKS, extract_main_text, grow_tree, main_text
 from marketscore.llm.near_duplicates import COUNTERS, _element_counts, drop_near_duplicates, near_duplicate_classes
 from marketscore.llm.nearest_vectors import nearest_vectors
 from marketscore.llm.repeated_passages import repeated_passages
 from marketscore.llm.sequence_packing import best_fit_decreasing, fewest_bins, pack_sequences
-from marketscore.llm.source_mix import mix_sources, repeat_to_mix
+from marketscore.llm.source_mix import _words, mix_sources, repeat_to_mix
 from marketscore.llm.text_quality import score_quality
 from marketscore.llm.toxicity import evidence_reader, learn_built_in, learn_stems, score_toxicity
 from marketscore.llm.url_rules import judge_urls
@@ -157,6 +158,30 @@ def test_mix_takes_a_source_whole_when_its_target_rounds_to_its_size(spark):
     assert repeat_to_mix(df, budget=0.9).count() == 1
 
 
+def test_words_are_counted_without_a_copy_of_each(spark):
+    texts = [None, "", " \t\n", "\x0b one\f\r two ", "a", "één\u00a0woord 𝒳  y\x1fz\u2028", " a\t" * 20_000, " " * 200_000 + "$1 \\"]
+    counted = documents(spark, texts).select("doc_id", _words().alias("n"))
+    assert "regexp_extract_all" not in counted._jdf.queryExecution().optimizedPlan().toString()
+    expected = {i: len(re.findall(r"[^ \t\n\x0b\f\r]+", text or "")) for i, text in enumerate(texts)}
+    assert {r.doc_id: r.n for r in counted.collect()} == expected
+
+
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
+def test_texts_are_not_shuffled_to_drop_a_few(spark, drop):
+    texts = [" ".join(words(i % 5, 40)) for i in range(8)]
+    kept = drop(documents(spark, texts))
+    plan = kept._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_normalised_text_lower_cases_only_a_to_z(spark):
+    texts = [None, "", "AZ az @[`{ 09", "ÀÉ İI \u212a K ΟΔΟΣ ß Ａ", "\x00\x7fB"]
+    rows = documents(spark, texts).select("doc_id", normalised(F.col("text")).alias("text")).collect()
+    letters = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    assert {r.doc_id: r.text for r in rows} == {i: (text or "").translate(letters) for i, text in enumerate(texts)}
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
